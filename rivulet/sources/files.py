@@ -10,6 +10,11 @@ from rivulet.functions.text import empty_to_null, split_literal
 
 CORRUPT_COLUMN = "_corrupt_record"
 
+# Reading CSV written by rivulet.sinks.files.write_csv: an unquoted empty field is NULL and a quoted
+# empty field is ''. The CSV parser hands back ``nullValue`` for an unquoted empty field, so it is
+# set to a marker no real value uses, which then reads as NULL.
+CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000<null>\u0000"}
+
 
 def scan_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:
     """One row per line of every text file under ``path``, terminator removed. Only ``line_sep``
@@ -19,12 +24,17 @@ def scan_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame
 
 def scan_csv_header(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV with a header line; every column is text. NULL is an empty field, '' a quoted empty field."""
-    return spark.read.options(header=True, inferSchema=False, escape='"', **options).csv(path)
+    return spark.read.options(header=True, inferSchema=False, **{**CSV_READ_OPTIONS, **options}).csv(path)
 
 
 def scan_csv_infer(spark: SparkSession, path: str, **options) -> DataFrame:
     """CSV with a header and inferred types; this reads the data twice."""
-    return spark.read.options(header=True, inferSchema=True, escape='"', **options).csv(path)
+    return spark.read.options(header=True, inferSchema=True, **{**CSV_READ_OPTIONS, **options}).csv(path)
+
+
+def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, **options) -> DataFrame:
+    """CSV with a declared schema, in the dialect :func:`rivulet.sinks.files.write_csv` writes."""
+    return spark.read.schema(schema).options(header=header, **{**CSV_READ_OPTIONS, **options}).csv(path)
 
 
 def scan_csv_schema(
