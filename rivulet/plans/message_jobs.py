@@ -22,12 +22,12 @@ MESSAGE_TABLES = ["pos_msgs", "raw_msgs", "login_msgs", "ad_msgs"]
 # DuckDB pieces shared by the oracle queries: the point-of-sale payload decoded like the jobs do.
 _POS_DECODED_SQL = """
 SELECT kafka_partition, kafka_offset, kafka_ts, v,
-  CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' THEN json_extract_string(v, '$.product_id') END AS product_id,
-  CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT' AND json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT')
-       THEN TRY_CAST(json_extract_string(v, '$.amount') AS INTEGER) END AS amount,
-  CASE WHEN json_valid(v) AND json_type(v) = 'OBJECT'
-       THEN try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') END AS create_date
-FROM (SELECT *, decode(msg_value) AS v FROM pos_msgs)
+  json_extract_string(v, '$.product_id') AS product_id,
+  CASE WHEN json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.amount') AS INTEGER) END AS amount,
+  try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date
+FROM (SELECT kafka_partition, kafka_offset, kafka_ts,
+             CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
+      FROM (SELECT *, decode(msg_value) AS t FROM pos_msgs))
 """
 _POS_VALID_SQL = f"SELECT * FROM ({_POS_DECODED_SQL}) WHERE product_id IS NOT NULL AND amount IS NOT NULL AND create_date IS NOT NULL"
 
