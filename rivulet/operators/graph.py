@@ -56,7 +56,7 @@ def bfs_distances(edges: DataFrame, a: str, b: str, source: str, node_name: str
     """
     spark = edges.sparkSession
     links = _checkpoint(undirected_edges(edges, a, b))
-    present = links.where(F.col("src") == F.lit(source)).limit(1).count() > 0
+    present = edges.where((F.col(a) == F.lit(source)) | (F.col(b) == F.lit(source))).limit(1).count() > 0
     dist = spark.createDataFrame([(source, 0)], f"{node_name} string, {degree_name} int")
     if not present:
         return dist.limit(0)
