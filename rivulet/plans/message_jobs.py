@@ -20,7 +20,7 @@ from rivulet.streaming.aggregates import windowed
 MESSAGE_TABLES = ["pos_msgs", "raw_msgs", "login_msgs", "ad_msgs"]
 
 # DuckDB pieces shared by the oracle queries: the point-of-sale payload decoded like the jobs do.
-_POS_DECODED_SQL = """
+POS_DECODED_SQL = """
 SELECT kafka_partition, kafka_offset, kafka_ts, v,
   json_extract_string(v, '$.product_id') AS product_id,
   CASE WHEN json_type(v, '$.amount') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract_string(v, '$.amount') AS INTEGER) END AS amount,
@@ -29,7 +29,7 @@ FROM (SELECT kafka_partition, kafka_offset, kafka_ts,
              CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
       FROM (SELECT *, decode(msg_value) AS t FROM pos_msgs))
 """
-_POS_VALID_SQL = f"SELECT * FROM ({_POS_DECODED_SQL}) WHERE product_id IS NOT NULL AND amount IS NOT NULL AND create_date IS NOT NULL"
+POS_VALID_SQL = f"SELECT * FROM ({POS_DECODED_SQL}) WHERE product_id IS NOT NULL AND amount IS NOT NULL AND create_date IS NOT NULL"
 
 
 def pos_messages_validated_to(spark: SparkSession, raw: DataFrame, quarantine_path: str) -> DataFrame:
@@ -46,7 +46,7 @@ def pos_messages_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     return pos_messages_validated_to(spark, raw, f"{work_dir(spark, 'pos_messages_validated')}/quarantine")
 
 
-POS_MESSAGES_VALIDATED_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({_POS_VALID_SQL})"
+POS_MESSAGES_VALIDATED_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({POS_VALID_SQL})"
 
 
 def pos_payload_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def pos_hourly_product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 POS_HOURLY_PRODUCT_TOTALS_SQL = f"""
 SELECT product_id, date_trunc('hour', create_date) AS hour_start, count(*)::BIGINT AS records,
-       sum(amount)::BIGINT AS total_amount FROM ({_POS_VALID_SQL}) GROUP BY 1, 2
+       sum(amount)::BIGINT AS total_amount FROM ({POS_VALID_SQL}) GROUP BY 1, 2
 """
 
 
@@ -90,7 +90,7 @@ SELECT (kafka_ts AT TIME ZONE 'UTC')::DATE AS arrival_day, count(*)::BIGINT AS r
        count(create_date)::BIGINT AS timed,
        count(*) FILTER (WHERE epoch_us(kafka_ts) - epoch_us(create_date) > 600000000)::BIGINT AS late,
        max(floor((epoch_us(kafka_ts) - epoch_us(create_date)) / 1000000))::BIGINT AS max_delay_seconds
-FROM ({_POS_DECODED_SQL}) GROUP BY 1
+FROM ({POS_DECODED_SQL}) GROUP BY 1
 """
 
 
@@ -109,7 +109,7 @@ FROM {t} WHERE msg_value IS NOT NULL GROUP BY topic, msg_value HAVING count(*) >
     for t in MESSAGE_TABLES
 )
 
-_CLICKSTREAM_SQL = """
+CLICKSTREAM_DECODED_SQL = """
 SELECT lower(json_extract_string(v, '$.city')) AS lower_city, json_extract_string(v, '$.domain') AS domain,
        json_extract_string(v, '$.event') AS behavior
 FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
@@ -123,7 +123,7 @@ def clickstream_city_behavior_counts(spark: SparkSession, base_dir: str) -> Data
     return decoded.groupBy("lower_city", "behavior").agg(F.count(F.lit(1)).alias("events"))
 
 
-CLICKSTREAM_CITY_BEHAVIOR_COUNTS_SQL = f"SELECT lower_city, behavior, count(*)::BIGINT AS events FROM ({_CLICKSTREAM_SQL}) GROUP BY 1, 2"
+CLICKSTREAM_CITY_BEHAVIOR_COUNTS_SQL = f"SELECT lower_city, behavior, count(*)::BIGINT AS events FROM ({CLICKSTREAM_DECODED_SQL}) GROUP BY 1, 2"
 
 
 CLICKSTREAM_RESHAPE_BATCH_SQL = """
@@ -131,7 +131,7 @@ SELECT NULL::BLOB AS key, '{' || concat_ws(',',
          CASE WHEN lower_city IS NOT NULL THEN '"lower_city":' || to_json(lower_city) END,
          CASE WHEN domain IS NOT NULL THEN '"domain":' || to_json(domain) END,
          CASE WHEN behavior IS NOT NULL THEN '"behavior":' || to_json(behavior) END) || '}' AS value
-FROM (""" + _CLICKSTREAM_SQL + ")"
+FROM (""" + CLICKSTREAM_DECODED_SQL + ")"
 
 
 def clickstream_reshape_batch(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,14 +166,14 @@ def campaign_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.withColumn("ctr", F.col("clicked").cast("double") / F.col("impressions").cast("double"))
 
 
-_IMPRESSIONS_SQL = """
+IMPRESSIONS_DECODED_SQL = """
 SELECT json_extract_string(v, '$.placement_id') AS placement_id, json_extract_string(v, '$.uuid') AS uuid,
        try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date,
        json_extract_string(v, '$.campaign') AS campaign, record_id
 FROM (SELECT record_id, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
       FROM (SELECT record_id, decode(msg_value) AS t FROM ad_msgs WHERE topic = 'impression'))
 """
-_CLICKS_SQL = """
+CLICKS_DECODED_SQL = """
 SELECT json_extract_string(v, '$.placement_id') AS placement_id, json_extract_string(v, '$.uuid') AS uuid,
        try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date
 FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
@@ -183,9 +183,9 @@ FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN
 CAMPAIGN_CLICK_THROUGH_SQL = f"""
 SELECT campaign, count(*)::BIGINT AS impressions, count(*) FILTER (WHERE clicked)::BIGINT AS clicked,
        (count(*) FILTER (WHERE clicked))::DOUBLE / count(*)::DOUBLE AS ctr
-FROM (SELECT i.campaign, EXISTS (SELECT 1 FROM ({_CLICKS_SQL}) c WHERE c.uuid = i.uuid
+FROM (SELECT i.campaign, EXISTS (SELECT 1 FROM ({CLICKS_DECODED_SQL}) c WHERE c.uuid = i.uuid
         AND c.create_date >= i.create_date AND c.create_date <= i.create_date + INTERVAL 5 MINUTE) AS clicked
-      FROM ({_IMPRESSIONS_SQL}) i)
+      FROM ({IMPRESSIONS_DECODED_SQL}) i)
 GROUP BY campaign
 """
 
@@ -208,7 +208,7 @@ def daily_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-_LOGINS_SQL = """
+LOGINS_DECODED_SQL = """
 SELECT json_extract_string(v, '$.login_id') AS login_id,
        try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date
 FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
@@ -217,7 +217,7 @@ FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN
 
 DAILY_LOGIN_ACTIVITY_SQL = f"""
 SELECT l.create_date::DATE AS day, count(*)::BIGINT AS logins, count(DISTINCT l.login_id)::BIGINT AS users
-FROM ({_LOGINS_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
+FROM ({LOGINS_DECODED_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
 WHERE l.create_date IS NOT NULL GROUP BY 1
 """
 
@@ -254,7 +254,7 @@ def pos_sliding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 POS_SLIDING_TOTALS_SQL = f"""
 SELECT ws AS window_start, ws + INTERVAL 5 MINUTE AS window_end, sum(amount)::BIGINT AS total_amount FROM (
   SELECT amount, time_bucket(INTERVAL 2 MINUTE, create_date) - k * INTERVAL 2 MINUTE AS ws, create_date
-  FROM ({_POS_DECODED_SQL}), range(0, 3) r(k) WHERE create_date IS NOT NULL)
+  FROM ({POS_DECODED_SQL}), range(0, 3) r(k) WHERE create_date IS NOT NULL)
 WHERE create_date < ws + INTERVAL 5 MINUTE GROUP BY ws
 """
 

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.aggregates import word_count
+from rivulet.plans.message_jobs import (
+    CLICKS_DECODED_SQL, CLICKSTREAM_DECODED_SQL, IMPRESSIONS_DECODED_SQL, LOGINS_DECODED_SQL, POS_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL,
+)
+from rivulet.plans.text_jobs import WORD_COUNT_SPACE_SPLIT_SQL
 from rivulet.operators.messages import as_message, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos
 from rivulet.session import use_utc, work_dir
 from rivulet.sources.tables import read_table, stream_table
@@ -376,55 +380,51 @@ def start_json_folder_select(spark, folder, sink, checkpoint, trigger=EVERY_5_SE
 
 # ---- oracle SQL (DuckDB) for the final results of the bounded runs ---------------------------
 
-from rivulet.plans.message_jobs import (  # noqa: E402
-    _CLICKS_SQL, _CLICKSTREAM_SQL, _IMPRESSIONS_SQL, _LOGINS_SQL, _POS_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL,
-)
-from rivulet.plans.text_jobs import WORD_COUNT_SPACE_SPLIT_SQL  # noqa: E402
 
-POS_RUNNING_TOTALS_SQL = f"SELECT product_id, sum(amount)::BIGINT AS total_amount FROM ({_POS_DECODED_SQL}) GROUP BY product_id"
+POS_RUNNING_TOTALS_SQL = f"SELECT product_id, sum(amount)::BIGINT AS total_amount FROM ({POS_DECODED_SQL}) GROUP BY product_id"
 POS_RUNNING_TOTALS_UPDATE_MODE_SQL = POS_RUNNING_TOTALS_SQL
 POS_TUMBLING_TOTALS_SQL = f"""
 SELECT time_bucket(INTERVAL 5 MINUTE, create_date) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, create_date) + INTERVAL 5 MINUTE AS window_end, sum(amount)::BIGINT AS total_amount
-FROM ({_POS_DECODED_SQL}) WHERE create_date IS NOT NULL GROUP BY 1, 2
+FROM ({POS_DECODED_SQL}) WHERE create_date IS NOT NULL GROUP BY 1, 2
 """
 POS_WATERMARK_TOTALS_SQL = f"""
 SELECT * FROM ({POS_TUMBLING_TOTALS_SQL})
-WHERE window_end <= (SELECT max(create_date) FROM ({_POS_DECODED_SQL})) - INTERVAL 10 MINUTE
+WHERE window_end <= (SELECT max(create_date) FROM ({POS_DECODED_SQL})) - INTERVAL 10 MINUTE
 """
 PLACEMENT_CLICKS_TUMBLING_SQL = f"""
 SELECT placement_id, time_bucket(INTERVAL 5 MINUTE, create_date) AS window_start,
        time_bucket(INTERVAL 5 MINUTE, create_date) + INTERVAL 5 MINUTE AS window_end, count(*)::BIGINT AS clicks
-FROM ({_CLICKS_SQL}) WHERE create_date IS NOT NULL GROUP BY 1, 2, 3
+FROM ({CLICKS_DECODED_SQL}) WHERE create_date IS NOT NULL GROUP BY 1, 2, 3
 """
 LOGIN_EVENTS_ENRICHED_SQL = f"""
-SELECT l.login_id, u.user_name, l.create_date AS last_login FROM ({_LOGINS_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
+SELECT l.login_id, u.user_name, l.create_date AS last_login FROM ({LOGINS_DECODED_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
 """
-_KEPT_LOGINS_SQL = f"""
-SELECT l.login_id, max(l.create_date) AS seen FROM ({_LOGINS_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
+KEPT_LOGINS_SQL = f"""
+SELECT l.login_id, max(l.create_date) AS seen FROM ({LOGINS_DECODED_SQL}) l JOIN user_logins u ON l.login_id = u.login_id
 WHERE l.create_date IS NOT NULL GROUP BY l.login_id
 """
 LOGIN_LAST_SEEN_UPSERT_SQL = f"""
 SELECT u.login_id, u.user_name, CASE WHEN k.seen IS NOT NULL THEN k.seen ELSE u.last_login END AS last_login
-FROM user_logins u LEFT JOIN ({_KEPT_LOGINS_SQL}) k ON u.login_id = k.login_id
+FROM user_logins u LEFT JOIN ({KEPT_LOGINS_SQL}) k ON u.login_id = k.login_id
 """
 LOGIN_LAST_SEEN_EVENT_TIME_SQL = f"""
 SELECT u.login_id, u.user_name,
        CASE WHEN k.seen IS NULL THEN u.last_login WHEN u.last_login IS NULL THEN k.seen
             ELSE greatest(k.seen, u.last_login) END AS last_login
-FROM user_logins u LEFT JOIN ({_KEPT_LOGINS_SQL}) k ON u.login_id = k.login_id
+FROM user_logins u LEFT JOIN ({KEPT_LOGINS_SQL}) k ON u.login_id = k.login_id
 """
-POS_BATCHES_TO_TABLE_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({_POS_DECODED_SQL})"
+POS_BATCHES_TO_TABLE_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({POS_DECODED_SQL})"
 CLICKSTREAM_RESHAPE_STREAM_SQL = CLICKSTREAM_RESHAPE_BATCH_SQL
-CLICKSTREAM_FAN_OUT_SQL = _CLICKSTREAM_SQL
+CLICKSTREAM_FAN_OUT_SQL = CLICKSTREAM_DECODED_SQL
 IMPRESSION_CLICK_MATCHES_SQL = f"""
 SELECT i.uuid, i.placement_id AS impr_placement_id, i.create_date AS impr_date, i.campaign,
        c.placement_id AS click_placement_id, c.create_date AS click_date
-FROM ({_IMPRESSIONS_SQL}) i JOIN ({_CLICKS_SQL}) c ON i.uuid = c.uuid
+FROM ({IMPRESSIONS_DECODED_SQL}) i JOIN ({CLICKS_DECODED_SQL}) c ON i.uuid = c.uuid
 """
 IMPRESSION_CLICK_WITHIN_5MIN_SQL = f"""
 SELECT i.placement_id, i.uuid AS impr_uuid, i.create_date AS impr_date, i.campaign, c.create_date AS click_date
-FROM ({_IMPRESSIONS_SQL}) i LEFT JOIN ({_CLICKS_SQL}) c ON i.uuid = c.uuid
+FROM ({IMPRESSIONS_DECODED_SQL}) i LEFT JOIN ({CLICKS_DECODED_SQL}) c ON i.uuid = c.uuid
   AND c.create_date >= i.create_date AND c.create_date <= i.create_date + INTERVAL 5 MINUTE
 """
 STREAM_WORD_COUNT_RUNNING_SQL = WORD_COUNT_SPACE_SPLIT_SQL
