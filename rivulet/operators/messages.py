@@ -22,6 +22,17 @@ CLICK_SCHEMA = "placement_id string, uuid string, create_date string"
 BROKER_COLUMNS = ["kafka_partition", "kafka_offset"]
 
 
+def _decoded(df: DataFrame, schema: str, keep: list[str]) -> DataFrame:
+    """Parse each payload exactly once into a struct column ``__j``.
+
+    Field reads and filters on a plain ``from_json`` column are rewritten by the optimizer into one
+    parse per field and per filter. Emitting the struct through ``inline`` (a one-element generator)
+    keeps the parse in one place: filters on the decoded fields stay above it.
+    """
+    parsed = F.array(F.struct(json_decode("msg_value", schema).alias("__j")))
+    return df.select(*keep, F.inline(parsed))
+
+
 def decode_pos(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Point-of-sale records to (product_id text, amount int, create_date timestamp).
 
@@ -29,12 +40,11 @@ def decode_pos(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     missing or beyond 32 bits; create_date must be exactly 'yyyy-MM-dd HH:mm:ss'.
     """
     keep = BROKER_COLUMNS if keep is None else keep
-    j = json_decode("msg_value", POS_SCHEMA)
-    return df.select(
+    return _decoded(df, POS_SCHEMA, keep).select(
         *keep,
-        j["product_id"].alias("product_id"),
-        j["amount"].alias("amount"),
-        parse_event_time(j["create_date"]).alias("create_date"),
+        F.col("__j.product_id").alias("product_id"),
+        F.col("__j.amount").alias("amount"),
+        parse_event_time(F.col("__j.create_date")).alias("create_date"),
     )
 
 
@@ -69,8 +79,9 @@ def valid_pos(raw: DataFrame) -> DataFrame:
 
 def decode_clickstream(df: DataFrame) -> DataFrame:
     """Clickstream records to (lower_city, domain, behavior); lower-casing keeps padding and accents."""
-    j = json_decode("msg_value", CLICKSTREAM_SCHEMA)
-    return df.select(F.lower(j["city"]).alias("lower_city"), j["domain"].alias("domain"), j["event"].alias("behavior"))
+    return _decoded(df, CLICKSTREAM_SCHEMA, []).select(
+        F.lower(F.col("__j.city")).alias("lower_city"), F.col("__j.domain").alias("domain"), F.col("__j.event").alias("behavior")
+    )
 
 
 def as_message(df: DataFrame, fields: list[str], key: str | None = None) -> DataFrame:
@@ -82,23 +93,23 @@ def as_message(df: DataFrame, fields: list[str], key: str | None = None) -> Data
 
 def decode_login(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Login records to (login_id text, create_date timestamp); a JSON number id keeps its digits."""
-    j = json_decode("msg_value", LOGIN_SCHEMA)
-    return df.select(*(keep or []), j["login_id"].alias("login_id"), parse_event_time(j["create_date"]).alias("create_date"))
+    keep = keep or []
+    return _decoded(df, LOGIN_SCHEMA, keep).select(
+        *keep, F.col("__j.login_id").alias("login_id"), parse_event_time(F.col("__j.create_date")).alias("create_date")
+    )
 
 
 def decode_impressions(df: DataFrame) -> DataFrame:
-    j = json_decode("msg_value", IMPRESSION_SCHEMA)
-    return df.where(F.col("topic") == "impression").select(
-        j["placement_id"].alias("placement_id"), j["uuid"].alias("uuid"),
-        parse_event_time(j["create_date"]).alias("create_date"), j["campaign"].alias("campaign"),
+    return _decoded(df.where(F.col("topic") == "impression"), IMPRESSION_SCHEMA, []).select(
+        F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
+        parse_event_time(F.col("__j.create_date")).alias("create_date"), F.col("__j.campaign").alias("campaign"),
     )
 
 
 def decode_clicks(df: DataFrame) -> DataFrame:
-    j = json_decode("msg_value", CLICK_SCHEMA)
-    return df.where(F.col("topic") == "click").select(
-        j["placement_id"].alias("placement_id"), j["uuid"].alias("uuid"),
-        parse_event_time(j["create_date"]).alias("create_date"),
+    return _decoded(df.where(F.col("topic") == "click"), CLICK_SCHEMA, []).select(
+        F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
+        parse_event_time(F.col("__j.create_date")).alias("create_date"),
     )
 
 
