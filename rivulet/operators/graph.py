@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import broadcast_if_small
 from rivulet.session import ensure_checkpoint_dir
 
 # A frontier with at most this many heroes is broadcast to the edge scan instead of shuffled.
@@ -50,33 +49,44 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 def bfs_distances(edges: DataFrame, a: str, b: str, source: str, node_name: str = "node", degree_name: str = "degree") -> DataFrame:
     """Least number of links from ``source`` to every reachable node (0 for the source itself).
 
-    Rounds expand the frontier by one link until no new node appears. A frontier small enough is
-    broadcast into the edge scan; a larger one is shuffle-joined. Visited nodes are removed with
-    an anti join against the checkpointed distance table.
+    Rounds expand the frontier by one link until no new node appears. In an undirected graph a
+    neighbour of a level-k node lies on level k - 1, k or k + 1, so each round only removes the
+    current and previous levels instead of everything visited so far; the work per round follows
+    the frontier, not the graph. A frontier small enough is broadcast into the edge scan, a larger
+    one is shuffle-joined. Each level is checkpointed, so lineage stays one round deep.
     """
     spark = edges.sparkSession
-    links = _checkpoint(undirected_edges(edges, a, b))
+    schema = f"{node_name} string, {degree_name} int"
     present = edges.where((F.col(a) == F.lit(source)) | (F.col(b) == F.lit(source))).limit(1).count() > 0
-    dist = spark.createDataFrame([(source, 0)], f"{node_name} string, {degree_name} int")
     if not present:
-        return dist.limit(0)
-    dist = _checkpoint(dist)
-    frontier = dist.select(F.col(node_name).alias("src"))
-    level = 0
+        return spark.createDataFrame([], schema)
+    links = _checkpoint(undirected_edges(edges, a, b))
+    current = _checkpoint(spark.createDataFrame([(source,)], "node string"))
+    previous = spark.createDataFrame([], "node string")
+    levels = [current.select(F.col("node").alias(node_name), F.lit(0).alias(degree_name))]
+    depth, current_rows = 0, 1
     while True:
-        level += 1
+        depth += 1
+        frontier = current.withColumnRenamed("node", "src")
+        if current_rows <= FRONTIER_BROADCAST_ROWS:
+            frontier = F.broadcast(frontier)
         reached = (
-            links.join(broadcast_if_small(frontier, FRONTIER_BROADCAST_ROWS), "src")
-            .select(F.col("dst").alias(node_name))
+            links.join(frontier, "src")
+            .select(F.col("dst").alias("node"))
             .distinct()
-            .join(dist.select(node_name), node_name, "left_anti")
+            .join(current, "node", "left_anti")
+            .join(previous, "node", "left_anti")
         )
         reached = _checkpoint(reached)
-        if reached.limit(1).count() == 0:
+        current_rows = reached.count()
+        if current_rows == 0:
             break
-        dist = _checkpoint(dist.unionByName(reached.withColumn(degree_name, F.lit(level))))
-        frontier = reached.select(F.col(node_name).alias("src"))
-    return dist
+        levels.append(reached.select(F.col("node").alias(node_name), F.lit(depth).alias(degree_name)))
+        previous, current = current, reached
+    result = levels[0]
+    for level in levels[1:]:
+        result = result.unionByName(level)
+    return result
 
 
 def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node", group_name: str = "group_id") -> DataFrame:

@@ -6,7 +6,7 @@ only, except the report operators at the end, which aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_decode, json_encode, json_fields, payload_text
@@ -48,33 +48,46 @@ def decode_pos(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
+def _pos_fields_ok() -> Column:
+    return F.col("product_id").isNotNull() & F.col("amount").isNotNull() & F.col("create_date").isNotNull()
+
+
 def pos_problems(df: DataFrame) -> DataFrame:
-    """Add ``reason``: why a decoded point-of-sale record is unusable, NULL when it is valid."""
-    is_object = json_fields("msg_value").isNotNull()
+    """Add ``reason``: why a decoded point-of-sale record is unusable, NULL when it is valid.
+
+    Valid records are recognised first, so only invalid ones are parsed again to tell a payload
+    that is not a JSON object from one with a missing or badly typed field.
+    """
     reason = (
-        F.when(F.col("msg_value").isNull(), F.lit("null value"))
-        .when(~is_object, F.lit("not a JSON object"))
+        F.when(_pos_fields_ok(), F.lit(None).cast("string"))
+        .when(F.col("msg_value").isNull(), F.lit("null value"))
+        .when(json_fields("msg_value").isNull(), F.lit("not a JSON object"))
         .when(F.col("product_id").isNull(), F.lit("missing product_id"))
         .when(F.col("amount").isNull(), F.lit("amount not a 32-bit integer"))
-        .when(F.col("create_date").isNull(), F.lit("create_date not yyyy-MM-dd HH:mm:ss"))
+        .otherwise(F.lit("create_date not yyyy-MM-dd HH:mm:ss"))
     )
     return df.withColumn("reason", reason)
 
 
+def checked_pos(raw: DataFrame) -> DataFrame:
+    """Every point-of-sale record decoded, with ``reason`` (NULL when valid) and, for invalid
+    records only, the raw payload text."""
+    decoded = pos_problems(decode_pos(raw, keep=[*BROKER_COLUMNS, "kafka_ts", "msg_value"]))
+    raw_text = F.when(F.col("reason").isNotNull(), payload_text("msg_value"))
+    return decoded.select(*BROKER_COLUMNS, "kafka_ts", "product_id", "amount", "create_date", raw_text.alias("raw_value"), "reason")
+
+
 def split_valid_pos(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(valid typed rows, quarantine rows with raw value and reason) from point-of-sale records."""
-    decoded = pos_problems(decode_pos(raw, keep=[*BROKER_COLUMNS, "kafka_ts", "msg_value"]))
-    valid = decoded.where(F.col("reason").isNull()).select(*BROKER_COLUMNS, "product_id", "amount", "create_date")
-    quarantine = decoded.where(F.col("reason").isNotNull()).select(
-        *BROKER_COLUMNS, "kafka_ts", payload_text("msg_value").alias("raw_value"), "reason"
-    )
+    checked = checked_pos(raw)
+    valid = checked.where(F.col("reason").isNull()).select(*BROKER_COLUMNS, "product_id", "amount", "create_date")
+    quarantine = checked.where(F.col("reason").isNotNull()).select(*BROKER_COLUMNS, "kafka_ts", "raw_value", "reason")
     return valid, quarantine
 
 
 def valid_pos(raw: DataFrame) -> DataFrame:
     """Only the records whose product_id, amount and create_date all decode."""
-    d = decode_pos(raw)
-    return d.where(F.col("product_id").isNotNull() & F.col("amount").isNotNull() & F.col("create_date").isNotNull())
+    return decode_pos(raw).where(_pos_fields_ok())
 
 
 def decode_clickstream(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.joins import equi_join
 from rivulet.operators.messages import (
-    as_message, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
+    as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
     field_census, lateness_profile, split_valid_pos, valid_pos,
 )
 from rivulet.session import use_utc, work_dir
@@ -32,18 +32,28 @@ FROM (SELECT kafka_partition, kafka_offset, kafka_ts,
 POS_VALID_SQL = f"SELECT * FROM ({POS_DECODED_SQL}) WHERE product_id IS NOT NULL AND amount IS NOT NULL AND create_date IS NOT NULL"
 
 
-def pos_messages_validated_to(spark: SparkSession, raw: DataFrame, quarantine_path: str) -> DataFrame:
-    """Typed point-of-sale rows; invalid records are written with their reason to a quarantine table."""
-    valid, quarantine = split_valid_pos(raw)
-    quarantine.write.mode("errorifexists").parquet(quarantine_path)
-    return valid
+def pos_messages_validated_to(spark: SparkSession, raw: DataFrame, target: str) -> DataFrame:
+    """Typed point-of-sale rows in ``<target>/outcome=valid``; invalid records with their raw value
+    and reason in ``<target>/outcome=quarantine``. One pass decodes and writes both."""
+    checked = checked_pos(raw).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
+    )
+    checked.write.mode("errorifexists").partitionBy("outcome").parquet(target)
+    valid = spark.read.parquet(target).where(F.col("outcome") == "valid")
+    return valid.select("kafka_partition", "kafka_offset", "product_id", "amount", "create_date")
+
+
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The quarantined records written by :func:`pos_messages_validated_to`."""
+    bad = spark.read.parquet(target).where(F.col("outcome") == "quarantine")
+    return bad.select("kafka_partition", "kafka_offset", "kafka_ts", "raw_value", "reason")
 
 
 def pos_messages_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded read of the point-of-sale topic into typed rows, with a quarantine for the rest."""
     use_utc(spark)
     raw = read_table(spark, base_dir, "pos_msgs")
-    return pos_messages_validated_to(spark, raw, f"{work_dir(spark, 'pos_messages_validated')}/quarantine")
+    return pos_messages_validated_to(spark, raw, f"{work_dir(spark, 'pos_messages_validated')}/records")
 
 
 POS_MESSAGES_VALIDATED_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({POS_VALID_SQL})"

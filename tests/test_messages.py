@@ -80,3 +80,14 @@ def test_login_ids_as_text(spark):
     rows = [(b'{"create_date":"2025-03-01 06:49:26","login_id": 1071}',), (b'{"login_id": "1084", "create_date": ""}',)]
     got = [tuple(r) for r in decode_login(spark.createDataFrame(rows, "msg_value binary")).collect()]
     assert got == [("1071", dt.datetime(2025, 3, 1, 6, 49, 26)), ("1084", None)]
+
+
+def test_validated_job_writes_both_outcomes_in_one_pass(spark, scratch):
+    from rivulet.plans.message_jobs import pos_messages_validated_to, read_quarantine
+
+    valid = pos_messages_validated_to(spark, _records(spark), f"{scratch}/records")
+    assert sorted(r["kafka_offset"] for r in valid.collect()) == [0, 7]
+    bad = {r["kafka_offset"]: (r["reason"], r["raw_value"]) for r in read_quarantine(spark, f"{scratch}/records").collect()}
+    assert sorted(bad) == [1, 2, 3, 4, 5, 6]
+    assert bad[5] == ("not a JSON object", PAYLOADS[5].decode())
+    assert bad[6] == ("null value", None)
