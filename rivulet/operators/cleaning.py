@@ -51,7 +51,17 @@ def drop_header_copies(df: DataFrame, col: str, header_value: str) -> DataFrame:
 
 def drop_rows_with_nulls(df: DataFrame, how: str = "any", thresh: int | None = None, subset: list[str] | None = None) -> DataFrame:
     """``how='any'`` drops rows with a NULL, ``thresh=n`` keeps rows with at least n non-NULLs,
-    ``subset`` limits the check to named columns. Empty strings are values."""
+    ``subset`` limits the check to named columns. Empty strings are values.
+
+    ``how='any'`` is written as ``IS NOT NULL`` tests, which reach the parquet scan and let it
+    skip row groups; a threshold is counted per row.
+    """
+    if thresh is None and how == "any":
+        cols = subset or df.columns
+        cond = F.lit(True)
+        for c in cols:
+            cond = cond & F.col(c).isNotNull()
+        return df.where(cond)
     return df.dropna(how=how, thresh=thresh, subset=subset)
 
 
