@@ -1,6 +1,9 @@
 """Physical-plan properties: pruning and pushdown reach the scan, no Python evaluation, no
 nested-loop or cartesian joins, and partial aggregation before every aggregate shuffle."""
 
+import contextlib
+import io
+
 import pytest
 
 from rivulet.plans import hero_jobs, message_jobs, people_jobs, purchase_jobs, text_jobs, weather_jobs
@@ -18,7 +21,10 @@ BATCH_JOBS = [
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 @pytest.mark.parametrize("module,job", BATCH_JOBS, ids=[j for _, j in BATCH_JOBS])
