@@ -11,6 +11,7 @@ from rivulet.operators.cleaning import (
     drop_rows_with_nulls, fill_nulls, fill_number_nulls, fill_text_nulls, filter_range, impute_mean,
 )
 from rivulet.operators.joins import compound_join, equi_join, lookup
+from rivulet.operators.sql import sql_over_views
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_csv
 from rivulet.sources.files import parse_delimited, read_csv_typed, scan_csv_header
@@ -267,22 +268,21 @@ FROM people p LEFT JOIN occupations o ON p.occupation_id = o.occupation_id
 """
 
 
-def _register_views(spark: SparkSession, base_dir: str) -> None:
-    _people(spark, base_dir).createOrReplaceTempView("people")
-    read_table(spark, base_dir, "occupations").createOrReplaceTempView("occupations")
+def _views(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    return {"people": _people(spark, base_dir), "occupations": read_table(spark, base_dir, "occupations")}
 
 
 def sql_people_occupations(spark: SparkSession, base_dir: str) -> DataFrame:
-    _register_views(spark, base_dir)
-    return spark.sql(PEOPLE_OCCUPATIONS_SPARK_SQL)
+    """People joined to occupation names in SQL over the registered views (comma join)."""
+    return sql_over_views(spark, PEOPLE_OCCUPATIONS_SPARK_SQL, _views(spark, base_dir))
 
 
 SQL_PEOPLE_OCCUPATIONS_SQL = PEOPLE_OCCUPATIONS_SPARK_SQL.replace("==", "=")
 
 
 def sql_people_occupations_left(spark: SparkSession, base_dir: str) -> DataFrame:
-    _register_views(spark, base_dir)
-    return spark.sql(PEOPLE_OCCUPATIONS_LEFT_SPARK_SQL)
+    """Every person with the occupation name where the code is known, in SQL over the views."""
+    return sql_over_views(spark, PEOPLE_OCCUPATIONS_LEFT_SPARK_SQL, _views(spark, base_dir))
 
 
 SQL_PEOPLE_OCCUPATIONS_LEFT_SQL = PEOPLE_OCCUPATIONS_LEFT_SPARK_SQL

@@ -27,11 +27,22 @@ def _from_kafka(df: DataFrame) -> DataFrame:
     return df.withColumnsRenamed(_KAFKA_RENAMES).select(*RECORD_COLUMNS)
 
 
+def kafka_batch_options(topic: str, **options) -> dict:
+    """Connector options for a bounded read: every offset from earliest to latest (a bounded read
+    cannot start at 'latest'). Caller options such as ``kafka.bootstrap.servers`` win."""
+    return {"subscribe": topic, "startingOffsets": "earliest", "endingOffsets": "latest", **options}
+
+
+def kafka_stream_options(topic: str, **options) -> dict:
+    """Connector options for a live read: start at the latest offset and keep going when old
+    offsets have been deleted, as a consumer of a live topic does."""
+    return {"subscribe": topic, "startingOffsets": "latest", "failOnDataLoss": "false", **options}
+
+
 def scan_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet", **options) -> DataFrame:
     """Bounded read of a topic. Kafka reads default to earliest..latest offsets."""
     if format == "kafka":
-        opts = {"startingOffsets": "earliest", "endingOffsets": "latest", "subscribe": path_or_topic, **options}
-        return _from_kafka(spark.read.format("kafka").options(**opts).load())
+        return _from_kafka(spark.read.format("kafka").options(**kafka_batch_options(path_or_topic, **options)).load())
     return spark.read.format(format).options(**options).load(path_or_topic)
 
 
@@ -39,8 +50,7 @@ def stream_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet
     """Unbounded read of a topic. Kafka streams default to the latest offset and tolerate lost
     offsets, as a live consumer does; a file-backed topic needs its record schema."""
     if format == "kafka":
-        opts = {"startingOffsets": "latest", "failOnDataLoss": "false", "subscribe": path_or_topic, **options}
-        return _from_kafka(spark.readStream.format("kafka").options(**opts).load())
+        return _from_kafka(spark.readStream.format("kafka").options(**kafka_stream_options(path_or_topic, **options)).load())
     reader = spark.readStream.format(format).options(**options)
     if schema is not None:
         reader = reader.schema(schema)

@@ -90,3 +90,18 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(last.alias("__last")).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
+
+
+def rows_dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows that stateful operators discarded as later than the watermark, over the query's
+    recent progress reports (the late rows a watermark costs)."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []):
+            total += int(op.get("numRowsDroppedByWatermark", 0))
+    return total
+
+
+def console_sink_options(truncate: bool = False, num_rows: int = 20) -> dict:
+    """Options for ``format='console'``: print each micro-batch's rows on the driver (debugging)."""
+    return {"format": "console", "truncate": str(truncate).lower(), "numRows": str(num_rows)}
