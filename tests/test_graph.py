@@ -7,6 +7,7 @@ from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_gro
 
 
 def _random_edges(seed, n_nodes=40, n_edges=60):
+    """A made-up random graph with repeated edges, a self loop and names with commas and trailing spaces."""
     rnd = random.Random(seed)
     names = [f"H{i:02d}" for i in range(n_nodes)] + ["KAKA, JR.", "ORBIT ", "ORBIT"]
     edges = [(rnd.choice(names), rnd.choice(names)) for _ in range(n_edges)]
