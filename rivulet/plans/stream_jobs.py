@@ -1,7 +1,8 @@
 """Streaming jobs over the message topics and text lines.
 
-Each job has a ``start_*`` entry point taking the source folder, sink and checkpoint locations
-(and a trigger), which returns the running query, and a bounded form taking (spark, base_dir)
+Each job has a ``start_*`` entry point taking the source folder, sink and checkpoint locations,
+a trigger and an optional ``files_per_trigger`` bound on micro-batch size, which returns the
+running query, and a bounded form taking (spark, base_dir)
 that runs the query over everything present, stops it and returns what the sink holds.
 """
 
@@ -41,9 +42,9 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 # ---- running totals -------------------------------------------------------------------------
 
-def start_pos_running_totals(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_pos_running_totals(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Running amount per product (NULL product is one group), complete result on every trigger."""
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs"), keep=[])
+    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
     return start(totals, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink),
                  query_name=None, trigger=trigger)
@@ -55,9 +56,9 @@ def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_pos_running_totals_update_mode(spark, source_dir, log, checkpoint, trigger=None) -> StreamingQuery:
+def start_pos_running_totals_update_mode(spark, source_dir, log, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Running product totals in update mode: each trigger appends only the products that changed."""
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs"), keep=[])
+    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
     return start(totals, checkpoint, output_mode="update", foreach_batch=batch_folder_writer(log), trigger=trigger)
 
@@ -71,14 +72,14 @@ def pos_running_totals_update_mode(spark: SparkSession, base_dir: str) -> DataFr
 
 # ---- event-time windows ---------------------------------------------------------------------
 
-def _timed_pos(spark, source_dir):
-    return decode_pos(stream_table(spark, source_dir, "pos_msgs"), keep=[]).where(F.col("create_date").isNotNull())
+def _timed_pos(spark, source_dir, files_per_trigger=None):
+    return decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[]).where(F.col("create_date").isNotNull())
 
 
-def start_pos_tumbling_totals(spark, source_dir, sink, checkpoint, trigger=EVERY_5_SECONDS) -> StreamingQuery:
+def start_pos_tumbling_totals(spark, source_dir, sink, checkpoint, trigger=EVERY_5_SECONDS, files_per_trigger=None) -> StreamingQuery:
     """Amount per 5-minute window, no watermark (late rows still count), complete result per trigger."""
     use_utc(spark)
-    totals = windowed(_timed_pos(spark, source_dir), "create_date", "5 minutes",
+    totals = windowed(_timed_pos(spark, source_dir, files_per_trigger), "create_date", "5 minutes",
                       [F.sum("amount").cast("bigint").alias("total_amount")])
     return start(totals, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
 
@@ -89,11 +90,11 @@ def pos_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_pos_watermark_totals(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_pos_watermark_totals(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """5-minute window totals emitted once, when the watermark (max event time - 10 min) passes
     the window's end; state of closed windows is dropped."""
     use_utc(spark)
-    totals = windowed(_timed_pos(spark, source_dir), "create_date", "5 minutes",
+    totals = windowed(_timed_pos(spark, source_dir, files_per_trigger), "create_date", "5 minutes",
                       [F.sum("amount").cast("bigint").alias("total_amount")], watermark="10 minutes")
     return start(totals, checkpoint, output_mode="append", format="parquet", path=sink, trigger=trigger)
 
@@ -104,10 +105,10 @@ def pos_watermark_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_placement_clicks_tumbling(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_placement_clicks_tumbling(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Clicks per placement per 5-minute window, no watermark, complete result per trigger."""
     use_utc(spark)
-    clicks = decode_clicks(stream_table(spark, source_dir, "ad_msgs")).where(F.col("create_date").isNotNull())
+    clicks = decode_clicks(stream_table(spark, source_dir, "ad_msgs", files_per_trigger)).where(F.col("create_date").isNotNull())
     counts = windowed(clicks, "create_date", "5 minutes", [F.count(F.lit(1)).alias("clicks")], keys=["placement_id"])
     return start(counts, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
 
@@ -118,10 +119,10 @@ def placement_clicks_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_login_window_users_approx(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_login_window_users_approx(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Per closed 5-minute window (10-minute watermark): login events and estimated distinct users."""
     use_utc(spark)
-    logins = decode_login(stream_table(spark, source_dir, "login_msgs")).where(
+    logins = decode_login(stream_table(spark, source_dir, "login_msgs", files_per_trigger)).where(
         F.col("login_id").isNotNull() & F.col("create_date").isNotNull()
     )
     counts = windowed(
@@ -140,18 +141,18 @@ def login_window_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- enrichment and upserts -----------------------------------------------------------------
 
-def _enriched_login_stream(spark, source_dir, users: DataFrame) -> DataFrame:
-    events = decode_login(stream_table(spark, source_dir, "login_msgs"))
+def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigger=None) -> DataFrame:
+    events = decode_login(stream_table(spark, source_dir, "login_msgs", files_per_trigger))
     accounts = users.select(F.col("login_id").alias("account_login_id"), "user_name")
     joined = enrich_from_table(events.where(F.col("login_id").isNotNull()), accounts, "login_id", "account_login_id")
     return joined.select("login_id", "user_name", F.col("create_date").alias("last_login"))
 
 
-def start_login_events_enriched(spark, source_dir, store_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_login_events_enriched(spark, source_dir, store_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Login events of known users with their names (stream-static join; unknown users dropped)."""
     use_utc(spark)
     users = read_table(spark, store_dir, "user_logins")
-    return start(_enriched_login_stream(spark, source_dir, users), checkpoint, output_mode="append",
+    return start(_enriched_login_stream(spark, source_dir, users, files_per_trigger), checkpoint, output_mode="append",
                  format="parquet", path=sink, trigger=trigger)
 
 
@@ -166,11 +167,11 @@ def _login_store(spark, store_dir, changes, policy) -> KeyedStore:
     return KeyedStore(spark, base, changes, "login_id", "last_login", policy)
 
 
-def start_login_last_seen(spark, source_dir, store_dir, changes, checkpoint, policy=ARRIVAL, trigger=None) -> StreamingQuery:
+def start_login_last_seen(spark, source_dir, store_dir, changes, checkpoint, policy=ARRIVAL, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Upsert each known user's last login from the login stream into the keyed store."""
     use_utc(spark)
     store = _login_store(spark, store_dir, changes, policy)
-    kept = _enriched_login_stream(spark, source_dir, store.base).where(F.col("last_login").isNotNull())
+    kept = _enriched_login_stream(spark, source_dir, store.base, files_per_trigger).where(F.col("last_login").isNotNull())
     return start(kept.select("login_id", "last_login"), checkpoint, output_mode="append",
                  foreach_batch=store.writer(), trigger=trigger)
 
@@ -191,10 +192,10 @@ def login_last_seen_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return _login_last_seen(spark, base_dir, EVENT_TIME, "login_last_seen_event_time")
 
 
-def start_pos_batches_to_table(spark, source_dir, table, checkpoint, trigger=None) -> StreamingQuery:
+def start_pos_batches_to_table(spark, source_dir, table, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Every point-of-sale record decoded and appended to a table, one folder per micro-batch."""
     use_utc(spark)
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs"))
+    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger))
     return start(pos, checkpoint, output_mode="append", foreach_batch=batch_folder_writer(table), trigger=trigger)
 
 
@@ -217,10 +218,10 @@ def _topic_sink_options(topic_root: str, topic: str, topic_format: str, options:
 
 
 def start_clickstream_reshape_stream(
-    spark, source_dir, topic_root, checkpoint, trigger=None, topic=TRANSFORMED_TOPIC, topic_format="parquet", **options,
+    spark, source_dir, topic_root, checkpoint, trigger=None, topic=TRANSFORMED_TOPIC, topic_format="parquet", files_per_trigger=None, **options,
 ) -> StreamingQuery:
     """Clickstream records reshaped and published as key-less JSON messages to a topic."""
-    messages = as_message(decode_clickstream(stream_table(spark, source_dir, "raw_msgs")), RESHAPED_FIELDS)
+    messages = as_message(decode_clickstream(stream_table(spark, source_dir, "raw_msgs", files_per_trigger)), RESHAPED_FIELDS)
     return start(messages, checkpoint, output_mode="append", trigger=trigger,
                  **_topic_sink_options(topic_root, topic, topic_format, options))
 
@@ -233,11 +234,11 @@ def clickstream_reshape_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def start_clickstream_fan_out(
     spark, source_dir, json_folder, topic_root, checkpoint_root, trigger=None, topic=TRANSFORMED_TOPIC,
-    topic_format="parquet", **options,
+    topic_format="parquet", files_per_trigger=None, **options,
 ) -> list[StreamingQuery]:
     """One clickstream transform feeding a JSON file folder and a topic: two named queries, each
     with its own checkpoint. They are not atomic with each other; each is complete on its own."""
-    reshaped = decode_clickstream(stream_table(spark, source_dir, "raw_msgs"))
+    reshaped = decode_clickstream(stream_table(spark, source_dir, "raw_msgs", files_per_trigger))
     to_files = start(reshaped, f"{checkpoint_root}/json", output_mode="append", format="json", path=json_folder,
                      query_name="clickstream_to_json", trigger=trigger)
     to_topic = start(as_message(reshaped, RESHAPED_FIELDS), f"{checkpoint_root}/topic", output_mode="append",
@@ -255,11 +256,11 @@ def clickstream_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- stream-stream joins --------------------------------------------------------------------
 
-def start_impression_click_matches(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_impression_click_matches(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
     so join state is kept for the life of the query)."""
     use_utc(spark)
-    ads = stream_table(spark, source_dir, "ad_msgs")
+    ads = stream_table(spark, source_dir, "ad_msgs", files_per_trigger)
     impr = decode_impressions(ads).where(F.col("uuid").isNotNull())
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull())
     pairs = match_on_key(impr, clicks, "uuid", "create_date", "create_date", "30 minutes", "10 minutes")
@@ -287,12 +288,12 @@ def _ads_schema(spark, source_dir):
     return read_table(spark, source_dir, "ad_msgs").schema
 
 
-def start_impression_click_within_5min(spark, source_dir, sink, checkpoint, heartbeat_dir=None, trigger=None) -> StreamingQuery:
+def start_impression_click_within_5min(spark, source_dir, sink, checkpoint, heartbeat_dir=None, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Each impression with every click on its uuid within [t, t + 5 min]; an impression without
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
     passes its bound. Impressions that can never match (no uuid or no time) skip the join state."""
     use_utc(spark)
-    ads = stream_table(spark, source_dir, "ad_msgs")
+    ads = stream_table(spark, source_dir, "ad_msgs", files_per_trigger)
     if heartbeat_dir is not None:
         ads = ads.unionByName(heartbeat_folder(spark, heartbeat_dir, _ads_schema(spark, source_dir)))
     impr = decode_impressions(ads)
@@ -351,10 +352,10 @@ def impression_click_within_5min(spark: SparkSession, base_dir: str) -> DataFram
 
 # ---- text lines -----------------------------------------------------------------------------
 
-def start_stream_word_count_running(spark, source_dir, sink, checkpoint, trigger=None) -> StreamingQuery:
+def start_stream_word_count_running(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
     """Running counts of space-separated tokens over a stream of lines; complete result per trigger.
     Counts live in the query's checkpoint, so a restart continues them."""
-    lines = stream_table(spark, source_dir, "text_lines").select("value")
+    lines = stream_table(spark, source_dir, "text_lines", files_per_trigger).select("value")
     return start(word_count(lines, "value", split="space"), checkpoint, output_mode="complete",
                  foreach_batch=complete_result_writer(sink), trigger=trigger)
 
