@@ -142,10 +142,20 @@ def field_census(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
 
 
 def duplicate_payloads(df: DataFrame) -> DataFrame:
-    """Per topic, payloads that arrive more than once, byte for byte, with copies and first arrival."""
+    """Per topic, payloads that arrive more than once, byte for byte, with copies and first arrival.
+
+    Most payloads occur once, so shuffling every payload to compare them would move the whole
+    topic. Records are first grouped by (topic, 64-bit hash of the payload), which shuffles a few
+    bytes per distinct hash; only records whose hash repeats are then grouped by their exact bytes,
+    so a hash collision can add a candidate but never merge two different payloads.
+    """
+    present = df.where(F.col("msg_value").isNotNull()).withColumn("__h", F.xxhash64("msg_value"))
+    repeated = (
+        present.groupBy("topic", "__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") >= 2).select("topic", "__h")
+    )
+    candidates = present.join(repeated, ["topic", "__h"], "left_semi")
     return (
-        df.where(F.col("msg_value").isNotNull())
-        .groupBy("topic", "msg_value")
+        candidates.groupBy("topic", "msg_value")
         .agg(F.count(F.lit(1)).alias("copies"), F.min("kafka_ts").alias("first_seen"))
         .where(F.col("copies") >= 2)
         .select("topic", payload_text("msg_value").alias("payload"), "copies", "first_seen")
