@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.joins import equi_join
 from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
-    field_census, lateness_profile, split_valid_pos, valid_pos,
+    field_census, lateness_profile, valid_pos,
 )
 from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
