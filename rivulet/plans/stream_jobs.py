@@ -17,10 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.aggregates import word_count
 from rivulet.plans.message_jobs import (
-    CLICKS_DECODED_SQL, CLICKSTREAM_DECODED_SQL, IMPRESSIONS_DECODED_SQL, LOGINS_DECODED_SQL, POS_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL,
+    CLICKS_DECODED_SQL, CLICKSTREAM_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL, IMPRESSIONS_DECODED_SQL,
+    LOGINS_DECODED_SQL, POS_DECODED_SQL,
 )
 from rivulet.plans.text_jobs import WORD_COUNT_SPACE_SPLIT_SQL
-from rivulet.operators.messages import as_message, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos
+from rivulet.operators.messages import (
+    as_message, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos,
+)
 from rivulet.session import use_utc, work_dir
 from rivulet.sources.tables import read_table, stream_table
 from rivulet.streaming.aggregates import running_sum, windowed
@@ -42,7 +45,9 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 
 # ---- running totals -------------------------------------------------------------------------
 
-def start_pos_running_totals(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_pos_running_totals(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Running amount per product (NULL product is one group), complete result on every trigger."""
     pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
@@ -56,7 +61,9 @@ def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_pos_running_totals_update_mode(spark, source_dir, log, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_pos_running_totals_update_mode(
+    spark, source_dir, log, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Running product totals in update mode: each trigger appends only the products that changed."""
     pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
@@ -73,10 +80,13 @@ def pos_running_totals_update_mode(spark: SparkSession, base_dir: str) -> DataFr
 # ---- event-time windows ---------------------------------------------------------------------
 
 def _timed_pos(spark, source_dir, files_per_trigger=None):
-    return decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[]).where(F.col("create_date").isNotNull())
+    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
+    return pos.where(F.col("create_date").isNotNull())
 
 
-def start_pos_tumbling_totals(spark, source_dir, sink, checkpoint, trigger=EVERY_5_SECONDS, files_per_trigger=None) -> StreamingQuery:
+def start_pos_tumbling_totals(
+    spark, source_dir, sink, checkpoint, trigger=EVERY_5_SECONDS, files_per_trigger=None,
+) -> StreamingQuery:
     """Amount per 5-minute window, no watermark (late rows still count), complete result per trigger."""
     use_utc(spark)
     totals = windowed(_timed_pos(spark, source_dir, files_per_trigger), "create_date", "5 minutes",
@@ -90,7 +100,9 @@ def pos_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_pos_watermark_totals(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_pos_watermark_totals(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """5-minute window totals emitted once, when the watermark (max event time - 10 min) passes
     the window's end; state of closed windows is dropped."""
     use_utc(spark)
@@ -105,10 +117,13 @@ def pos_watermark_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_placement_clicks_tumbling(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_placement_clicks_tumbling(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Clicks per placement per 5-minute window, no watermark, complete result per trigger."""
     use_utc(spark)
-    clicks = decode_clicks(stream_table(spark, source_dir, "ad_msgs", files_per_trigger)).where(F.col("create_date").isNotNull())
+    clicks = decode_clicks(stream_table(spark, source_dir, "ad_msgs", files_per_trigger))
+    clicks = clicks.where(F.col("create_date").isNotNull())
     counts = windowed(clicks, "create_date", "5 minutes", [F.count(F.lit(1)).alias("clicks")], keys=["placement_id"])
     return start(counts, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
 
@@ -119,7 +134,9 @@ def placement_clicks_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
-def start_login_window_users_approx(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_login_window_users_approx(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Per closed 5-minute window (10-minute watermark): login events and estimated distinct users."""
     use_utc(spark)
     logins = decode_login(stream_table(spark, source_dir, "login_msgs", files_per_trigger)).where(
@@ -148,7 +165,9 @@ def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigge
     return joined.select("login_id", "user_name", F.col("create_date").alias("last_login"))
 
 
-def start_login_events_enriched(spark, source_dir, store_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_login_events_enriched(
+    spark, source_dir, store_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Login events of known users with their names (stream-static join; unknown users dropped)."""
     use_utc(spark)
     users = read_table(spark, store_dir, "user_logins")
@@ -167,7 +186,9 @@ def _login_store(spark, store_dir, changes, policy) -> KeyedStore:
     return KeyedStore(spark, base, changes, "login_id", "last_login", policy)
 
 
-def start_login_last_seen(spark, source_dir, store_dir, changes, checkpoint, policy=ARRIVAL, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_login_last_seen(
+    spark, source_dir, store_dir, changes, checkpoint, policy=ARRIVAL, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Upsert each known user's last login from the login stream into the keyed store."""
     use_utc(spark)
     store = _login_store(spark, store_dir, changes, policy)
@@ -192,7 +213,9 @@ def login_last_seen_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
     return _login_last_seen(spark, base_dir, EVENT_TIME, "login_last_seen_event_time")
 
 
-def start_pos_batches_to_table(spark, source_dir, table, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_pos_batches_to_table(
+    spark, source_dir, table, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Every point-of-sale record decoded and appended to a table, one folder per micro-batch."""
     use_utc(spark)
     pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger))
@@ -218,10 +241,12 @@ def _topic_sink_options(topic_root: str, topic: str, topic_format: str, options:
 
 
 def start_clickstream_reshape_stream(
-    spark, source_dir, topic_root, checkpoint, trigger=None, topic=TRANSFORMED_TOPIC, topic_format="parquet", files_per_trigger=None, **options,
+    spark, source_dir, topic_root, checkpoint, trigger=None, topic=TRANSFORMED_TOPIC, topic_format="parquet",
+    files_per_trigger=None, **options,
 ) -> StreamingQuery:
     """Clickstream records reshaped and published as key-less JSON messages to a topic."""
-    messages = as_message(decode_clickstream(stream_table(spark, source_dir, "raw_msgs", files_per_trigger)), RESHAPED_FIELDS)
+    records = stream_table(spark, source_dir, "raw_msgs", files_per_trigger)
+    messages = as_message(decode_clickstream(records), RESHAPED_FIELDS)
     return start(messages, checkpoint, output_mode="append", trigger=trigger,
                  **_topic_sink_options(topic_root, topic, topic_format, options))
 
@@ -256,7 +281,9 @@ def clickstream_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- stream-stream joins --------------------------------------------------------------------
 
-def start_impression_click_matches(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_impression_click_matches(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
     so join state is kept for the life of the query)."""
     use_utc(spark)
@@ -288,7 +315,9 @@ def _ads_schema(spark, source_dir):
     return read_table(spark, source_dir, "ad_msgs").schema
 
 
-def start_impression_click_within_5min(spark, source_dir, sink, checkpoint, heartbeat_dir=None, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_impression_click_within_5min(
+    spark, source_dir, sink, checkpoint, heartbeat_dir=None, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Each impression with every click on its uuid within [t, t + 5 min]; an impression without
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
     passes its bound. Impressions that can never match (no uuid or no time) skip the join state."""
@@ -299,7 +328,9 @@ def start_impression_click_within_5min(spark, source_dir, sink, checkpoint, hear
     impr = decode_impressions(ads)
     joinable = impr.where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
-    joined = match_within(joinable, clicks, "uuid", "create_date", "create_date", CLICK_WINDOW, "5 minutes", "5 minutes", "left")
+    joined = match_within(
+        joinable, clicks, "uuid", "create_date", "create_date", CLICK_WINDOW, "5 minutes", "5 minutes", "left"
+    )
     columns = ["placement_id", "impr_uuid", "impr_date", "campaign", "click_date"]
     matched = joined.select(
         F.col("l.placement_id").alias("placement_id"), F.col("l.uuid").alias("impr_uuid"),
@@ -352,7 +383,9 @@ def impression_click_within_5min(spark: SparkSession, base_dir: str) -> DataFram
 
 # ---- text lines -----------------------------------------------------------------------------
 
-def start_stream_word_count_running(spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None) -> StreamingQuery:
+def start_stream_word_count_running(
+    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+) -> StreamingQuery:
     """Running counts of space-separated tokens over a stream of lines; complete result per trigger.
     Counts live in the query's checkpoint, so a restart continues them."""
     lines = stream_table(spark, source_dir, "text_lines", files_per_trigger).select("value")
