@@ -141,6 +141,15 @@ def field_census(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     )
 
 
+def payload_entries(df: DataFrame, keep: list[str] | None = None, value_col: str = "msg_value") -> DataFrame:
+    """One row per top-level field of each JSON-object payload: ``field`` and ``value`` as text
+    (a number keeps its digits, a nested value its JSON text, JSON null is NULL). Payloads that
+    are not JSON objects give no rows."""
+    keep = keep or []
+    fields = df.select(*keep, json_fields(value_col).alias("__m"))
+    return fields.select(*keep, F.explode("__m").alias("field", "value"))
+
+
 def duplicate_payloads(df: DataFrame) -> DataFrame:
     """Per topic, payloads that arrive more than once, byte for byte, with copies and first arrival.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rivulet.operators.joins import equi_join
 from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
-    field_census, lateness_profile, valid_pos,
+    field_census, lateness_profile, payload_entries, valid_pos,
 )
 from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
@@ -73,6 +73,21 @@ GROUP BY k
 """
 
 
+def pos_payload_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Point-of-sale payloads flattened to one (record, field, value) row per top-level field, the
+    key-value form used to inspect fields that the typed schema drops (such as ``store``)."""
+    return payload_entries(read_table(spark, base_dir, "pos_msgs"), keep=["kafka_partition", "kafka_offset"])
+
+
+POS_PAYLOAD_ENTRIES_SQL = """
+SELECT kafka_partition, kafka_offset, k AS field, json_extract_string(v, '$."' || k || '"') AS value
+FROM (SELECT kafka_partition, kafka_offset, v, unnest(json_keys(v)) AS k FROM
+      (SELECT kafka_partition, kafka_offset,
+              CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
+       FROM (SELECT *, decode(msg_value) AS t FROM pos_msgs)) WHERE v IS NOT NULL)
+"""
+
+
 def pos_hourly_product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and amount per product and event-time hour over valid point-of-sale records."""
     use_utc(spark)
