@@ -2,8 +2,8 @@
 
 Each job has a ``start_*`` entry point taking the source folder, sink and checkpoint locations,
 a trigger and an optional ``files_per_trigger`` bound on micro-batch size, which returns the
-running query, and a bounded form taking (spark, base_dir)
-that runs the query over everything present, stops it and returns what the sink holds.
+running query; and a bounded form taking (spark, base_dir) that runs the query over everything
+present, stops it and returns what the sink holds.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ from rivulet.operators.messages import (
 )
 from rivulet.session import use_utc, work_dir
 from rivulet.sources.tables import read_table, stream_table
+from rivulet.sources.topics import stream_json_files
 from rivulet.streaming.aggregates import running_sum, windowed
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import enrich_from_table, match_on_key, match_within
@@ -51,8 +52,7 @@ def start_pos_running_totals(
     """Running amount per product (NULL product is one group), complete result on every trigger."""
     pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
-    return start(totals, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink),
-                 query_name=None, trigger=trigger)
+    return start(totals, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
 
 
 def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -357,11 +357,11 @@ def _without_heartbeats(path: str):
     return write_real_rows
 
 
-def heartbeat_records(schema, second: int = 0) -> list[tuple]:
+def heartbeat_records(schema) -> list[tuple]:
     """One far-future record per side of the join, in the topic's record layout."""
     rows = []
     for topic, uuid in (("impression", HEARTBEAT_IMPRESSION), ("click", HEARTBEAT_CLICK)):
-        payload = json.dumps({"uuid": uuid, "create_date": f"{HEARTBEAT_TIME[:-2]}{second:02d}"}).encode()
+        payload = json.dumps({"uuid": uuid, "create_date": HEARTBEAT_TIME}).encode()
         record = {"record_id": -1, "topic": topic, "kafka_partition": -1, "kafka_offset": -1,
                   "kafka_ts": _dt.datetime(2999, 1, 1, tzinfo=_dt.timezone.utc), "msg_key": None,
                   "msg_value": bytearray(payload)}
@@ -405,8 +405,6 @@ CLICKSTREAM_FILE_SCHEMA = "city string, domain string, event string"
 def start_json_folder_select(spark, folder, sink, checkpoint, trigger=EVERY_5_SECONDS) -> StreamingQuery:
     """Watch a folder of JSON-lines clickstream files (one new file per trigger, every 5 seconds)
     and keep city, domain and event. The checkpoint records the files already read."""
-    from rivulet.sources.topics import stream_json_files
-
     rows = stream_json_files(spark, folder, CLICKSTREAM_FILE_SCHEMA, max_files_per_trigger=1)
     return start(rows.select("city", "domain", "event"), checkpoint, output_mode="append", format="parquet",
                  path=sink, trigger=trigger)
@@ -414,7 +412,6 @@ def start_json_folder_select(spark, folder, sink, checkpoint, trigger=EVERY_5_SE
 
 # ---- oracle SQL (DuckDB) for the final results of the bounded runs ---------------------------
 
-
 POS_RUNNING_TOTALS_SQL = f"SELECT product_id, sum(amount)::BIGINT AS total_amount FROM ({POS_DECODED_SQL}) GROUP BY product_id"
 POS_RUNNING_TOTALS_UPDATE_MODE_SQL = POS_RUNNING_TOTALS_SQL
 POS_TUMBLING_TOTALS_SQL = f"""
