@@ -7,7 +7,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import equi_join
 from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
     field_census, lateness_profile, payload_entries, valid_pos,
@@ -16,6 +15,7 @@ from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
 from rivulet.sources.tables import read_table
 from rivulet.streaming.aggregates import windowed
+from rivulet.streaming.joins import enrich_from_table
 
 MESSAGE_TABLES = ["pos_msgs", "raw_msgs", "login_msgs", "ad_msgs"]
 
@@ -216,10 +216,14 @@ GROUP BY campaign
 
 
 def enriched_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
-    """Login events of known users with the user's name; the event time becomes last_login."""
+    """Login events of known users with the user's name; the event time becomes last_login.
+
+    An inner join on the login id (events with no or an unknown id drop out); it works on a
+    bounded read and, as a stream-static join, on a stream.
+    """
     events = decode_login(logins)
     accounts = users.select(F.col("login_id").alias("account_login_id"), "user_name")
-    joined = equi_join(events, accounts, "login_id", "account_login_id", "inner")
+    joined = enrich_from_table(events, accounts, "login_id", "account_login_id")
     return joined.select("login_id", "user_name", F.col("create_date").alias("last_login"))
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rivulet.operators.aggregates import word_count
 from rivulet.plans.message_jobs import (
-    CLICKS_DECODED_SQL, CLICKSTREAM_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL, IMPRESSIONS_DECODED_SQL,
+    enriched_logins, CLICKS_DECODED_SQL, CLICKSTREAM_DECODED_SQL, CLICKSTREAM_RESHAPE_BATCH_SQL, IMPRESSIONS_DECODED_SQL,
     LOGINS_DECODED_SQL, POS_DECODED_SQL,
 )
 from rivulet.plans.text_jobs import WORD_COUNT_SPACE_SPLIT_SQL
@@ -29,7 +29,7 @@ from rivulet.sources.tables import read_table, stream_table
 from rivulet.sources.topics import stream_json_files
 from rivulet.streaming.aggregates import running_sum, windowed
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
-from rivulet.streaming.joins import enrich_from_table, match_on_key, match_within
+from rivulet.streaming.joins import match_on_key, match_within
 from rivulet.streaming.sinks import (
     batch_folder_writer, complete_result_writer, latest_per_key, read_batch_folders, run_until_caught_up, start,
 )
@@ -159,10 +159,9 @@ def login_window_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- enrichment and upserts -----------------------------------------------------------------
 
 def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigger=None) -> DataFrame:
-    events = decode_login(stream_table(spark, source_dir, "login_msgs", files_per_trigger))
-    accounts = users.select(F.col("login_id").alias("account_login_id"), "user_name")
-    joined = enrich_from_table(events.where(F.col("login_id").isNotNull()), accounts, "login_id", "account_login_id")
-    return joined.select("login_id", "user_name", F.col("create_date").alias("last_login"))
+    """The login stream joined to the user store (stream-static, stateless); the batch job
+    ``daily_login_activity`` uses the same transform on the bounded topic."""
+    return enriched_logins(stream_table(spark, source_dir, "login_msgs", files_per_trigger), users)
 
 
 def start_login_events_enriched(
