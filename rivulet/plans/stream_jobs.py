@@ -1,6 +1,7 @@
 """Streaming jobs over the message topics and text lines.
 
-Each job has a ``start_*`` entry point taking the source folder, sink and checkpoint locations,
+Each job has a ``start_*`` entry point taking the source (a folder of record tables, or
+:class:`rivulet.sources.topics.KafkaTopics` to read the live topics), sink and checkpoint locations,
 a trigger and an optional ``files_per_trigger`` bound on micro-batch size, which returns the
 running query; and a bounded form taking (spark, base_dir) that runs the query over everything
 present, stops it and returns what the sink holds.
@@ -26,7 +27,8 @@ from rivulet.operators.messages import (
 )
 from rivulet.session import use_utc, work_dir
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.sources.topics import stream_json_files
+from rivulet.functions.json import payload_text
+from rivulet.sources.topics import KafkaTopics, record_stream, stream_json_files
 from rivulet.streaming.aggregates import running_sum, windowed
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import match_on_key, match_within
@@ -50,7 +52,7 @@ def start_pos_running_totals(
     spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
 ) -> StreamingQuery:
     """Running amount per product (NULL product is one group), complete result on every trigger."""
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
+    pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
     return start(totals, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
 
@@ -65,7 +67,7 @@ def start_pos_running_totals_update_mode(
     spark, source_dir, log, checkpoint, trigger=None, files_per_trigger=None,
 ) -> StreamingQuery:
     """Running product totals in update mode: each trigger appends only the products that changed."""
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
+    pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
     return start(totals, checkpoint, output_mode="update", foreach_batch=batch_folder_writer(log), trigger=trigger)
 
@@ -80,7 +82,7 @@ def pos_running_totals_update_mode(spark: SparkSession, base_dir: str) -> DataFr
 # ---- event-time windows ---------------------------------------------------------------------
 
 def _timed_pos(spark, source_dir, files_per_trigger=None):
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
+    pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     return pos.where(F.col("create_date").isNotNull())
 
 
@@ -122,7 +124,7 @@ def start_placement_clicks_tumbling(
 ) -> StreamingQuery:
     """Clicks per placement per 5-minute window, no watermark, complete result per trigger."""
     use_utc(spark)
-    clicks = decode_clicks(stream_table(spark, source_dir, "ad_msgs", files_per_trigger))
+    clicks = decode_clicks(record_stream(spark, source_dir, "ad_msgs", files_per_trigger))
     clicks = clicks.where(F.col("create_date").isNotNull())
     counts = windowed(clicks, "create_date", "5 minutes", [F.count(F.lit(1)).alias("clicks")], keys=["placement_id"])
     return start(counts, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
@@ -139,7 +141,7 @@ def start_login_window_users_approx(
 ) -> StreamingQuery:
     """Per closed 5-minute window (10-minute watermark): login events and estimated distinct users."""
     use_utc(spark)
-    logins = decode_login(stream_table(spark, source_dir, "login_msgs", files_per_trigger)).where(
+    logins = decode_login(record_stream(spark, source_dir, "login_msgs", files_per_trigger)).where(
         F.col("login_id").isNotNull() & F.col("create_date").isNotNull()
     )
     counts = windowed(
@@ -161,7 +163,7 @@ def login_window_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
 def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigger=None) -> DataFrame:
     """The login stream joined to the user store (stream-static, stateless); the batch job
     ``daily_login_activity`` uses the same transform on the bounded topic."""
-    return enriched_logins(stream_table(spark, source_dir, "login_msgs", files_per_trigger), users)
+    return enriched_logins(record_stream(spark, source_dir, "login_msgs", files_per_trigger), users)
 
 
 def start_login_events_enriched(
@@ -217,7 +219,7 @@ def start_pos_batches_to_table(
 ) -> StreamingQuery:
     """Every point-of-sale record decoded and appended to a table, one folder per micro-batch."""
     use_utc(spark)
-    pos = decode_pos(stream_table(spark, source_dir, "pos_msgs", files_per_trigger))
+    pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger))
     return start(pos, checkpoint, output_mode="append", foreach_batch=batch_folder_writer(table), trigger=trigger)
 
 
@@ -244,7 +246,7 @@ def start_clickstream_reshape_stream(
     files_per_trigger=None, **options,
 ) -> StreamingQuery:
     """Clickstream records reshaped and published as key-less JSON messages to a topic."""
-    records = stream_table(spark, source_dir, "raw_msgs", files_per_trigger)
+    records = record_stream(spark, source_dir, "raw_msgs", files_per_trigger)
     messages = as_message(decode_clickstream(records), RESHAPED_FIELDS)
     return start(messages, checkpoint, output_mode="append", trigger=trigger,
                  **_topic_sink_options(topic_root, topic, topic_format, options))
@@ -262,7 +264,7 @@ def start_clickstream_fan_out(
 ) -> list[StreamingQuery]:
     """One clickstream transform feeding a JSON file folder and a topic: two named queries, each
     with its own checkpoint. They are not atomic with each other; each is complete on its own."""
-    reshaped = decode_clickstream(stream_table(spark, source_dir, "raw_msgs", files_per_trigger))
+    reshaped = decode_clickstream(record_stream(spark, source_dir, "raw_msgs", files_per_trigger))
     to_files = start(reshaped, f"{checkpoint_root}/json", output_mode="append", format="json", path=json_folder,
                      query_name="clickstream_to_json", trigger=trigger)
     to_topic = start(as_message(reshaped, RESHAPED_FIELDS), f"{checkpoint_root}/topic", output_mode="append",
@@ -286,7 +288,7 @@ def start_impression_click_matches(
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
     so join state is kept for the life of the query)."""
     use_utc(spark)
-    ads = stream_table(spark, source_dir, "ad_msgs", files_per_trigger)
+    ads = record_stream(spark, source_dir, "ad_msgs", files_per_trigger)
     impr = decode_impressions(ads).where(F.col("uuid").isNotNull())
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull())
     pairs = match_on_key(impr, clicks, "uuid", "create_date", "create_date", "30 minutes", "10 minutes")
@@ -321,9 +323,9 @@ def start_impression_click_within_5min(
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
     passes its bound. Impressions that can never match (no uuid or no time) skip the join state."""
     use_utc(spark)
-    ads = stream_table(spark, source_dir, "ad_msgs", files_per_trigger)
+    ads = record_stream(spark, source_dir, "ad_msgs", files_per_trigger)
     if heartbeat_dir is not None:
-        ads = ads.unionByName(heartbeat_folder(spark, heartbeat_dir, _ads_schema(spark, source_dir)))
+        ads = ads.unionByName(heartbeat_folder(spark, heartbeat_dir, ads.schema))
     impr = decode_impressions(ads)
     joinable = impr.where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
@@ -387,7 +389,10 @@ def start_stream_word_count_running(
 ) -> StreamingQuery:
     """Running counts of space-separated tokens over a stream of lines; complete result per trigger.
     Counts live in the query's checkpoint, so a restart continues them."""
-    lines = stream_table(spark, source_dir, "text_lines", files_per_trigger).select("value")
+    if isinstance(source_dir, KafkaTopics):
+        lines = record_stream(spark, source_dir, "text_lines").select(payload_text("msg_value").alias("value"))
+    else:
+        lines = stream_table(spark, source_dir, "text_lines", files_per_trigger).select("value")
     return start(word_count(lines, "value", split="space"), checkpoint, output_mode="complete",
                  foreach_batch=complete_result_writer(sink), trigger=trigger)
 

@@ -9,6 +9,8 @@ files that already hold records in that layout, which is how topic dumps and tes
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,3 +86,36 @@ def scan_keyed_table(spark: SparkSession, path_or_table: str, format: str = "par
 def with_record_columns(df: DataFrame) -> DataFrame:
     """Keep only the broker record columns, in their usual order."""
     return df.select(*[F.col(c) for c in RECORD_COLUMNS if c in df.columns])
+
+
+# Broker topics behind each record table: point of sale, raw clickstream, login events, ad
+# impressions and clicks (one table, two topics), and plain text lines.
+DEFAULT_TOPICS = {
+    "pos_msgs": "pos",
+    "raw_msgs": "raw",
+    "login_msgs": "login_event",
+    "ad_msgs": "impression,click",
+    "text_lines": "quickstart",
+}
+
+
+@dataclass(frozen=True)
+class KafkaTopics:
+    """Read the record tables live from Kafka instead of from record files.
+
+    ``options`` go to the connector (``kafka.bootstrap.servers``, security settings,
+    ``maxOffsetsPerTrigger``, ...); ``topics`` maps a record table name to its topic list.
+    """
+
+    options: dict = field(default_factory=dict)
+    topics: dict = field(default_factory=lambda: dict(DEFAULT_TOPICS))
+
+
+def record_stream(spark: SparkSession, source, table: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of broker records for ``table``: from Kafka when ``source`` is :class:`KafkaTopics`,
+    otherwise from the record files ``<source>/<table>.parquet``."""
+    if isinstance(source, KafkaTopics):
+        return stream_topic(spark, source.topics[table], format="kafka", **source.options)
+    from rivulet.sources.tables import stream_table
+
+    return stream_table(spark, source, table, files_per_trigger)
