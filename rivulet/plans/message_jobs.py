@@ -14,6 +14,7 @@ from rivulet.operators.messages import (
 from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
 from rivulet.sources.tables import read_table
+from rivulet.sources.topics import record_table
 from rivulet.streaming.aggregates import windowed
 from rivulet.streaming.joins import enrich_from_table
 
@@ -52,7 +53,7 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 def pos_messages_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded read of the point-of-sale topic into typed rows, with a quarantine for the rest."""
     use_utc(spark)
-    raw = read_table(spark, base_dir, "pos_msgs")
+    raw = record_table(spark, base_dir, "pos_msgs")
     return pos_messages_validated_to(spark, raw, f"{work_dir(spark, 'pos_messages_validated')}/records")
 
 
@@ -61,7 +62,7 @@ POS_MESSAGES_VALIDATED_SQL = f"SELECT kafka_partition, kafka_offset, product_id,
 
 def pos_payload_field_census(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and JSON-null counts per top-level field of point-of-sale payloads."""
-    return field_census(read_table(spark, base_dir, "pos_msgs").select("msg_value"))
+    return field_census(record_table(spark, base_dir, "pos_msgs").select("msg_value"))
 
 
 POS_PAYLOAD_FIELD_CENSUS_SQL = """
@@ -76,7 +77,7 @@ GROUP BY k
 def pos_payload_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Point-of-sale payloads flattened to one (record, field, value) row per top-level field, the
     key-value form used to inspect fields that the typed schema drops (such as ``store``)."""
-    return payload_entries(read_table(spark, base_dir, "pos_msgs"), keep=["kafka_partition", "kafka_offset"])
+    return payload_entries(record_table(spark, base_dir, "pos_msgs"), keep=["kafka_partition", "kafka_offset"])
 
 
 POS_PAYLOAD_ENTRIES_SQL = """
@@ -91,7 +92,7 @@ FROM (SELECT kafka_partition, kafka_offset, v, unnest(json_keys(v)) AS k FROM
 def pos_hourly_product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and amount per product and event-time hour over valid point-of-sale records."""
     use_utc(spark)
-    valid = valid_pos(read_table(spark, base_dir, "pos_msgs"))
+    valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
     return valid.groupBy("product_id", F.date_trunc("hour", "create_date").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").cast("bigint").alias("total_amount")
     )
@@ -106,7 +107,7 @@ SELECT product_id, date_trunc('hour', create_date) AS hour_start, count(*)::BIGI
 def pos_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: records, records with event time, records over 10 minutes late, worst delay."""
     use_utc(spark)
-    decoded = decode_pos(read_table(spark, base_dir, "pos_msgs"), keep=["kafka_ts"])
+    decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=["kafka_ts"])
     return lateness_profile(decoded, late_after_minutes=10)
 
 
@@ -121,7 +122,7 @@ FROM ({POS_DECODED_SQL}) GROUP BY 1
 
 def duplicate_payload_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads seen more than once per topic across the four message tables."""
-    tables = [read_table(spark, base_dir, t).select("topic", "msg_value", "kafka_ts") for t in MESSAGE_TABLES]
+    tables = [record_table(spark, base_dir, t).select("topic", "msg_value", "kafka_ts") for t in MESSAGE_TABLES]
     union = tables[0]
     for t in tables[1:]:
         union = union.unionByName(t)
@@ -144,7 +145,7 @@ FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN
 
 def clickstream_city_behavior_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clickstream records per lower-cased city and behavior."""
-    decoded = decode_clickstream(read_table(spark, base_dir, "raw_msgs"))
+    decoded = decode_clickstream(record_table(spark, base_dir, "raw_msgs"))
     return decoded.groupBy("lower_city", "behavior").agg(F.count(F.lit(1)).alias("events"))
 
 
@@ -161,7 +162,7 @@ FROM (""" + CLICKSTREAM_DECODED_SQL + ")"
 
 def clickstream_reshape_batch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each clickstream record as a key-less JSON message {lower_city, domain, behavior}."""
-    decoded = decode_clickstream(read_table(spark, base_dir, "raw_msgs"))
+    decoded = decode_clickstream(record_table(spark, base_dir, "raw_msgs"))
     return as_message(decoded, ["lower_city", "domain", "behavior"])
 
 
@@ -175,7 +176,7 @@ def campaign_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
     impressions (tagged) gives both counts without joining aggregates back together.
     """
     use_utc(spark)
-    ads = read_table(spark, base_dir, "ad_msgs").select("topic", "msg_value")
+    ads = record_table(spark, base_dir, "ad_msgs").select("topic", "msg_value")
     impr = decode_impressions(ads).alias("i")
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull()).alias("c")
     cond = (
@@ -230,7 +231,7 @@ def enriched_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
 def daily_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event-time day: login events of known users and distinct users among them."""
     use_utc(spark)
-    enriched = enriched_logins(read_table(spark, base_dir, "login_msgs"), read_table(spark, base_dir, "user_logins"))
+    enriched = enriched_logins(record_table(spark, base_dir, "login_msgs"), read_table(spark, base_dir, "user_logins"))
     dated = enriched.where(F.col("last_login").isNotNull())
     return dated.groupBy(F.to_date("last_login").alias("day")).agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("login_id").alias("users")
@@ -254,7 +255,7 @@ WHERE l.create_date IS NOT NULL GROUP BY 1
 def pos_daily_distinct_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct products per event-time day (HyperLogLog++, 1% relative standard error)."""
     use_utc(spark)
-    valid = valid_pos(read_table(spark, base_dir, "pos_msgs"))
+    valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
     return valid.groupBy(F.to_date("create_date").alias("day")).agg(
         F.approx_count_distinct("product_id", rsd=0.01).alias("distinct_products")
     )
@@ -266,7 +267,7 @@ def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
     ``percentile_approx`` keeps a mergeable sketch per task, so a product with a third of all
     records is summarised map-side instead of being sorted in one task.
     """
-    valid = valid_pos(read_table(spark, base_dir, "pos_msgs"))
+    valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
     q = F.percentile_approx("amount", [0.5, 0.9], 10_000)
     return valid.groupBy("product_id").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
         "product_id", "records", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
@@ -276,7 +277,7 @@ def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 def pos_sliding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount per 5-minute window sliding every 2 minutes; each record counts in every window covering it."""
     use_utc(spark)
-    decoded = decode_pos(read_table(spark, base_dir, "pos_msgs"), keep=[]).where(F.col("create_date").isNotNull())
+    decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=[]).where(F.col("create_date").isNotNull())
     return windowed(decoded, "create_date", "5 minutes", [F.sum("amount").cast("bigint").alias("total_amount")], slide="2 minutes")
 
 

@@ -119,3 +119,13 @@ def record_stream(spark: SparkSession, source, table: str, files_per_trigger: in
     from rivulet.sources.tables import stream_table
 
     return stream_table(spark, source, table, files_per_trigger)
+
+
+def record_table(spark: SparkSession, source, table: str) -> DataFrame:
+    """Bounded broker records for ``table``: every offset from earliest to latest when ``source``
+    is :class:`KafkaTopics`, otherwise the record file ``<source>/<table>.parquet``."""
+    if isinstance(source, KafkaTopics):
+        return scan_topic(spark, source.topics[table], format="kafka", **source.options)
+    from rivulet.sources.tables import read_table
+
+    return read_table(spark, source, table)
