@@ -42,9 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the checkpoint folder; only when the session has none (local runs, tests) make one."""
+    """Return the shared checkpoint folder named by the session.
+
+    Only a local session without one (local runs, tests) gets a fresh temporary folder; on a
+    cluster a machine-local folder would not survive a lost executor, so a missing
+    ``spark.checkpoint.dir`` is an error there.
+    """
     root = checkpoint_root(spark)
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder: jobs write checkpoints and sinks there")
         root = tempfile.mkdtemp(prefix="rivulet-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
