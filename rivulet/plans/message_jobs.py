@@ -261,6 +261,11 @@ def pos_daily_distinct_products_approx(spark: SparkSession, base_dir: str) -> Da
     )
 
 
+# Rank error of percentile_approx is at most n / accuracy: 1,000 keeps it under one rank for up to
+# 1,000 records and under 0.1% of n beyond, inside the 1%-of-n (at least one rank) allowance.
+QUANTILE_ACCURACY = 1_000
+
+
 def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per product: exact record count and approximate median and 90th percentile of amount.
 
@@ -268,7 +273,7 @@ def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
     records is summarised map-side instead of being sorted in one task.
     """
     valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
-    q = F.percentile_approx("amount", [0.5, 0.9], 10_000)
+    q = F.percentile_approx("amount", [0.5, 0.9], QUANTILE_ACCURACY)
     return valid.groupBy("product_id").agg(F.count(F.lit(1)).alias("records"), q.alias("q")).select(
         "product_id", "records", F.col("q")[0].cast("int").alias("p50"), F.col("q")[1].cast("int").alias("p90")
     )
