@@ -11,6 +11,7 @@ from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
     field_census, lateness_profile, payload_entries, valid_pos,
 )
+from rivulet.operators.lateness import late_rows_per_window
 from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
 from rivulet.sources.tables import read_table
@@ -120,6 +121,20 @@ FROM ({POS_DECODED_SQL}) GROUP BY 1
 """
 
 
+WATERMARK_DELAY = _dt.timedelta(minutes=10)
+
+
+def pos_watermark_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per 5-minute event-time window: point-of-sale records with an event time, and how many of
+    them would be dropped by a 10-minute watermark when the topic is replayed in arrival order
+    (broker time, then partition and offset)."""
+    use_utc(spark)
+    decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=["kafka_ts", "kafka_partition", "kafka_offset"])
+    return late_rows_per_window(
+        decoded, "create_date", ["kafka_ts", "kafka_partition", "kafka_offset"], WATERMARK_DELAY, "5 minutes"
+    )
+
+
 def duplicate_payload_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads seen more than once per topic across the four message tables."""
     tables = [record_table(spark, base_dir, t).select("topic", "msg_value", "kafka_ts") for t in MESSAGE_TABLES]
