@@ -19,11 +19,6 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rivulet.operators.joins import broadcast_if_small
-
-# The bucket table has one row per arrival second; broadcast it while it stays this small.
-BUCKET_BROADCAST_ROWS = 2_000_000
-
 
 def late_records(
     records: DataFrame, event_col: str, arrival_order: list[str], delay: _dt.timedelta, window: str,
@@ -46,7 +41,9 @@ def late_records(
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = per_bucket.select("__bucket", F.max("__bucket_max").over(earlier).alias("__carry"))
     within = Window.partitionBy("__bucket").orderBy(*arrival_order).rowsBetween(Window.unboundedPreceding, -1)
-    seen = timed.join(broadcast_if_small(carried, BUCKET_BROADCAST_ROWS), "__bucket").withColumn(
+    # One row per arrival second: adaptive execution sees its real size after the aggregation
+    # and broadcasts it when small, without a separate counting pass over the topic.
+    seen = timed.join(carried, "__bucket").withColumn(
         "__seen", F.greatest(F.col("__carry"), F.max(event_col).over(within))
     )
     late = F.coalesce(F.col("window_end") <= F.col("__seen") - F.lit(delay), F.lit(False))
