@@ -59,3 +59,10 @@ def test_aggregates_combine_before_shuffle(spark, sf001):
 def test_payload_parsed_once(spark, sf001):
     plan = _plan(message_jobs.pos_hourly_product_totals(spark, sf001))
     assert plan.count("from_json(") == 1
+
+
+def test_python_naming_runs_on_aggregated_rows(spark, sf001):
+    plan = _plan(people_jobs.occupation_counts_udf(spark, sf001))
+    physical = plan.split("\n\n")[0]
+    assert physical.index("ArrowEvalPython") < physical.index("HashAggregate")
+    assert "BatchEvalPython" not in plan
