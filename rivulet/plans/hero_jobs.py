@@ -25,6 +25,7 @@ def hero_adjacency_export_to(spark: SparkSession, edges: DataFrame, target: str)
 
 
 def hero_adjacency_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct out-neighbours per hero, joined with ',', as one headed CSV file read back."""
     return hero_adjacency_export_to(spark, _edges(spark, base_dir), f"{work_dir(spark, 'hero_adjacency_export')}/csv")
 
 

@@ -319,6 +319,7 @@ def user_store_snapshot_to(spark: SparkSession, store: DataFrame, snapshots_root
 
 
 def user_store_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The keyed user store written as a new dated snapshot and read back."""
     store = read_table(spark, base_dir, "user_logins")
     label = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d")
     return user_store_snapshot_to(spark, store, f"{work_dir(spark, 'user_store_snapshot')}/snapshots", label)

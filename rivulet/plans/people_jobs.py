@@ -104,6 +104,7 @@ FROM people p LEFT JOIN occupations o ON p.occupation_id = o.occupation_id GROUP
 
 
 def people_drop_any_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People rows without a NULL in any column."""
     return drop_rows_with_nulls(_people(spark, base_dir), how="any")
 
 
@@ -123,6 +124,7 @@ PEOPLE_DROP_BELOW_THRESHOLD_SQL = (
 
 
 def people_drop_null_salary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People rows whose salary is present."""
     return drop_rows_with_nulls(_people(spark, base_dir), subset=["salary"])
 
 
@@ -130,6 +132,7 @@ PEOPLE_DROP_NULL_SALARY_SQL = "SELECT * FROM people WHERE salary IS NOT NULL"
 
 
 def people_fill_text_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People with every NULL text value replaced by 'fill'."""
     return fill_text_nulls(_people(spark, base_dir), "fill")
 
 
@@ -139,6 +142,7 @@ PEOPLE_FILL_TEXT_NULLS_SQL = "SELECT " + ", ".join(
 
 
 def people_fill_number_nulls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People with NULL salary and compensation replaced by 0."""
     return fill_number_nulls(_people(spark, base_dir), 0)
 
 
@@ -148,6 +152,7 @@ PEOPLE_FILL_NUMBER_NULLS_SQL = "SELECT " + ", ".join(
 
 
 def people_fill_occupation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People with a NULL occupation code replaced by 'NA'."""
     return fill_nulls(_people(spark, base_dir), "NA", ["occupation_id"])
 
 
@@ -168,6 +173,7 @@ SALARY_IMPUTE_MEAN_SQL = "SELECT " + ", ".join(
 
 
 def salary_global_mean(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean salary over the whole table and the number of salaries."""
     return global_mean(_people(spark, base_dir), "salary", "mean_salary", "salaries")
 
 
@@ -188,6 +194,7 @@ FROM people GROUP BY 1
 
 
 def signup_date_parts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year, month, day of month and day of year of each signup date."""
     people = _people(spark, base_dir)
     return people.select("person_id", "signup_date", *[c.alias(n) for n, c in date_parts("signup_date").items()])
 
@@ -219,6 +226,7 @@ def _accounts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def people_accounts_inner(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People matched to their accounts by login id (NULL never matches)."""
     people = _people(spark, base_dir).select("person_id", "name", "login_id")
     joined = equi_join(people, _accounts(spark, base_dir), "login_id", "account_login_id", "inner")
     return joined.select("person_id", "name", "login_id", "user_name", "last_login")
@@ -246,6 +254,7 @@ FROM people p JOIN user_logins u ON p.login_id = u.login_id AND p.person_id = '{
 
 
 def people_accounts_left(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every people row, with its account where the login id matches."""
     people = _people(spark, base_dir).select("person_id", "name", "login_id")
     joined = equi_join(people, _accounts(spark, base_dir), "login_id", "account_login_id", "left")
     return joined.select("person_id", "name", "login_id", "account_login_id", "user_name", "last_login")
@@ -258,6 +267,7 @@ FROM people p LEFT JOIN user_logins u ON p.login_id = u.login_id
 
 
 def people_accounts_full(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People and accounts matched by login id, keeping unmatched rows of both sides."""
     people = _people(spark, base_dir).select("person_id", "name", "login_id")
     joined = equi_join(people, _accounts(spark, base_dir), "login_id", "account_login_id", "full")
     return joined.select("person_id", "name", "login_id", "account_login_id", "user_name", "last_login")
@@ -270,6 +280,7 @@ FROM people p FULL OUTER JOIN user_logins u ON p.login_id = u.login_id
 
 
 def people_with_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People rows that have an account, each once, people columns only."""
     accounts = _accounts(spark, base_dir).select("account_login_id")
     return equi_join(_people(spark, base_dir), accounts, "login_id", "account_login_id", "left_semi")
 
@@ -278,6 +289,7 @@ PEOPLE_WITH_ACCOUNT_SQL = "SELECT * FROM people p WHERE p.login_id IN (SELECT lo
 
 
 def people_without_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People rows with no matching account (NULL login ids included)."""
     accounts = _accounts(spark, base_dir).select("account_login_id")
     return equi_join(_people(spark, base_dir), accounts, "login_id", "account_login_id", "left_anti")
 
@@ -327,6 +339,7 @@ def people_csv_text_roundtrip_to(spark: SparkSession, people: DataFrame, target:
 
 
 def people_csv_text_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People written as headed CSV and read back with every column as text."""
     target = f"{work_dir(spark, 'people_csv_text_roundtrip')}/csv"
     return people_csv_text_roundtrip_to(spark, _people(spark, base_dir), target)
 

@@ -59,6 +59,7 @@ def start_pos_running_totals(
 
 
 def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: running amount per product after the whole topic."""
     _, sink, ckpt = _paths(spark, "pos_running_totals")
     run_until_caught_up(start_pos_running_totals(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -117,6 +118,7 @@ def start_pos_watermark_totals(
 
 
 def pos_watermark_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: 5-minute window totals emitted once their window closed under the watermark."""
     _, sink, ckpt = _paths(spark, "pos_watermark_totals")
     run_until_caught_up(start_pos_watermark_totals(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -134,6 +136,7 @@ def start_placement_clicks_tumbling(
 
 
 def placement_clicks_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: clicks per placement per 5-minute window, late clicks included."""
     _, sink, ckpt = _paths(spark, "placement_clicks_tumbling")
     run_until_caught_up(start_placement_clicks_tumbling(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -156,6 +159,7 @@ def start_login_window_users_approx(
 
 
 def login_window_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: per closed 5-minute window, login events and estimated distinct users."""
     _, sink, ckpt = _paths(spark, "login_window_users_approx")
     run_until_caught_up(start_login_window_users_approx(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -180,6 +184,7 @@ def start_login_events_enriched(
 
 
 def login_events_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run of the login enrichment stream: events of known users with their names."""
     _, sink, ckpt = _paths(spark, "login_events_enriched")
     run_until_caught_up(start_login_events_enriched(spark, base_dir, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -227,6 +232,7 @@ def start_pos_batches_to_table(
 
 
 def pos_batches_to_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: the table written batch by batch from the point-of-sale stream."""
     _, table, ckpt = _paths(spark, "pos_batches_to_table")
     run_until_caught_up(start_pos_batches_to_table(spark, base_dir, table, ckpt, BOUNDED))
     return read_batch_folders(spark, table)
@@ -256,6 +262,7 @@ def start_clickstream_reshape_stream(
 
 
 def clickstream_reshape_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run of the reshape stream: the messages on the output topic after the whole topic."""
     root, topics, ckpt = _paths(spark, "clickstream_reshape_stream")
     run_until_caught_up(start_clickstream_reshape_stream(spark, base_dir, topics, ckpt, BOUNDED))
     return spark.read.parquet(f"{topics}/{TRANSFORMED_TOPIC}")
@@ -277,6 +284,7 @@ def start_clickstream_fan_out(
 
 
 def clickstream_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run of the fan-out: the JSON file folder read back after the whole topic is consumed."""
     root = work_dir(spark, "clickstream_fan_out")
     for q in start_clickstream_fan_out(spark, base_dir, f"{root}/json", f"{root}/topics", f"{root}/checkpoints", BOUNDED):
         run_until_caught_up(q)
@@ -304,6 +312,7 @@ def start_impression_click_matches(
 
 
 def impression_click_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run of the uuid-only stream join: every impression-click pair with equal uuid."""
     _, sink, ckpt = _paths(spark, "impression_click_matches")
     run_until_caught_up(start_impression_click_matches(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
@@ -401,6 +410,7 @@ def start_stream_word_count_running(
 
 
 def stream_word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: running counts of space-separated tokens over the line stream."""
     _, sink, ckpt = _paths(spark, "stream_word_count_running")
     run_until_caught_up(start_stream_word_count_running(spark, base_dir, sink, ckpt, BOUNDED))
     return spark.read.parquet(sink)
