@@ -50,7 +50,8 @@ def _paths(spark: SparkSession, job: str) -> tuple[str, str, str]:
 # ---- running totals -------------------------------------------------------------------------
 
 def start_pos_running_totals(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running amount per product (NULL product is one group), complete result on every trigger."""
     pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
@@ -66,7 +67,8 @@ def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_pos_running_totals_update_mode(
-    spark, source_dir, log, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, log: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running product totals in update mode: each trigger appends only the products that changed."""
     pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
@@ -89,7 +91,8 @@ def _timed_pos(spark, source_dir, files_per_trigger=None):
 
 
 def start_pos_tumbling_totals(
-    spark, source_dir, sink, checkpoint, trigger=EVERY_5_SECONDS, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = EVERY_5_SECONDS, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Amount per 5-minute window, no watermark (late rows still count), complete result per trigger."""
     use_utc(spark)
@@ -107,7 +110,8 @@ def pos_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_pos_watermark_totals(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """5-minute window totals emitted once, when the watermark (max event time - 10 min) passes
     the window's end; state of closed windows is dropped."""
@@ -125,7 +129,8 @@ def pos_watermark_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_placement_clicks_tumbling(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Clicks per placement per 5-minute window, no watermark, complete result per trigger."""
     use_utc(spark)
@@ -143,7 +148,8 @@ def placement_clicks_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_login_window_users_approx(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Per closed 5-minute window (10-minute watermark): login events and estimated distinct users."""
     use_utc(spark)
@@ -174,7 +180,8 @@ def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigge
 
 
 def start_login_events_enriched(
-    spark, source_dir, store_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, store_dir: str, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Login events of known users with their names (stream-static join; unknown users dropped)."""
     use_utc(spark)
@@ -196,7 +203,8 @@ def _login_store(spark, store_dir, changes, policy) -> KeyedStore:
 
 
 def start_login_last_seen(
-    spark, source_dir, store_dir, changes, checkpoint, policy=ARRIVAL, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, store_dir: str, changes: str, checkpoint: str,
+    policy: str = ARRIVAL, trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Upsert each known user's last login from the login stream into the keyed store."""
     use_utc(spark)
@@ -223,7 +231,8 @@ def login_last_seen_event_time(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_pos_batches_to_table(
-    spark, source_dir, table, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, table: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Every point-of-sale record decoded and appended to a table, one folder per micro-batch."""
     use_utc(spark)
@@ -251,8 +260,9 @@ def _topic_sink_options(topic_root: str, topic: str, topic_format: str, options:
 
 
 def start_clickstream_reshape_stream(
-    spark, source_dir, topic_root, checkpoint, trigger=None, topic=TRANSFORMED_TOPIC, topic_format="parquet",
-    files_per_trigger=None, **options,
+    spark: SparkSession, source_dir: str | KafkaTopics, topic_root: str, checkpoint: str,
+    trigger: dict | None = None, topic: str = TRANSFORMED_TOPIC, topic_format: str = "parquet",
+    files_per_trigger: int | None = None, **options,
 ) -> StreamingQuery:
     """Clickstream records reshaped and published as key-less JSON messages to a topic."""
     records = record_stream(spark, source_dir, "raw_msgs", files_per_trigger)
@@ -269,8 +279,9 @@ def clickstream_reshape_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def start_clickstream_fan_out(
-    spark, source_dir, json_folder, topic_root, checkpoint_root, trigger=None, topic=TRANSFORMED_TOPIC,
-    topic_format="parquet", files_per_trigger=None, **options,
+    spark: SparkSession, source_dir: str | KafkaTopics, json_folder: str, topic_root: str,
+    checkpoint_root: str, trigger: dict | None = None, topic: str = TRANSFORMED_TOPIC,
+    topic_format: str = "parquet", files_per_trigger: int | None = None, **options,
 ) -> list[StreamingQuery]:
     """One clickstream transform feeding a JSON file folder and a topic: two named queries, each
     with its own checkpoint. They are not atomic with each other; each is complete on its own."""
@@ -294,7 +305,8 @@ def clickstream_fan_out(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---- stream-stream joins --------------------------------------------------------------------
 
 def start_impression_click_matches(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
     so join state is kept for the life of the query)."""
@@ -329,7 +341,8 @@ def _ads_schema(spark, source_dir):
 
 
 def start_impression_click_within_5min(
-    spark, source_dir, sink, checkpoint, heartbeat_dir=None, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    heartbeat_dir: str | None = None, trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Each impression with every click on its uuid within [t, t + 5 min]; an impression without
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
@@ -397,7 +410,8 @@ def impression_click_within_5min(spark: SparkSession, base_dir: str) -> DataFram
 # ---- text lines -----------------------------------------------------------------------------
 
 def start_stream_word_count_running(
-    spark, source_dir, sink, checkpoint, trigger=None, files_per_trigger=None,
+    spark: SparkSession, source_dir: str | KafkaTopics, sink: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Running counts of space-separated tokens over a stream of lines; complete result per trigger.
     Counts live in the query's checkpoint, so a restart continues them."""
@@ -419,7 +433,9 @@ def stream_word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
 CLICKSTREAM_FILE_SCHEMA = "city string, domain string, event string"
 
 
-def start_json_folder_select(spark, folder, sink, checkpoint, trigger=EVERY_5_SECONDS) -> StreamingQuery:
+def start_json_folder_select(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, trigger: dict | None = EVERY_5_SECONDS,
+) -> StreamingQuery:
     """Watch a folder of JSON-lines clickstream files (one new file per trigger, every 5 seconds)
     and keep city, domain and event. The checkpoint records the files already read."""
     rows = stream_json_files(spark, folder, CLICKSTREAM_FILE_SCHEMA, max_files_per_trigger=1)
