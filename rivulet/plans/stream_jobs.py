@@ -134,7 +134,7 @@ def start_placement_clicks_tumbling(
 ) -> StreamingQuery:
     """Clicks per placement per 5-minute window, no watermark, complete result per trigger."""
     use_utc(spark)
-    clicks = decode_clicks(record_stream(spark, source_dir, "ad_msgs", files_per_trigger))
+    clicks = decode_clicks(record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "click"))
     clicks = clicks.where(F.col("create_date").isNotNull())
     counts = windowed(clicks, "create_date", "5 minutes", [F.count(F.lit(1)).alias("clicks")], keys=["placement_id"])
     return start(counts, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
@@ -311,9 +311,9 @@ def start_impression_click_matches(
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
     so join state is kept for the life of the query)."""
     use_utc(spark)
-    ads = record_stream(spark, source_dir, "ad_msgs", files_per_trigger)
-    impr = decode_impressions(ads).where(F.col("uuid").isNotNull())
-    clicks = decode_clicks(ads).where(F.col("uuid").isNotNull())
+    impr = decode_impressions(record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "impression"))
+    clicks = decode_clicks(record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "click"))
+    impr, clicks = impr.where(F.col("uuid").isNotNull()), clicks.where(F.col("uuid").isNotNull())
     pairs = match_on_key(impr, clicks, "uuid", "create_date", "create_date", "30 minutes", "10 minutes")
     out = pairs.select(
         F.col("l.uuid").alias("uuid"), F.col("l.placement_id").alias("impr_placement_id"),
@@ -348,12 +348,14 @@ def start_impression_click_within_5min(
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
     passes its bound. Impressions that can never match (no uuid or no time) skip the join state."""
     use_utc(spark)
-    ads = record_stream(spark, source_dir, "ad_msgs", files_per_trigger)
+    impr_records = record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "impression")
+    click_records = record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "click")
     if heartbeat_dir is not None:
-        ads = ads.unionByName(heartbeat_folder(spark, heartbeat_dir, ads.schema))
-    impr = decode_impressions(ads)
+        beats = heartbeat_folder(spark, heartbeat_dir, impr_records.schema)
+        impr_records, click_records = impr_records.unionByName(beats), click_records.unionByName(beats)
+    impr = decode_impressions(impr_records)
     joinable = impr.where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
-    clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
+    clicks = decode_clicks(click_records).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
     joined = match_within(
         joinable, clicks, "uuid", "create_date", "create_date", CLICK_WINDOW, "5 minutes", "5 minutes", "left"
     )

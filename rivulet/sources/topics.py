@@ -111,11 +111,18 @@ class KafkaTopics:
     topics: dict = field(default_factory=lambda: dict(DEFAULT_TOPICS))
 
 
-def record_stream(spark: SparkSession, source, table: str, files_per_trigger: int | None = None) -> DataFrame:
+def record_stream(
+    spark: SparkSession, source, table: str, files_per_trigger: int | None = None, topic: str | None = None,
+) -> DataFrame:
     """A stream of broker records for ``table``: from Kafka when ``source`` is :class:`KafkaTopics`,
-    otherwise from the record files ``<source>/<table>.parquet``."""
+    otherwise from the record files ``<source>/<table>.parquet``.
+
+    ``topic`` narrows a table that holds several topics (ads: impressions and clicks) to one: a
+    Kafka read then subscribes to that topic alone; a file read keeps every record and the
+    decoder's topic filter, pushed into the scan, selects the rows.
+    """
     if isinstance(source, KafkaTopics):
-        return stream_topic(spark, source.topics[table], format="kafka", **source.options)
+        return stream_topic(spark, topic or source.topics[table], format="kafka", **source.options)
     from rivulet.sources.tables import stream_table
 
     return stream_table(spark, source, table, files_per_trigger)
