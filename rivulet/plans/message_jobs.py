@@ -135,6 +135,19 @@ def pos_watermark_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+POS_WATERMARK_LATE_ROWS_SQL = f"""
+SELECT time_bucket(INTERVAL 5 MINUTE, create_date) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, create_date) + INTERVAL 5 MINUTE AS window_end,
+       count(*)::BIGINT AS records,
+       count(*) FILTER (WHERE time_bucket(INTERVAL 5 MINUTE, create_date) + INTERVAL 5 MINUTE
+                              <= seen - INTERVAL 10 MINUTE)::BIGINT AS late_records
+FROM (SELECT create_date, max(create_date) OVER (ORDER BY kafka_ts, kafka_partition, kafka_offset
+                                                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS seen
+      FROM ({POS_DECODED_SQL}) WHERE create_date IS NOT NULL)
+GROUP BY 1, 2
+"""
+
+
 def duplicate_payload_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payloads seen more than once per topic across the four message tables."""
     tables = [record_table(spark, base_dir, t).select("topic", "msg_value", "kafka_ts") for t in MESSAGE_TABLES]
