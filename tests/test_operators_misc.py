@@ -94,3 +94,23 @@ def test_line_stream_and_keyed_table_reads(spark, scratch):
     assert {r["word"]: r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()} == {"a": 1, "b": 2}
     spark.createDataFrame([("100", "ann")], "login_id string, user_name string").write.parquet(f"{scratch}/store")
     assert [tuple(r) for r in scan_keyed_table(spark, f"{scratch}/store").collect()] == [("100", "ann")]
+
+
+def test_projection_helpers(spark):
+    from rivulet.operators.aggregates import global_mean, group_mean, group_sum, min_by_key, sort_by_key
+    from rivulet.operators.cleaning import derive, filter_equals_text, flatten_struct, project, rename
+
+    df = spark.createDataFrame([("1", 2, ("x", 3)), ("a", 4, ("y", None)), ("1", 6, None)], "id string, n int, s struct<t:string,u:int>")
+    assert project(df, "id", exprs=["n * 2 AS twice"]).columns == ["id", "twice"]
+    assert [r["m"] for r in derive(df, {"m": F.col("n") + 1}).collect()] == [3, 5, 7]
+    assert rename(df, {"n": "amount"}).columns == ["id", "amount", "s"]
+    flat = flatten_struct(df, "s", keep=["id"])
+    assert flat.columns == ["id", "t", "u"] and flat.collect()[2]["t"] is None
+    assert flatten_struct(df, "s", fields=["u"]).columns == ["u"]
+    assert filter_equals_text(df, "id", 1).count() == 2
+    assert [r["id"] for r in sort_by_key(df, "id").collect()][-1] == "a"
+    assert {r["id"]: r["total"] for r in group_sum(df, "id", "n", "total").collect()} == {"1": 8, "a": 4}
+    assert {r["id"]: r["avg"] for r in group_mean(df, "id", "n", "avg").collect()} == {"1": 4.0, "a": 4.0}
+    assert {r["id"]: r["low"] for r in min_by_key(df, "id", F.col("n"), "low").collect()} == {"1": 2, "a": 4}
+    row = global_mean(df, "n", "mean", "values").collect()[0]
+    assert (row["mean"], row["values"]) == (4.0, 3)
