@@ -11,6 +11,7 @@ from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
     field_census, lateness_profile, payload_entries, valid_pos,
 )
+from rivulet.operators.joins import semi_join_within
 from rivulet.operators.lateness import late_rows_per_window
 from rivulet.session import use_utc, work_dir
 from rivulet.sinks.files import write_snapshot
@@ -200,19 +201,15 @@ CLICK_WINDOW = _dt.timedelta(minutes=5)
 def campaign_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per campaign: impressions, impressions clicked within five minutes, and their ratio.
 
-    A semi join finds each clicked impression once; one aggregation over impressions and clicked
-    impressions (tagged) gives both counts without joining aggregates back together.
+    A semi join on (uuid, five-minute time bucket) finds each clicked impression once without
+    pairing every impression of a uuid with every click of it; one aggregation over impressions
+    and clicked impressions (tagged) gives both counts without joining aggregates back together.
     """
     use_utc(spark)
     ads = record_table(spark, base_dir, "ad_msgs").select("topic", "msg_value")
-    impr = decode_impressions(ads).alias("i")
-    clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull()).alias("c")
-    cond = (
-        (F.col("i.uuid") == F.col("c.uuid"))
-        & (F.col("c.create_date") >= F.col("i.create_date"))
-        & (F.col("c.create_date") <= F.col("i.create_date") + F.lit(CLICK_WINDOW))
-    )
-    clicked = impr.join(clicks, cond, "left_semi")
+    impr = decode_impressions(ads)
+    clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
+    clicked = semi_join_within(impr, clicks, "uuid", "create_date", "create_date", int(CLICK_WINDOW.total_seconds()))
     tagged = impr.select("campaign", F.lit(1).alias("imp"), F.lit(0).alias("clk")).unionByName(
         clicked.select("campaign", F.lit(0).alias("imp"), F.lit(1).alias("clk"))
     )
