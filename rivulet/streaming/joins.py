@@ -31,11 +31,23 @@ def match_within(
 ) -> DataFrame:
     """Each left row with every right row of the same key whose time lies in
     ``[left_time, left_time + within]``. In a stream, a left row without a match is emitted
-    NULL-padded once the watermark passes its bound, and state behind the watermark is dropped."""
-    l = left.withWatermark(left_time, left_delay).alias("l")
-    r = right.withWatermark(right_time, right_delay).alias("r")
+    NULL-padded once the watermark passes its bound, and state behind the watermark is dropped.
+
+    Rows are also matched on a time bucket of width ``within`` (a right row is copied to its own
+    bucket and the one before, the only ones whose left rows it can match), so a busy key does
+    not compare every left row with every right row. Each matching pair is produced once.
+    """
+    micros = int(within.total_seconds() * 1_000_000)
+    bucket = lambda c: F.floor(F.unix_micros(F.col(c)) / F.lit(micros))
+    l = left.withColumn("__b", bucket(left_time)).withWatermark(left_time, left_delay).alias("l")
+    r = (
+        right.withColumn("__b", F.explode(F.array(bucket(right_time), bucket(right_time) - F.lit(1))))
+        .withWatermark(right_time, right_delay)
+        .alias("r")
+    )
     cond = (
         (F.col(f"l.{key}") == F.col(f"r.{key}"))
+        & (F.col("l.__b") == F.col("r.__b"))
         & (F.col(f"r.{right_time}") >= F.col(f"l.{left_time}"))
         & (F.col(f"r.{right_time}") <= F.col(f"l.{left_time}") + F.lit(within))
     )
