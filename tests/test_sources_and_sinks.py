@@ -71,3 +71,14 @@ def test_snapshot_never_overwrites_and_topic_files(spark, scratch):
         write_snapshot(df, f"{scratch}/snaps", "2025-03-01")
     publish(df.selectExpr("cast(null as binary) as key", "user_name as value"), "transformed", root=f"{scratch}/topics")
     assert scan_topic(spark, f"{scratch}/topics/transformed").count() == 1
+
+
+def test_inferred_csv_types(spark, scratch):
+    from rivulet.sources.files import scan_csv_infer, table_from_rows
+
+    # Made-up dated numbers, as in a header CSV export.
+    rows = table_from_rows(spark, [("2021-12-18", 1200), ("2022-01-02", 15)], "date string, number int")
+    write_csv(rows, f"{scratch}/d", header=True)
+    df = scan_csv_infer(spark, f"{scratch}/d")
+    assert dict(df.dtypes) == {"date": "date", "number": "int"}
+    assert sorted(r["number"] for r in df.collect()) == [15, 1200]
