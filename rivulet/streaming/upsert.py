@@ -62,6 +62,13 @@ class KeyedStore:
             value = F.greatest(F.col(self.value), F.col("__new"))
         return joined.withColumn(self.value, value).drop("__new")
 
+    def compact(self, snapshot_path: str, changes_path: str) -> "KeyedStore":
+        """Write the merged store as a new base snapshot (a new folder, never the one being read)
+        and return a store over it with an empty change log at ``changes_path``."""
+        self.current().write.mode("errorifexists").parquet(snapshot_path)
+        base = self.spark.read.parquet(snapshot_path)
+        return KeyedStore(self.spark, base, changes_path, self.key, self.value, self.policy)
+
     def writer(self):
         """A ``foreachBatch`` function taking rows of (key, value) for keys present in the store."""
 
