@@ -4,7 +4,7 @@ The store is a base snapshot plus a change log: each micro-batch writes only its
 keys, reduced to one row per key, into ``<changes>/batch_id=<id>``. Reading the store merges the
 base with the log. A batch costs work in proportion to its own size, not the store's, and a
 replayed batch id rewrites its own folder from the same inputs, so replays change nothing. A
-periodic compaction (writing :meth:`KeyedStore.current` as a new base snapshot) keeps reads short.
+periodic :meth:`KeyedStore.compact` (the merged store as a new base snapshot) keeps reads short.
 
 For a store with native upserts, such as a Cassandra table, use :func:`upsert_writer` with the
 connector's format and options instead.
