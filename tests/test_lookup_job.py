@@ -16,3 +16,8 @@ def test_occupation_counts_named_on_clean_codes(spark, scratch):
     spark.createDataFrame(lookup, "occupation_id string, occupation_name string").write.parquet(f"{scratch}/occupations.parquet")
     got = [tuple(r) for r in occupation_counts_named(spark, scratch).collect()]
     assert got == [("1100", "engineer", 3), ("4420", "nurse", 2), ("9011", "chef", 1)]
+
+
+def test_unknown_codes_fail_even_when_only_counted(spark, sf001):
+    with pytest.raises(Exception, match="unknown lookup key"):
+        occupation_counts_named(spark, sf001).count()
