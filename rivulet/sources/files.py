@@ -45,16 +45,25 @@ def scan_csv_schema(
 
     Lenient mode keeps every line: a line with the wrong number of fields or a value that does not
     fit its type is flagged in ``malformed_col``; missing fields are NULL, extra fields dropped,
-    unparsable values NULL. ``strict=True`` fails the job on the first malformed line.
+    unparsable values NULL. ``strict=True`` fails the job on a malformed line (also when only
+    counting rows).
     """
     if isinstance(schema, str):
         schema = spark.createDataFrame([], schema).schema
     reader = spark.read.option("header", header).option("escape", '"')
-    if strict:
-        return reader.schema(schema).option("mode", "FAILFAST").csv(path)
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT_COLUMN, T.StringType())])
     df = reader.schema(with_corrupt).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT_COLUMN).csv(path)
-    return df.select(*[f.name for f in schema.fields], F.col(CORRUPT_COLUMN).isNotNull().alias(malformed_col))
+    names = [f.name for f in schema.fields]
+    # The reader only parses, and so only detects problems in, the columns a query uses. Both the
+    # strict check and the malformed flag refer to every declared column, so every field is parsed
+    # and the outcome does not depend on which columns the caller goes on to read.
+    fields = F.concat_ws("|", *[F.coalesce(F.col(n).cast("string"), F.lit("")) for n in names])
+    if strict:
+        message = F.concat(F.lit("malformed CSV line: "), F.col(CORRUPT_COLUMN), F.lit(" (parsed as "), fields, F.lit(")"))
+        ok = F.when(F.col(CORRUPT_COLUMN).isNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
+        return df.where(ok).select(*names)
+    malformed = F.col(CORRUPT_COLUMN).isNotNull() | (F.length(fields) < F.lit(0))
+    return df.select(*names, malformed.alias(malformed_col))
 
 
 def parse_delimited(

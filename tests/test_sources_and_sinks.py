@@ -50,8 +50,16 @@ def test_declared_schema_flags_malformed_and_strict_fails(spark, scratch):
     assert rows["S4"]["malformed"] and rows["S4"]["temp_f"] == "NA "
     assert rows["S5"]["malformed"] and rows["S5"]["observed_date"] is None
     assert not rows["station"]["malformed"]
-    with pytest.raises(Exception):
+    flags_only = scan_csv_schema(spark, f"{scratch}/w", schema).select("station", "malformed").collect()
+    assert sorted((r["station"], r["malformed"]) for r in flags_only) == sorted((k, v["malformed"]) for k, v in rows.items())
+    with pytest.raises(Exception, match="malformed CSV line"):
         scan_csv_schema(spark, f"{scratch}/w", schema, strict=True).collect()
+    with pytest.raises(Exception, match="malformed CSV line"):
+        scan_csv_schema(spark, f"{scratch}/w", schema, strict=True).count()
+    os.makedirs(f"{scratch}/clean")
+    with open(f"{scratch}/clean/part.csv", "w") as f:
+        f.write('S1,Quillon,2024-01-01,5,41.3\nS2,"Port, Emberly",,6,\n')
+    assert scan_csv_schema(spark, f"{scratch}/clean", schema, strict=True).count() == 2
 
 
 def test_pipe_lines_lenient_and_strict(spark):
