@@ -51,9 +51,10 @@ def date_parts(c: str | Column, prefix: str = "") -> dict[str, Column]:
     }
 
 
-def parse_event_time(c: str | Column, pattern: str = EVENT_TIME_FORMAT) -> Column:
-    """Text to a timestamp by an exact pattern (session zone, UTC for the jobs); NULL when it does not fit."""
-    return F.try_to_timestamp(_col(c), F.lit(pattern))
+def parse_event_time(c: str | Column, pattern: str = EVENT_TIME_FORMAT, zone_offset: str = "+0000") -> Column:
+    """Wall-clock text in an exact pattern to the instant it names in the given zone (UTC by
+    default), whatever the session's time zone; NULL when the text does not fit the pattern."""
+    return F.try_to_timestamp(F.concat(_col(c), F.lit(f" {zone_offset}")), F.lit(f"{pattern} Z"))
 
 
 def add_duration(c: str | Column, **duration: float) -> Column:

@@ -114,3 +114,18 @@ def test_projection_helpers(spark):
     assert {r["id"]: r["low"] for r in min_by_key(df, "id", F.col("n"), "low").collect()} == {"1": 2, "a": 4}
     row = global_mean(df, "n", "mean", "values").collect()[0]
     assert (row["mean"], row["values"]) == (4.0, 3)
+
+
+def test_event_time_is_utc_whatever_the_session_zone(spark):
+    from rivulet.functions.values import parse_event_time
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame([("2025-03-09 02:30:00",), ("2025-03-01 07:10:21",)], "s string")
+        micros = [r["m"] for r in df.select(F.unix_micros(parse_event_time("s")).alias("m")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    expected = [int(dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.timezone.utc).timestamp() * 1e6),
+                int(dt.datetime(2025, 3, 1, 7, 10, 21, tzinfo=dt.timezone.utc).timestamp() * 1e6)]
+    assert micros == expected
