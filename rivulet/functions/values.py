@@ -57,6 +57,20 @@ def parse_event_time(c: str | Column, pattern: str = EVENT_TIME_FORMAT, zone_off
     return F.try_to_timestamp(F.concat(_col(c), F.lit(f" {zone_offset}")), F.lit(f"{pattern} Z"))
 
 
+_MICROS_PER_HOUR = 3_600_000_000
+_MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(c: str | Column) -> Column:
+    """The UTC calendar date of an instant, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def utc_hour_start(c: str | Column) -> Column:
+    """The instant truncated to the start of its UTC hour, whatever the session's time zone."""
+    return F.timestamp_micros(F.floor(F.unix_micros(_col(c)) / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
+
+
 def add_duration(c: str | Column, **duration: float) -> Column:
     """Timestamp plus a fixed duration, e.g. ``add_duration(ts, minutes=5)``."""
     return _col(c) + F.lit(_dt.timedelta(**duration))

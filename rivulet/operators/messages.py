@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_decode, json_encode, json_fields, payload_text
-from rivulet.functions.values import micros_between, parse_event_time
+from rivulet.functions.values import micros_between, parse_event_time, utc_date
 
 # Payload schemas of the topics, as declared by their producers.
 POS_SCHEMA = "product_id string, amount int, create_date string"
@@ -175,7 +175,7 @@ def lateness_profile(decoded: DataFrame, late_after_minutes: int = 10) -> DataFr
     """Per arrival day (UTC date of the broker time): records, records with an event time, records
     later than the bound, and the largest delay in whole seconds."""
     delay = micros_between("kafka_ts", "create_date")
-    return decoded.groupBy(F.to_date("kafka_ts").alias("arrival_day")).agg(
+    return decoded.groupBy(utc_date("kafka_ts").alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count("create_date").alias("timed"),
         F.count(F.when(delay > F.lit(late_after_minutes * 60_000_000), F.lit(1))).alias("late"),

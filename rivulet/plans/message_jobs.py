@@ -13,7 +13,8 @@ from rivulet.operators.messages import (
 )
 from rivulet.operators.joins import semi_join_within
 from rivulet.operators.lateness import late_rows_per_window
-from rivulet.session import use_utc, work_dir
+from rivulet.functions.values import utc_date, utc_hour_start
+from rivulet.session import work_dir
 from rivulet.sinks.files import write_snapshot
 from rivulet.sources.tables import read_table
 from rivulet.sources.topics import record_table
@@ -54,7 +55,6 @@ def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
 
 def pos_messages_validated(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded read of the point-of-sale topic into typed rows, with a quarantine for the rest."""
-    use_utc(spark)
     raw = record_table(spark, base_dir, "pos_msgs")
     return pos_messages_validated_to(spark, raw, f"{work_dir(spark, 'pos_messages_validated')}/records")
 
@@ -93,9 +93,8 @@ FROM (SELECT kafka_partition, kafka_offset, v, unnest(json_keys(v)) AS k FROM
 
 def pos_hourly_product_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records and amount per product and event-time hour over valid point-of-sale records."""
-    use_utc(spark)
     valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
-    return valid.groupBy("product_id", F.date_trunc("hour", "create_date").alias("hour_start")).agg(
+    return valid.groupBy("product_id", utc_hour_start("create_date").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("records"), F.sum("amount").cast("bigint").alias("total_amount")
     )
 
@@ -108,7 +107,6 @@ SELECT product_id, date_trunc('hour', create_date) AS hour_start, count(*)::BIGI
 
 def pos_lateness_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per arrival day: records, records with event time, records over 10 minutes late, worst delay."""
-    use_utc(spark)
     decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=["kafka_ts"])
     return lateness_profile(decoded, late_after_minutes=10)
 
@@ -129,7 +127,6 @@ def pos_watermark_late_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per 5-minute event-time window: point-of-sale records with an event time, and how many of
     them would be dropped by a 10-minute watermark when the topic is replayed in arrival order
     (broker time, then partition and offset)."""
-    use_utc(spark)
     decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=["kafka_ts", "kafka_partition", "kafka_offset"])
     return late_rows_per_window(
         decoded, "create_date", ["kafka_ts", "kafka_partition", "kafka_offset"], WATERMARK_DELAY, "5 minutes"
@@ -205,7 +202,6 @@ def campaign_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
     pairing every impression of a uuid with every click of it; one aggregation over impressions
     and clicked impressions (tagged) gives both counts without joining aggregates back together.
     """
-    use_utc(spark)
     ads = record_table(spark, base_dir, "ad_msgs").select("topic", "msg_value")
     impr = decode_impressions(ads)
     clicks = decode_clicks(ads).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
@@ -255,10 +251,9 @@ def enriched_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
 
 def daily_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per event-time day: login events of known users and distinct users among them."""
-    use_utc(spark)
     enriched = enriched_logins(record_table(spark, base_dir, "login_msgs"), read_table(spark, base_dir, "user_logins"))
     dated = enriched.where(F.col("last_login").isNotNull())
-    return dated.groupBy(F.to_date("last_login").alias("day")).agg(
+    return dated.groupBy(utc_date("last_login").alias("day")).agg(
         F.count(F.lit(1)).alias("logins"), F.count_distinct("login_id").alias("users")
     )
 
@@ -279,9 +274,8 @@ WHERE l.create_date IS NOT NULL GROUP BY 1
 
 def pos_daily_distinct_products_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct products per event-time day (HyperLogLog++, 1% relative standard error)."""
-    use_utc(spark)
     valid = valid_pos(record_table(spark, base_dir, "pos_msgs"))
-    return valid.groupBy(F.to_date("create_date").alias("day")).agg(
+    return valid.groupBy(utc_date("create_date").alias("day")).agg(
         F.approx_count_distinct("product_id", rsd=0.01).alias("distinct_products")
     )
 
@@ -306,7 +300,6 @@ def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 
 def pos_sliding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount per 5-minute window sliding every 2 minutes; each record counts in every window covering it."""
-    use_utc(spark)
     decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=[]).where(F.col("create_date").isNotNull())
     return windowed(decoded, "create_date", "5 minutes", [F.sum("amount").cast("bigint").alias("total_amount")], slide="2 minutes")
 

@@ -25,7 +25,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def use_utc(spark: SparkSession) -> None:
-    """Event times in the messages are UTC wall-clock text; hours, days and windows are cut in UTC."""
+    """Show timestamps in UTC, the zone of the event times (the jobs' results do not depend on it)."""
     if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 

@@ -27,3 +27,22 @@ def test_job_matches_sql(spark, data_dir, module, job, sql, folder):
     if not os.path.isdir(table_dir):
         pytest.skip(f"no {folder} tables")
     assert_same(getattr(module, job)(spark, table_dir), table_dir, sql)
+
+
+TIME_JOBS = [
+    (message_jobs, "pos_hourly_product_totals"), (message_jobs, "pos_lateness_profile"),
+    (message_jobs, "daily_login_activity"), (message_jobs, "pos_sliding_totals"),
+    (message_jobs, "pos_watermark_late_rows"), (message_jobs, "campaign_click_through"),
+    (stream_jobs, "pos_watermark_totals"), (stream_jobs, "login_events_enriched"),
+]
+
+
+@pytest.mark.parametrize("module,job", TIME_JOBS, ids=[j for _, j in TIME_JOBS])
+def test_time_jobs_do_not_depend_on_session_zone(spark, sf001, module, job):
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(module, job)(spark, sf001)
+        assert_same(df, sf001, getattr(module, job.upper() + "_SQL"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
