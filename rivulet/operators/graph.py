@@ -96,7 +96,6 @@ def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node",
     MapReduce and Beyond", SoCC 2014) rewrite the edge set into stars around the group minimum in
     O(log^2 n) rounds. Every step is a min-aggregation per node plus a join back to the edges.
     """
-    spark = edges.sparkSession
     nodes = edges.select(F.col(a).alias("v")).unionByName(edges.select(F.col(b).alias("v"))).distinct()
     e = edges.select(F.greatest(F.col(a), F.col(b)).alias("u"), F.least(F.col(a), F.col(b)).alias("v"))
     e = _checkpoint(e.where(F.col("u") != F.col("v")).distinct())
