@@ -129,3 +129,13 @@ def test_event_time_is_utc_whatever_the_session_zone(spark):
     expected = [int(dt.datetime(2025, 3, 9, 2, 30, tzinfo=dt.timezone.utc).timestamp() * 1e6),
                 int(dt.datetime(2025, 3, 1, 7, 10, 21, tzinfo=dt.timezone.utc).timestamp() * 1e6)]
     assert micros == expected
+
+
+def test_console_sink_runs(spark, scratch):
+    from rivulet.streaming.sinks import run_until_caught_up, start
+
+    spark.createDataFrame([("a",)], "value string").write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema("value string").parquet(f"{scratch}/in")
+    q = start(stream, f"{scratch}/ck", output_mode="append", trigger={"availableNow": True}, **console_sink_options())
+    run_until_caught_up(q)
+    assert q.lastProgress["numInputRows"] == 1
