@@ -17,9 +17,12 @@ def enrich_from_table(stream: DataFrame, table: DataFrame, key: str, table_key:
 
 
 def match_on_key(left: DataFrame, right: DataFrame, key: str, left_time: str, right_time: str,
-                 left_delay: str, right_delay: str) -> DataFrame:
-    """Stream-stream inner join on key alone. Watermarks bound lateness, but with no time bound
-    state is never evicted, so this suits bounded inputs or small key spaces."""
+                 left_delay: str, right_delay: str, within: _dt.timedelta | None = None) -> DataFrame:
+    """Stream-stream inner join on key. Watermarks bound lateness, but with no time bound
+    state is never evicted, so this suits bounded inputs or small key spaces; pass ``within``
+    to match only right rows in ``[left_time, left_time + within]`` and let state expire."""
+    if within is not None:
+        return match_within(left, right, key, left_time, right_time, within, left_delay, right_delay, "inner")
     l = left.withWatermark(left_time, left_delay).alias("l")
     r = right.withWatermark(right_time, right_delay).alias("r")
     return l.join(r, F.col(f"l.{key}") == F.col(f"r.{key}"), "inner")

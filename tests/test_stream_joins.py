@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from rivulet.plans.stream_jobs import impression_click_matches, impression_click_within_5min
 
 UTC = dt.timezone.utc
@@ -48,3 +50,25 @@ def test_inner_join_on_uuid_alone(spark, scratch):
     _write_ads(spark, scratch)
     got = sorted((r["uuid"], r["click_placement_id"]) for r in impression_click_matches(spark, scratch).collect())
     assert got == [("u1", "1"), ("u1", "1"), ("u2", "2"), ("u3", "3"), ("u5", "5")]
+
+
+def test_inner_join_with_optional_time_bound(spark, scratch):
+    import datetime as dt
+
+    from rivulet.streaming.joins import match_on_key
+    from rivulet.streaming.sinks import run_until_caught_up, start
+
+    # Made-up impressions and clicks as two small record folders.
+    base = dt.datetime(2025, 3, 1, 10)
+    impr = [("u1", base), ("u2", base)]
+    clicks = [("u1", base + dt.timedelta(minutes=4)), ("u2", base + dt.timedelta(minutes=6)), ("u1", base - dt.timedelta(minutes=1))]
+    spark.createDataFrame(impr, "uuid string, t timestamp").write.parquet(f"{scratch}/i")
+    spark.createDataFrame(clicks, "uuid string, t timestamp").write.parquet(f"{scratch}/c")
+    li = spark.readStream.schema("uuid string, t timestamp").parquet(f"{scratch}/i")
+    rc = spark.readStream.schema("uuid string, t timestamp").parquet(f"{scratch}/c")
+    pairs = match_on_key(li, rc, "uuid", "t", "t", "10 minutes", "10 minutes", within=dt.timedelta(minutes=5))
+    out = pairs.select(F.col("l.uuid").alias("uuid"), F.col("r.t").alias("click"))
+    run_until_caught_up(start(out, f"{scratch}/ck", output_mode="append", format="parquet", path=f"{scratch}/o",
+                              trigger={"availableNow": True}))
+    got = [(r["uuid"], r["click"]) for r in spark.read.parquet(f"{scratch}/o").collect()]
+    assert got == [("u1", base + dt.timedelta(minutes=4))]
