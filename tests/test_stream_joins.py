@@ -53,8 +53,6 @@ def test_inner_join_on_uuid_alone(spark, scratch):
 
 
 def test_inner_join_with_optional_time_bound(spark, scratch):
-    import datetime as dt
-
     from rivulet.streaming.joins import match_on_key
     from rivulet.streaming.sinks import run_until_caught_up, start
 
