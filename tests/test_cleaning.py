@@ -66,3 +66,26 @@ def test_fahrenheit_and_number_format(spark):
     out = df.select(celsius_to_fahrenheit("c").alias("f"), thousands("x", 2).alias("t")).collect()
     assert [r["f"] for r in out] == [212.0, -40.0]
     assert [r["t"] for r in out] == ["1,234,567.12", "2.67"]
+
+
+def test_parse_int_matches_rule_on_random_text(spark):
+    import random
+    import re
+
+    rnd = random.Random(5)
+    # Made-up age texts: digits, signs, spaces, fractions, letters and out-of-range values.
+    parts = ["", " ", "\t", "+", "-", "0", "7", "42", "2147483647", "2147483648", "-2147483648", ".", "5", "NA", "x"]
+    texts = ["".join(rnd.choice(parts) for _ in range(rnd.randint(0, 4))) for _ in range(400)] + [None]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r["v"] for r in df.select(parse_int("t").alias("v")).collect()]
+
+    def rule(t):
+        if t is None:
+            return None
+        s = t.strip()
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return None
+        v = int(s)
+        return v if -2**31 <= v < 2**31 else None
+
+    assert got == [rule(t) for t in texts]

@@ -83,3 +83,23 @@ def test_group_count_orders_and_first_by_key(spark):
     assert got == [("y", 2), (None, 2), ("x", 1)]
     pairs = spark.createDataFrame([("b", 1), ("1", 3), ("a", 2)], "key string, value long")
     assert first_by_key(pairs, "key").collect()[0]["key"] == "1"
+
+
+def test_tokenisers_match_python_on_random_lines(spark):
+    import random
+
+    rnd = random.Random(11)
+    # Made-up lines over an alphabet of letters, punctuation, accents and many kinds of white space.
+    alphabet = ["a", "B", "z", ".", ",", "é", "ß", "字", " ", " ", "  ", "\t", " ", " ", "　", "\x0b", "\x1c", "\r"]
+    lines = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 30))) for _ in range(500)]
+    df = spark.createDataFrame([(line,) for line in lines], "value string")
+    space = {r["word"]: r["count"] for r in word_count(df, "value", "space").collect()}
+    white = {r["word"]: r["count"] for r in word_count(df, "value", "whitespace").collect()}
+    expected_space, expected_white = {}, {}
+    for line in lines:
+        for tok in line.split(" "):
+            expected_space[tok] = expected_space.get(tok, 0) + 1
+        for tok in line.split():
+            expected_white[tok] = expected_white.get(tok, 0) + 1
+    assert space == expected_space
+    assert white == expected_white
