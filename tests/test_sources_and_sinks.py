@@ -90,3 +90,23 @@ def test_inferred_csv_types(spark, scratch):
     df = scan_csv_infer(spark, f"{scratch}/d")
     assert dict(df.dtypes) == {"date": "date", "number": "int"}
     assert sorted(r["number"] for r in df.collect()) == [15, 1200]
+
+
+def test_csv_round_trip_on_random_text(spark, scratch):
+    import random
+
+    rnd = random.Random(9)
+    # Made-up values mixing quotes, commas, spaces, backslashes and accents; some empty, some NULL.
+    alphabet = ["a", "Z", ",", '"', " ", "\\", "é", "'", ";", "|", "\t"]
+    def value():
+        roll = rnd.random()
+        if roll < 0.1:
+            return None
+        if roll < 0.2:
+            return ""
+        return "".join(rnd.choice(alphabet) for _ in range(rnd.randint(1, 8)))
+    rows = [(str(i), value(), value()) for i in range(300)]
+    df = spark.createDataFrame(rows, "id string, a string, b string")
+    write_csv(df, f"{scratch}/r", header=True)
+    back = sorted(tuple(r) for r in scan_csv_header(spark, f"{scratch}/r").collect())
+    assert back == sorted(rows)
