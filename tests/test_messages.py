@@ -91,3 +91,27 @@ def test_validated_job_writes_both_outcomes_in_one_pass(spark, scratch):
     assert sorted(bad) == [1, 2, 3, 4, 5, 6]
     assert bad[5] == ("not a JSON object", PAYLOADS[5].decode())
     assert bad[6] == ("null value", None)
+
+
+def test_reshape_matches_python_json_on_random_payloads(spark):
+    import json
+    import random
+
+    rnd = random.Random(4)
+    # Made-up clickstream payloads with quotes, backslashes, accents, padding and missing fields.
+    alphabet = ["a", "Q", " ", '"', "\\", "é", "Ö", "/", "\t", "İ", "ß"]
+    payloads, expected = [], []
+    for _ in range(300):
+        record = {}
+        for field in ("city", "domain", "event"):
+            roll = rnd.random()
+            if roll < 0.15:
+                continue
+            record[field] = None if roll < 0.25 else "".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 6)))
+        payloads.append((bytearray(json.dumps(record).encode()),))
+        out = {"lower_city": record.get("city").lower() if record.get("city") is not None else None,
+               "domain": record.get("domain"), "behavior": record.get("event")}
+        expected.append(json.dumps({k: v for k, v in out.items() if v is not None}, ensure_ascii=False, separators=(",", ":")))
+    df = spark.createDataFrame(payloads, "msg_value binary")
+    got = [r["value"] for r in as_message(decode_clickstream(df), ["lower_city", "domain", "behavior"]).collect()]
+    assert got == expected
