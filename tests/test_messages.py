@@ -115,3 +115,47 @@ def test_reshape_matches_python_json_on_random_payloads(spark):
     df = spark.createDataFrame(payloads, "msg_value binary")
     got = [r["value"] for r in as_message(decode_clickstream(df), ["lower_city", "domain", "behavior"]).collect()]
     assert got == expected
+
+
+def test_pos_decoding_matches_rules_on_random_payloads(spark):
+    import json
+    import random
+    import re
+
+    rnd = random.Random(8)
+    amounts = [0, 300, -25, 2147483647, 2147483648, -2147483649, "300", 12.5, None, "missing"]
+    products = ["1042", 1042, " 1042 ", None, "missing", "p-9"]
+    dates = ["2025-03-01 07:10:21", "2025-03-01 07:10:21.5", "2025-03-01T07:10:21Z", "", "not-a-date",
+             None, "missing", "2025-02-29 00:00:00", "2024-02-29 23:59:59"]
+    # Made-up point-of-sale payloads covering every decoding rule, plus broken JSON.
+    payloads, expected = [], []
+    for _ in range(400):
+        record = {}
+        for field, choices in (("product_id", products), ("amount", amounts), ("create_date", dates)):
+            v = rnd.choice(choices)
+            if v != "missing":
+                record[field] = v
+        text = json.dumps(record)
+        if rnd.random() < 0.05:
+            text = text[: len(text) // 2]
+        payloads.append((bytearray(text.encode()),))
+        try:
+            obj = json.loads(text)
+        except ValueError:
+            expected.append((None, None, None))
+            continue
+        pid = obj.get("product_id")
+        pid = None if pid is None else str(pid)
+        amt = obj.get("amount")
+        amt = amt if isinstance(amt, int) and not isinstance(amt, bool) and -2**31 <= amt < 2**31 else None
+        cd = obj.get("create_date")
+        when = None
+        if isinstance(cd, str) and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", cd):
+            try:
+                when = dt.datetime.strptime(cd, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                when = None
+        expected.append((pid, amt, when))
+    df = spark.createDataFrame(payloads, "msg_value binary")
+    got = [tuple(r) for r in decode_pos(df, keep=[]).collect()]
+    assert got == expected
