@@ -139,3 +139,23 @@ def test_console_sink_runs(spark, scratch):
     q = start(stream, f"{scratch}/ck", output_mode="append", trigger={"availableNow": True}, **console_sink_options())
     run_until_caught_up(q)
     assert q.lastProgress["numInputRows"] == 1
+
+
+def test_bounded_topic_jobs_read_kafka_through_the_connector(spark, monkeypatch, sf001):
+    """With KafkaTopics a bounded job reads earliest..latest offsets of the mapped topic; the
+    connector is replaced here by the record table itself."""
+    import rivulet.sources.topics as topics
+    from rivulet.plans.message_jobs import pos_payload_field_census
+    from rivulet.sources.tables import read_table
+
+    calls = []
+
+    def fake_scan_topic(spark_, topic, format="parquet", **options):
+        calls.append((topic, format, options))
+        return read_table(spark_, sf001, "pos_msgs")
+
+    monkeypatch.setattr(topics, "scan_topic", fake_scan_topic)
+    source = topics.KafkaTopics(options={"kafka.bootstrap.servers": "broker:9092"})
+    via_kafka = sorted(tuple(r) for r in pos_payload_field_census(spark, source).collect())
+    assert calls == [("pos", "kafka", {"kafka.bootstrap.servers": "broker:9092"})]
+    assert via_kafka == sorted(tuple(r) for r in pos_payload_field_census(spark, sf001).collect())
