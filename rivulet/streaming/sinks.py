@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Ids of queries started with the availableNow trigger, which stop by themselves.
+_SELF_STOPPING: set[str] = set()
+
 
 def start(
     stream: DataFrame, checkpoint: str, *, output_mode: str = "append", format: str | None = None, path: str | None = None,
@@ -36,20 +39,27 @@ def start(
         writer = writer.format(format)
     if options:
         writer = writer.options(**options)
-    return writer.start(path) if path is not None else writer.start()
+    query = writer.start(path) if path is not None else writer.start()
+    if trigger and trigger.get("availableNow"):
+        _SELF_STOPPING.add(query.id)
+    return query
 
 
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Drive a query over everything available now, then stop it.
 
-    A query started with ``availableNow`` stops by itself (running the final no-data batch that
-    closes windows); any other trigger is stopped after all available input is committed.
+    A query started with ``availableNow`` is left to stop by itself, after the final no-data
+    batch that closes windows; any other trigger is stopped after all available input is
+    committed.
     """
     try:
-        if query.isActive:
+        if query.id in _SELF_STOPPING:
+            query.awaitTermination()
+        elif query.isActive:
             query.processAllAvailable()
     finally:
         query.stop()
+        _SELF_STOPPING.discard(query.id)
     exc = query.exception()
     if exc is not None:
         raise exc
