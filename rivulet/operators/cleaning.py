@@ -49,7 +49,9 @@ def drop_header_copies(df: DataFrame, col: str, header_value: str) -> DataFrame:
     return df.where(F.col(col).isNull() | (F.col(col) != F.lit(header_value)))
 
 
-def drop_rows_with_nulls(df: DataFrame, how: str = "any", thresh: int | None = None, subset: list[str] | None = None) -> DataFrame:
+def drop_rows_with_nulls(
+    df: DataFrame, how: str = "any", thresh: int | None = None, subset: list[str] | None = None,
+) -> DataFrame:
     """``how='any'`` drops rows with a NULL, ``thresh=n`` keeps rows with at least n non-NULLs,
     ``subset`` limits the check to named columns. Empty strings are values.
 

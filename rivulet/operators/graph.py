@@ -49,7 +49,9 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def bfs_distances(edges: DataFrame, a: str, b: str, source: str, node_name: str = "node", degree_name: str = "degree") -> DataFrame:
+def bfs_distances(
+    edges: DataFrame, a: str, b: str, source: str, node_name: str = "node", degree_name: str = "degree",
+) -> DataFrame:
     """Least number of links from ``source`` to every reachable node (0 for the source itself).
 
     Rounds expand the frontier by one link until no new node appears. In an undirected graph a

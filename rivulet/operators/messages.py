@@ -74,7 +74,9 @@ def checked_pos(raw: DataFrame) -> DataFrame:
     records only, the raw payload text."""
     decoded = pos_problems(decode_pos(raw, keep=[*BROKER_COLUMNS, "kafka_ts", "msg_value"]))
     raw_text = F.when(F.col("reason").isNotNull(), payload_text("msg_value"))
-    return decoded.select(*BROKER_COLUMNS, "kafka_ts", "product_id", "amount", "create_date", raw_text.alias("raw_value"), "reason")
+    return decoded.select(
+        *BROKER_COLUMNS, "kafka_ts", "product_id", "amount", "create_date", raw_text.alias("raw_value"), "reason"
+    )
 
 
 def split_valid_pos(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -93,7 +95,9 @@ def valid_pos(raw: DataFrame) -> DataFrame:
 def decode_clickstream(df: DataFrame) -> DataFrame:
     """Clickstream records to (lower_city, domain, behavior); lower-casing keeps padding and accents."""
     return _decoded(df, CLICKSTREAM_SCHEMA, []).select(
-        F.lower(F.col("__j.city")).alias("lower_city"), F.col("__j.domain").alias("domain"), F.col("__j.event").alias("behavior")
+        F.lower(F.col("__j.city")).alias("lower_city"),
+        F.col("__j.domain").alias("domain"),
+        F.col("__j.event").alias("behavior"),
     )
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators.messages import (
-    as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos, duplicate_payloads,
+    as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos,
+    duplicate_payloads,
     field_census, lateness_profile, payload_entries, valid_pos,
 )
 from rivulet.operators.joins import semi_join_within
@@ -209,7 +210,9 @@ def campaign_click_through(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = impr.select("campaign", F.lit(1).alias("imp"), F.lit(0).alias("clk")).unionByName(
         clicked.select("campaign", F.lit(0).alias("imp"), F.lit(1).alias("clk"))
     )
-    out = tagged.groupBy("campaign").agg(F.sum("imp").cast("bigint").alias("impressions"), F.sum("clk").cast("bigint").alias("clicked"))
+    out = tagged.groupBy("campaign").agg(
+        F.sum("imp").cast("bigint").alias("impressions"), F.sum("clk").cast("bigint").alias("clicked")
+    )
     return out.withColumn("ctr", F.col("clicked").cast("double") / F.col("impressions").cast("double"))
 
 
@@ -301,7 +304,8 @@ def pos_amount_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame
 def pos_sliding_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Amount per 5-minute window sliding every 2 minutes; each record counts in every window covering it."""
     decoded = decode_pos(record_table(spark, base_dir, "pos_msgs"), keep=[]).where(F.col("create_date").isNotNull())
-    return windowed(decoded, "create_date", "5 minutes", [F.sum("amount").cast("bigint").alias("total_amount")], slide="2 minutes")
+    total = F.sum("amount").cast("bigint").alias("total_amount")
+    return windowed(decoded, "create_date", "5 minutes", [total], slide="2 minutes")
 
 
 POS_SLIDING_TOTALS_SQL = f"""

@@ -59,7 +59,9 @@ def stream_topic(spark: SparkSession, path_or_topic: str, format: str = "parquet
     return reader.load(path_or_topic)
 
 
-def stream_lines(spark: SparkSession, path: str | None = None, host: str | None = None, port: int | None = None, **options) -> DataFrame:
+def stream_lines(
+    spark: SparkSession, path: str | None = None, host: str | None = None, port: int | None = None, **options,
+) -> DataFrame:
     """Unbounded lines of text: new files in a folder, or a socket when ``host``/``port`` are given."""
     if host is not None:
         return spark.readStream.format("socket").option("host", host).option("port", port).load()
