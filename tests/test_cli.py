@@ -15,3 +15,9 @@ def test_run_writes_result(spark, data_dir, scratch, capsys):
     out = f"{scratch}/spend"
     assert main(["run", "customer_spend_ranking", "--tables", os.path.join(data_dir, "sf0.001"), "--out", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_every_job_explains_itself():
+    import inspect
+
+    assert [name for name, fn in jobs().items() if not inspect.getdoc(fn)] == []
