@@ -15,9 +15,6 @@ from rivulet.session import ensure_checkpoint_dir
 
 # A frontier with at most this many heroes is broadcast to the edge scan instead of shuffled.
 FRONTIER_BROADCAST_ROWS = 200_000
-# Star contraction needs O(log^2 n) rounds; far more than that means something is wrong, and the
-# job stops with an error rather than returning partial groups.
-MAX_STAR_ROUNDS = 1_000
 
 
 def distinct_edges(edges: DataFrame, src: str, dst: str) -> DataFrame:
@@ -124,16 +121,13 @@ def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node",
         own = m.select(F.col("u"), F.col("m").alias("v"))
         return moved.unionByName(own).where(F.col("u") != F.col("v")).distinct()
 
-    rounds = 0
     while True:
-        rounds += 1
-        if rounds > MAX_STAR_ROUNDS:
-            raise RuntimeError(f"connected groups did not converge in {MAX_STAR_ROUNDS} rounds")
         e = _checkpoint(small_star(large_star(e)))
         # Small-star output is oriented u > v. It is a forest of stars, each centred on its group
-        # minimum, exactly when no edge points at a node that itself points further down.
-        centres_with_parent = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi")
-        if centres_with_parent.limit(1).count() == 0:
+        # minimum, exactly when every node points at one other node and none of those points further.
+        split = e.groupBy("u").count().where("count > 1").select("u")
+        pointing_on = e.join(e.select(F.col("u").alias("v")).distinct(), "v", "left_semi").select("u")
+        if split.unionByName(pointing_on).isEmpty():
             break
     # Every non-minimum node u now has exactly one edge (u, m) with m its group minimum.
     labels = e.groupBy("u").agg(F.min("v").alias("m"))
