@@ -2,8 +2,9 @@
 
 The lexicon is learned from labelled documents. An entry is the beginning of a word, so that
 inflected forms count too; exception phrases are whole words that begin like an entry but belong to
-harmless texts. Texts are folded first: look-alike letters of other scripts and digits or signs put
-in place of letters read as the letters they imitate.
+harmless texts. Some entries count only where they are frequent for the length of the text. Texts
+are folded first: look-alike letters of other scripts and digits or signs put in place of letters
+read as the letters they imitate.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import ahocorasick
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
@@ -29,8 +30,11 @@ FIT_ROWS = 20_000
 # Size of the lexicon and of its exceptions; the entries with the most evidence stay.
 MAX_ENTRIES = 5_000
 MIN_PREFIX, MAX_PREFIX = 3, 12
-# An entry needs this many toxic documents, and this log-odds of a toxic one against a clean one.
-MIN_TOXIC, MIN_WEIGHT = 3, 2.5
+# An entry needs this log-odds of a toxic document against a clean one, this share of toxic ones
+# among its documents, and this many toxic ones that no stronger entry explains.
+MIN_WEIGHT, MIN_SHARE, MIN_TOXIC = 3.5, 0.9, 3
+# Marks an entry that counts where it occurs twice at least, and once in so many words.
+OFTEN, OFTEN_WORDS = "+", 200
 
 # Cyrillic and Greek letters that look like Latin ones.
 HOMOGLYPHS = dict(zip("аеорсухіјѕԁһӏкмтвнαορνικτηυ", "aeopcyxijsdhikmtbhaopviktnu"))
@@ -50,8 +54,12 @@ def fold(text: str) -> str:
     return " " + " ".join(_WORD.findall(text)) + " "
 
 
+def often(times: int, words: int) -> bool:
+    return times > 1 and times * OFTEN_WORDS >= words
+
+
 class Lexicon(NamedTuple):
-    """Weights of word beginnings (" idi") and of whole words that are exceptions (" idiom ")."""
+    """Weights of word beginnings (" idi", " idi+" where frequent) and exceptions (" idiom ")."""
 
     weights: dict[str, float]
     exceptions: list[str]
@@ -61,30 +69,39 @@ class Scorer:
     """Scores texts against a lexicon."""
 
     def __init__(self, lexicon: Lexicon) -> None:
+        self.weights = lexicon.weights
         self.automaton = ahocorasick.Automaton()
-        for phrase, weight in lexicon.weights.items():
-            self.automaton.add_word(phrase, (len(phrase), weight))
-        for phrase in lexicon.exceptions:
-            self.automaton.add_word(phrase, (len(phrase), None))
-        self.empty = not len(self.automaton)
-        if not self.empty:
+        for phrase in {p.removesuffix(OFTEN) for p in lexicon.weights} | set(lexicon.exceptions):
+            self.automaton.add_word(phrase, phrase)
+        if lexicon.weights:
             self.automaton.make_automaton()
 
     def score(self, text: str) -> float:
         """From 0 (no entry found) towards 1, by the summed weight of entries against the length."""
-        if self.empty or not text:
+        if not self.weights or not text:
             return 0.0
         folded = fold(text)
-        found, excused = {}, set()
-        for end, (size, weight) in self.automaton.iter(folded):
-            start = end - size + 1
-            if weight is None:
-                excused.add(start)
-            else:
-                found[start] = max(weight, found.get(start, 0.0))
-        total = sum(w for start, w in found.items() if start not in excused)
+        found = [(end - len(phrase), phrase) for end, phrase in self.automaton.iter(folded)]
+        excused = {start for start, phrase in found if phrase.endswith(" ")}
+        times = Counter(phrase for start, phrase in found if start not in excused)
+        words = folded.count(" ") - 1
+        total = sum(
+            max(self.weights.get(phrase, 0.0), self.weights.get(phrase + OFTEN, 0.0) if often(n, words) else 0.0)
+            for phrase, n in times.items()
+        )
         # Ten times as long a text needs about twice the weight.
-        return 1 - math.exp(-total / (2 + 2 * math.log10(1 + folded.count(" ") / 100)))
+        return 1 - math.exp(-total / (2 + 2 * math.log10(1 + words / 100)))
+
+
+def phrases(text: str) -> set[str]:
+    """Every word beginning of a text, those that are frequent in it again with their mark, and all
+    whole words."""
+    words = fold(text).split()
+    times = Counter()
+    for word, n in Counter(words).items():
+        for size in range(MIN_PREFIX, min(len(word), MAX_PREFIX) + 1):
+            times[f" {word[:size]}"] += n
+    return times.keys() | {p + OFTEN for p, n in times.items() if often(n, len(words))} | {f" {w} " for w in words}
 
 
 def fit_lexicon(
@@ -112,9 +129,13 @@ def fit_lexicon(
     weight = F.log((F.col("toxic") + 0.5) / (sizes["toxic"] + 1)) - F.log((F.col("clean") + 0.5) / (sizes["clean"] + 1))
     scored = totals.where("phrase != ''").withColumn("weight", weight)
     whole = F.col("phrase").endswith(" ")
-    entries = scored.where(~whole & (F.col("toxic") >= MIN_TOXIC) & (F.col("weight") >= MIN_WEIGHT))
-    top = entries.orderBy(F.desc(F.col("toxic") * F.col("weight")), F.desc(F.length("phrase")), "phrase").limit(MAX_ENTRIES).collect()
-    weights = _distinct_entries({r["phrase"]: (r["toxic"], r["clean"], r["weight"]) for r in top})
+    sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("clean")))
+    strength = F.desc(F.col("toxic") * F.col("weight"))
+    top = scored.where(~whole & sure).orderBy(strength, F.desc(F.length("phrase")), "phrase").limit(MAX_ENTRIES).collect()
+    top = _longest(top)
+    # The entries of each toxic document of the sample: at most FIT_ROWS short lists.
+    held = texts.where("label = 1").select("text").mapInArrow(_entries_held([r["phrase"] for r in top]), "entries array<int>").collect()
+    weights = {top[k]["phrase"]: top[k]["weight"] for k in explaining([r["entries"] for r in held])}
     begins = docs.sparkSession.createDataFrame([(p,) for p in weights], "beginning string")
     sizes_to_try = F.sequence(F.lit(MIN_PREFIX + 1), F.lit(MAX_PREFIX + 1))
     harmless = scored.where(whole & (F.col("clean") > 1) & (F.col("weight") < 0))
@@ -126,31 +147,51 @@ def fit_lexicon(
     return Lexicon(weights, [r["phrase"] for r in excused])
 
 
-def _distinct_entries(found: dict[str, tuple[int, int, float]]) -> dict[str, float]:
-    """Entries that say something of their own.
+def _longest(entries: list[Row]) -> list[Row]:
+    """Without the entries found in as many documents as a longer form of theirs."""
+    times = {r["phrase"]: (r["toxic"], r["clean"]) for r in entries}
+    shorter = {r["phrase"][:n] for r in entries for n in range(1, len(r["phrase"])) if times.get(r["phrase"][:n]) == times[r["phrase"]]}
+    return [r for r in entries if r["phrase"] not in shorter]
+
+
+def explaining(documents: list[list[int]]) -> list[int]:
+    """The entries, strongest (lowest) first, that ``MIN_TOXIC`` documents hold without holding three
+    stronger ones.
 
-    A beginning found in as many documents as a longer one gives way to it, and a longer one that is
-    hardly surer than a shorter one kept adds nothing.
+    Copies of one toxic text share all their words; this keeps those that have nothing to do with
+    its being toxic out of the lexicon.
     """
-    shorter = {p: [p[:n] for n in range(1, len(p)) if p[:n] in found] for p in found}
-    covered = {q for p in found for q in shorter[p] if found[q][:2] == found[p][:2]}
-    kept: dict[str, float] = {}
-    for phrase in sorted(found.keys() - covered, key=len):
-        if not any(kept.get(q, -math.inf) >= found[phrase][2] - 0.5 for q in shorter[phrase]):
-            kept[phrase] = found[phrase][2]
+    where = defaultdict(list)
+    for d, entries in enumerate(documents):
+        for k in entries:
+            where[k].append(d)
+    explained, kept = Counter(), []
+    for k in sorted(where):
+        if sum(explained[d] < 3 for d in where[k]) >= MIN_TOXIC:
+            kept.append(k)
+            explained.update(where[k])
     return kept
 
 
+def _entries_held(entries: list[str]):
+    number = {phrase: k for k, phrase in enumerate(entries)}
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            held = [[number[p] for p in phrases(t or "") if p in number] for t in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(held, pa.list_(pa.int32()))], names=["entries"])
+
+    return run
+
+
 def _phrase_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents of either label with each word beginning and each whole word."""
+    """Documents of either label with each phrase."""
     for batch in slices(batches, "text"):
         counts = (Counter(), Counter())
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            words = set(fold(text or "").split())
-            phrases = {" " + w[:n] for w in words for n in range(MIN_PREFIX, min(len(w), MAX_PREFIX) + 1)}
-            counts[label].update(phrases | {f" {w} " for w in words} | {""})
-        phrases = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_pydict({"phrase": phrases, "toxic": [counts[1][p] for p in phrases], "clean": [counts[0][p] for p in phrases]})
+            counts[label].update(phrases(text or "") | {""})
+        found = list(counts[0] | counts[1])
+        yield pa.RecordBatch.from_pydict({"phrase": found, "toxic": [counts[1][p] for p in found], "clean": [counts[0][p] for p in found]})
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
