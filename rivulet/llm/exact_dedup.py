@@ -40,8 +40,12 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     groups = texts.groupBy("digest").agg(
         F.max("keep_id").alias("keep_id"), F.max("group_size").alias("group_size"), F.count(F.lit(1)).alias("texts")
     )
-    groups = groups.select("digest", "keep_id", F.when(F.col("texts") > 1, clash.cast("long")).otherwise(F.col("group_size")).alias("group_size"))
-    return rows.select("id", "digest").join(groups, "digest").select(
+    size = F.when(F.col("texts") > 1, clash.cast("long")).otherwise(F.col("group_size"))
+    # Keyed by the digest's bytes, both sides are shuffled for the join alone, and adaptive execution
+    # can split the members of a large group over several tasks.
+    groups = groups.select(F.encode("digest", "utf-8").alias("key"), "digest", "keep_id", size.alias("group_size"))
+    members = rows.select("id", F.encode("digest", "utf-8").alias("key"))
+    return members.join(groups, "key").select(
         F.col("id").alias(id_col), F.col("digest").alias("text_digest"), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
     )
