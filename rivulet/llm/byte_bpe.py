@@ -86,7 +86,7 @@ class ByteCodec:
         return out
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -154,7 +154,7 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(table.value)
-        for batch in batches:
+        for batch in slices(batches, ids_col):
             raw = [None if i is None else own.decode(i) for i in batch.column(ids_col).to_pylist()]
             text = [None if r is None else r.decode(errors="replace") for r in raw]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary()), pa.array(text, pa.string())], names=[*names, "decoded", "decoded_text"])

@@ -9,8 +9,13 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
+import numpy as np
+
 # Words a cache holds; once full, further words are encoded again where they occur.
-CACHE_WORDS = 1_000_000
+CACHE_WORDS = 800_000
+# Most words of a corpus occur once. A word is kept from its second batch on; whether it had a first
+# one is told from a table of this many flags, by its hash.
+SEEN_FLAGS = 1 << 24
 
 # A space after white space belongs to that white space: such texts are split with more care.
 _SPACE_RUN = re.compile(r"\s ")
@@ -39,17 +44,20 @@ class WordCache[V]:
         self.encode = encode
         self.before_first = " " if space_first else ""
         self.known: dict[str, V] = {}
+        self.seen = np.zeros(SEEN_FLAGS, dtype=bool)
 
     def texts(self, texts: list[str]) -> list[list[V]]:
         """For each text, the values of its words in order."""
         split = [split_words(t) for t in texts]
         firsts = self.encode([self.before_first + words.pop(0) for words in split])
         words = set().union(*split)
-        new = [w for w in words if w not in self.known]
         known = self.known
-        values = dict(zip(new, self.encode([" " + w for w in new])))
-        if len(known) + len(new) <= CACHE_WORDS:
-            known.update(values)
-        else:
-            known = {w: known[w] for w in words if w in known} | values
-        return [[first, *map(known.__getitem__, rest)] for first, rest in zip(firsts, split)]
+        new = [w for w in words if w not in known]
+        known.update(zip(new, self.encode([" " + w for w in new])))
+        values = [[first, *map(known.__getitem__, rest)] for first, rest in zip(firsts, split)]
+        flags = np.fromiter(map(hash, new), dtype=np.int64, count=len(new)) % SEEN_FLAGS
+        stay = self.seen[flags] if len(known) - len(new) < CACHE_WORDS else np.zeros(len(new), dtype=bool)
+        for k in np.flatnonzero(~stay).tolist():
+            del known[new[k]]
+        self.seen[flags] = True
+        return values
