@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from rivulet.llm.word_cache import WordCache
+from rivulet.llm.word_cache import CACHE_WORDS, WordCache
 from rivulet.llm.wordhash import slices
 
 
@@ -56,7 +56,7 @@ def tokenizer_from_ranks(ranks_file: str) -> Tokenizer:
 class ByteCodec:
     """Encodes texts to 32-bit ids and decodes them by the byte table."""
 
-    def __init__(self, tokenizer_json: str) -> None:
+    def __init__(self, tokenizer_json: str, cache_words: int = CACHE_WORDS) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
         byte = {c: b for b, c in enumerate(byte_characters())}
@@ -66,7 +66,7 @@ class ByteCodec:
         self.token_bytes = [bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names]
         self.lengths = np.array([len(b) for b in self.token_bytes])
         self.opens_word = np.array([b[:1] == b" " for b in self.token_bytes])
-        self.words = WordCache(self._encode_words)
+        self.words = WordCache(self._encode_words, size=cache_words)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         """The ids of each word, as bytes. Plain words are encoded as one text and cut apart again."""
@@ -108,9 +108,9 @@ class ByteCodec:
 
 
 @lru_cache(maxsize=1)
-def codec(tokenizer_json: str) -> ByteCodec:
+def codec(tokenizer_json: str, cache_words: int = CACHE_WORDS) -> ByteCodec:
     """The codec of a worker process, kept from task to task with the words it knows."""
-    return ByteCodec(tokenizer_json)
+    return ByteCodec(tokenizer_json, cache_words)
 
 
 def encode_documents(

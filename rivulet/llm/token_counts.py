@@ -98,7 +98,7 @@ class PieceCounter:
 
 @lru_cache(maxsize=1)
 def _counter(model: bytes) -> WordCache[int]:
-    return WordCache(PieceCounter(model).count, space_first=True)
+    return WordCache(PieceCounter(model).count, space_first=True, size=1_000_000)
 
 
 def token_counts(docs: DataFrame, model_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

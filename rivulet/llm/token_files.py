@@ -27,6 +27,8 @@ from rivulet.llm.wordhash import slices
 
 # A block is closed once it has this many tokens; a longer document is not split.
 BLOCK_TOKENS = 2_000_000
+# A writing task has one Python worker only, so that more words can be remembered.
+CACHE_WORDS = 1_200_000
 
 # Byte counts of the four values that each control byte describes.
 CONTROL_SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -70,7 +72,7 @@ def write_token_files(
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, part, before = codec(table.value), TaskContext.get().partitionId(), 0
+        own, part, before = codec(table.value, CACHE_WORDS), TaskContext.get().partitionId(), 0
         doc_ids, texts, size = [], [], 0
 
         def block() -> pa.RecordBatch:

@@ -9,13 +9,9 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterable
 
-import numpy as np
-
-# Words a cache holds; once full, further words are encoded again where they occur.
-CACHE_WORDS = 800_000
-# Most words of a corpus occur once. A word is kept from its second batch on; whether it had a first
-# one is told from a table of this many flags, by its hash.
-SEEN_FLAGS = 1 << 24
+# Words a cache holds; once full, further words are encoded again where they occur. A million take
+# about 250 MB of a worker's memory.
+CACHE_WORDS = 500_000
 
 # A space after white space belongs to that white space: such texts are split with more care.
 _SPACE_RUN = re.compile(r"\s ")
@@ -40,11 +36,10 @@ class WordCache[V]:
     ``space_first`` says that the tokenizer puts it there.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[V]], space_first: bool = False) -> None:
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], Iterable[V]], space_first: bool = False, size: int = CACHE_WORDS) -> None:
+        self.encode, self.size = encode, size
         self.before_first = " " if space_first else ""
         self.known: dict[str, V] = {}
-        self.seen = np.zeros(SEEN_FLAGS, dtype=bool)
 
     def texts(self, texts: list[str]) -> list[list[V]]:
         """For each text, the values of its words in order."""
@@ -55,9 +50,6 @@ class WordCache[V]:
         new = [w for w in words if w not in known]
         known.update(zip(new, self.encode([" " + w for w in new])))
         values = [[first, *map(known.__getitem__, rest)] for first, rest in zip(firsts, split)]
-        flags = np.fromiter(map(hash, new), dtype=np.int64, count=len(new)) % SEEN_FLAGS
-        stay = self.seen[flags] if len(known) - len(new) < CACHE_WORDS else np.zeros(len(new), dtype=bool)
-        for k in np.flatnonzero(~stay).tolist():
-            del known[new[k]]
-        self.seen[flags] = True
+        for word in new[max(0, self.size - len(known) + len(new)) :]:
+            del known[word]
         return values
