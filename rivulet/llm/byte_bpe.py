@@ -53,17 +53,28 @@ def tokenizer_from_ranks(ranks_file: str) -> Tokenizer:
     return tokenizer
 
 
+@lru_cache(maxsize=1)
+def token_table(tokenizer_json: str) -> list[bytes]:
+    """The bytes of each token, by id."""
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    byte = {c: b for b, c in enumerate(byte_characters())}
+    names = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
+    # A special token's name may hold characters outside the table; it stands for itself.
+    return [bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names]
+
+
+def join_tokens(table: list[bytes], ids: bytes) -> bytes:
+    """The bytes that a sequence of 32-bit ids stands for."""
+    return b"".join(map(table.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
+
+
 class ByteCodec:
-    """Encodes texts to 32-bit ids and decodes them by the byte table."""
+    """Encodes texts to 32-bit ids."""
 
     def __init__(self, tokenizer_json: str, cache_words: int = CACHE_WORDS) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        byte = {c: b for b, c in enumerate(byte_characters())}
-        size = max(self.tokenizer.get_vocab().values()) + 1
-        names = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
-        # A special token's name may hold characters outside the table; it stands for itself.
-        self.token_bytes = [bytes(byte[c] for c in n) if all(c in byte for c in n) else n.encode() for n in names]
+        self.token_bytes = token_table(tokenizer_json)
         self.lengths = np.array([len(b) for b in self.token_bytes])
         self.opens_word = np.array([b[:1] == b" " for b in self.token_bytes])
         self.words = WordCache(self._encode_words, size=cache_words)
@@ -92,9 +103,6 @@ class ByteCodec:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         return [b"".join(words) for words in self.words.texts(texts)]
 
-    def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.token_bytes.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
-
     def offsets(self, text: str, ids: bytes) -> tuple[np.ndarray, np.ndarray]:
         """First character of each token and the one after its last.
 
@@ -153,9 +161,9 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids"
     names = [c for c in encoded.columns if c not in ("decoded", "decoded_text")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(table.value)
+        tokens = token_table(table.value)
         for batch in slices(batches, ids_col):
-            raw = [None if i is None else own.decode(i) for i in batch.column(ids_col).to_pylist()]
+            raw = [None if i is None else join_tokens(tokens, i) for i in batch.column(ids_col).to_pylist()]
             text = [None if r is None else r.decode(errors="replace") for r in raw]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(raw, pa.binary()), pa.array(text, pa.string())], names=[*names, "decoded", "decoded_text"])
 

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterable
 
 # Words a cache holds; once full, further words are encoded again where they occur. A million take
 # about 250 MB of a worker's memory.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 300_000
 
 # A space after white space belongs to that white space: such texts are split with more care.
 _SPACE_RUN = re.compile(r"\s ")
