@@ -13,6 +13,7 @@ from rivulet.functions.text import strip_whitespace
 EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def _col(c: str | Column) -> Column:
@@ -26,8 +27,10 @@ def parse_int(c: str | Column, type_name: str = "int", strip: bool = True) -> Co
 
 
 def parse_double(c: str | Column) -> Column:
-    """Text with surrounding white space removed, read as a double; NULL when it is not a number."""
-    return strip_whitespace(_col(c)).try_cast("double")
+    """Text with surrounding white space removed, read as a double; NULL when it is not a decimal
+    number (so also for 'NaN', 'Infinity' and the suffixed forms '12d' and '7f')."""
+    text = strip_whitespace(_col(c))
+    return F.when(text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def celsius_to_fahrenheit(c: str | Column) -> Column:

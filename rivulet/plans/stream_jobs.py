@@ -34,7 +34,7 @@ from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import match_on_key, match_within
 from rivulet.streaming.sinks import (
     batch_folder_writer, complete_result_writer, latest_per_key, read_batch_folders, run_until_caught_up,
-    run_until_rows_taken, start,
+    start,
 )
 from rivulet.streaming.upsert import ARRIVAL, EVENT_TIME, KeyedStore
 
@@ -103,8 +103,7 @@ def start_pos_tumbling_totals(
 def pos_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded run on the 5-second trigger, stopped once every record of the topic is in."""
     _, sink, ckpt = _paths(spark, "pos_tumbling_totals")
-    records = read_table(spark, base_dir, "pos_msgs").count()
-    run_until_rows_taken(start_pos_tumbling_totals(spark, base_dir, sink, ckpt, EVERY_5_SECONDS), records)
+    run_until_caught_up(start_pos_tumbling_totals(spark, base_dir, sink, ckpt, EVERY_5_SECONDS))
     return spark.read.parquet(sink)
 
 

@@ -13,7 +13,8 @@ CORRUPT_COLUMN = "_corrupt_record"
 # Reading CSV written by rivulet.sinks.files.write_csv: an unquoted empty field is NULL and a quoted
 # empty field is ''. The CSV parser hands back ``nullValue`` for an unquoted empty field, so it is
 # set to a marker no real value uses, which then reads as NULL.
-CSV_READ_OPTIONS = {"escape": '"', "nullValue": "\u0000<null>\u0000"}
+# A quoted value may hold line breaks.
+CSV_READ_OPTIONS = {"multiLine": True, "escape": '"', "nullValue": "\u0000<null>\u0000"}
 
 
 def scan_text(spark: SparkSession, path: str, line_sep: str = "\n") -> DataFrame:

@@ -14,6 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions.json import json_decode
+
 RECORD_COLUMNS = ["topic", "kafka_partition", "kafka_offset", "kafka_ts", "msg_key", "msg_value"]
 
 _KAFKA_RENAMES = {
@@ -69,12 +71,13 @@ def stream_lines(
 
 
 def stream_json_files(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = 1) -> DataFrame:
-    """Watch a folder of JSON-lines files with a pinned schema. Lines that are not JSON, or fields
-    that are missing or null, give NULLs. ``maxFilesPerTrigger`` is a reader option here."""
-    reader = spark.readStream.schema(schema).option("mode", "PERMISSIVE")
+    """Watch a folder of JSON-lines files with a pinned schema (DDL text). Every line gives a row:
+    blank lines, lines that are not a JSON object, and fields that are missing or null give NULLs.
+    ``maxFilesPerTrigger`` is a reader option here."""
+    reader = spark.readStream.option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.json(path)
+    return reader.text(path).select(json_decode("value", schema).alias("record")).select("record.*")
 
 
 def scan_keyed_table(spark: SparkSession, path_or_table: str, format: str = "parquet", **options) -> DataFrame:

@@ -6,7 +6,6 @@ folder instead of appending twice.
 
 from __future__ import annotations
 
-import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,31 +64,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise exc
 
 
-def run_until_rows_taken(query: StreamingQuery, total_rows: int, poll_seconds: float = 0.05) -> None:
-    """Stop a query that reads a source once, as soon as the batch holding its last input row is
-    committed, instead of waiting for a further trigger to find no new data.
-
-    For bounded replays of a known input (``total_rows`` source rows) under a processing-time
-    trigger; other runs use :func:`run_until_caught_up`.
-    """
-    if total_rows <= 0:
-        run_until_caught_up(query)
-        return
-    seen: dict[int, int] = {}
-    try:
-        while query.isActive:
-            for progress in query.recentProgress:
-                seen[progress["batchId"]] = progress["numInputRows"]
-            if sum(seen.values()) >= total_rows:
-                break
-            time.sleep(poll_seconds)
-    finally:
-        query.stop()
-    exc = query.exception()
-    if exc is not None:
-        raise exc
-
-
 def complete_result_writer(path: str) -> BatchWriter:
     """For complete mode: each trigger's result replaces the table at ``path``."""
 

@@ -12,23 +12,22 @@ from rivulet.streaming.sinks import console_sink_options, rows_dropped_by_waterm
 
 
 def test_pairs_and_map_entries(spark):
-    pairs = spark.createDataFrame([("a", 1), ("b", 1), ("a", 1)], "key string, value long")
-    assert [r["key"] for r in pair_keys(pairs).collect()] == ["a", "b", "a"]
-    assert [r["value"] for r in pair_values(pairs).collect()] == [1, 1, 1]
-    assert [r["value"] for r in pair_map_values(pairs, "value", F.col("value") * 10).collect()] == [10, 10, 10]
-    nested = spark.createDataFrame([(1, {"a": "x", "b": "2"}), (2, {}), (3, None)], "id long, m map<string,string>")
-    got = sorted((r["id"], r["key"], r["value"]) for r in map_entries_rows(nested, "m", ["id"]).collect())
-    assert got == [(1, "a", "x"), (1, "b", "2")]
+    depths = spark.createDataFrame([("lagoon", 7), ("trench", 6100), ("reef", 18), ("lagoon", 9)], "site string, metres long").coalesce(1)
+    assert sorted(r[0] for r in pair_keys(depths, "site").collect()) == ["lagoon", "lagoon", "reef", "trench"]
+    assert sorted(r[0] for r in pair_values(depths, "metres").collect()) == [7, 9, 18, 6100]
+    assert sorted(r["metres"] for r in pair_map_values(depths, "metres", F.col("metres") * 100).collect()) == [700, 900, 1800, 610000]
+    tags = spark.createDataFrame([(11, {"hull": "steel", "masts": "3"}), (12, {}), (13, None)], "boat long, m map<string,string>")
+    got = sorted((r["boat"], r["key"], r["value"]) for r in map_entries_rows(tags, "m", ["boat"]).collect())
+    assert got == [(11, "hull", "steel"), (11, "masts", "3")]
 
 
 def test_pair_outer_joins(spark):
-    left = spark.createDataFrame([("a", 1), ("b", 4), (None, 0)], "k string, v long")
-    right = spark.createDataFrame([("a", 2), ("c", 3), (None, 9)], "k2 string, w long")
-    lo = sorted((r["k"], r["v"], r["w"]) for r in pair_join(left, right, "k", "k2", "left").collect() if r["k"] is not None)
-    assert lo == [("a", 1, 2), ("b", 4, None)]
-    ro = pair_join(left, right, "k", "k2", "right").collect()
-    assert sorted((r["k2"], r["w"], r["v"]) for r in ro if r["k2"] is not None) == [("a", 2, 1), ("c", 3, None)]
-    assert [r["v"] for r in ro if r["k2"] is None] == [0]
+    berths = spark.createDataFrame([("Kestrel", 14), ("Osprey", 3), ("Osprey", 8), (None, 21)], "boat string, berth long")
+    crews = spark.createDataFrame([("Osprey", 5), ("Merlin", 2), (None, 1)], "vessel string, crew long")
+    left = {(r["boat"], r["berth"], r["crew"]) for r in pair_join(berths, crews, "boat", "vessel", "left").collect()}
+    assert left == {("Kestrel", 14, None), ("Osprey", 3, 5), ("Osprey", 8, 5), (None, 21, 1)}
+    right = {(r["vessel"], r["crew"], r["berth"]) for r in pair_join(berths, crews, "boat", "vessel", "right").collect()}
+    assert right == {("Osprey", 5, 3), ("Osprey", 5, 8), ("Merlin", 2, None), (None, 1, 21)}
 
 
 def test_python_column_udf(spark):

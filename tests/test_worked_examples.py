@@ -1,97 +1,87 @@
-"""Small worked examples with results derived by hand, one per classic operation of the workload.
-All rows are made up for the tests."""
+"""One day at an invented harbour, worked through by hand with the operators on small tables."""
 
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
-from rivulet.operators.aggregates import count_by_value, first_by_key, group_list, mean_by_key, reduce_by_key, word_count
+from rivulet.functions.json import json_decode
+from rivulet.functions.values import parse_double
+from rivulet.operators.aggregates import count_by_value, group_list, mean_by_key, reduce_by_key, word_count
 from rivulet.operators.cleaning import drop_rows_with_nulls, impute_mean
-from rivulet.operators.joins import compound_join, equi_join, pair_join
+from rivulet.operators.graph import connected_groups
+from rivulet.operators.joins import equi_join
 from rivulet.operators.messages import decode_pos
-from rivulet.streaming.aggregates import running_sum, windowed
+from rivulet.sinks.files import write_csv
+from rivulet.sources.files import scan_csv_header
+from rivulet.sources.topics import stream_json_files
+from rivulet.streaming.aggregates import running_sum
 from rivulet.streaming.sinks import complete_result_writer, run_until_caught_up, start
 
-UTC = dt.timezone.utc
 
+def test_log_book_words(spark):
+    log = spark.createDataFrame([("fog at dawn",), ("fog lifts",), ("tug leaves at noon",)], "value string")
+    assert {r["word"]: r["count"] for r in word_count(log).collect()} == {
+        "fog": 2, "at": 2, "dawn": 1, "lifts": 1, "tug": 1, "leaves": 1, "noon": 1,
+    }
 
-def test_identical_lines_word_count(spark):
-    lines = spark.createDataFrame([("hello spark",)] * 5, "value string")
-    assert {r["word"]: r["count"] for r in word_count(lines).collect()} == {"hello": 5, "spark": 5}
 
+def test_cargo_by_pier(spark):
+    cargo = spark.createDataFrame([("north", 12), ("south", 31), ("north", 5), ("east", 40), ("south", 2), ("north", 1)], "pier string, tons long")
+    assert {r["pier"]: r["tons"] for r in reduce_by_key(cargo, "pier", "tons").collect()} == {"north": 18, "south": 33, "east": 40}
+    assert {r["pier"]: r["mean_tons"] for r in mean_by_key(cargo, "pier", "tons").collect()} == {"north": 6.0, "south": 16.5, "east": 40.0}
+    assert {r["pier"]: sorted(r["all"]) for r in group_list(cargo, "pier", "tons", "all").collect()}["north"] == [1, 5, 12]
+    assert {r["pier"]: r["count"] for r in count_by_value(cargo, "pier").collect()} == {"north": 3, "south": 2, "east": 1}
 
-def test_grade_field_histogram(spark):
-    from rivulet.functions.text import field_at
 
-    lines = spark.createDataFrame([("ann 90",), ("bob 70",), ("cy 90",), ("dee 80",), ("eve 100",)], "value string")
-    grades = lines.select(field_at("value", 1, " ").alias("grade"))
-    assert {r["grade"]: r["count"] for r in count_by_value(grades, "grade").collect()} == {"90": 2, "70": 1, "80": 1, "100": 1}
+def test_missing_draughts(spark):
+    boats = spark.createDataFrame([("Kestrel", 4, "sail"), ("Osprey", None, "motor"), ("Merlin", 9, None), (None, None, "sail")], "name string, draught int, kind string")
+    assert [r["name"] for r in drop_rows_with_nulls(boats).collect()] == ["Kestrel"]
+    assert drop_rows_with_nulls(boats, thresh=2).count() == 3
+    assert sorted(r["draught"] for r in impute_mean(boats, "draught").collect())[0] == 4
 
 
-def test_pair_reductions_sort_and_join(spark):
-    pairs = spark.createDataFrame([("a", 1), ("b", 1), ("a", 1)], "key string, value long")
-    assert {r["key"]: r["value"] for r in reduce_by_key(pairs, "key", "value").collect()} == {"a": 2, "b": 1}
-    assert {r["key"]: r["values"] for r in group_list(pairs, "key", "value", "values").collect()} == {"a": [1, 1], "b": [1]}
-    sortable = spark.createDataFrame([("d", 1), ("b", 2), ("1", 3), ("a", 4), ("c", 5)], "key string, value long")
-    assert tuple(first_by_key(sortable, "key").collect()[0]) == ("1", 3)
-    x = spark.createDataFrame([("a", 1), ("b", 4), ("c", 5)], "k string, v long")
-    y = spark.createDataFrame([("a", 2), ("b", 3), ("d", 6)], "k2 string, w long")
-    assert {r["k"]: (r["v"], r["w"]) for r in pair_join(x, y, "k", "k2").collect()} == {"a": (1, 2), "b": (4, 3)}
+def test_boats_and_their_pilots(spark):
+    boats = spark.createDataFrame([("k7", "Kestrel"), ("o2", "Osprey"), (None, "Wreck")], "code string, boat string")
+    pilots = spark.createDataFrame([("o2", "Ines"), ("o2", "Jory"), ("m1", "Kofi")], "pilots string, pilot string")
+    rows = {how: equi_join(boats, pilots, "code", "pilots", how).count() for how in ("inner", "left", "full", "left_semi", "left_anti")}
+    assert rows == {"inner": 2, "left": 4, "full": 5, "left_semi": 1, "left_anti": 2}
 
 
-def test_mean_count_per_price(spark):
-    # city, price, count: the mean count per price ignores the city.
-    rows = [("X", 4000, 1), ("Y", 4000, 3), ("X", 5000, 7), ("Z", 8000, 9), ("Y", 9000, 4), ("Z", 10000, 4),
-            ("X", 40000, 5), ("Y", 40000, 9)]
-    df = spark.createDataFrame(rows, "city string, price int, count int")
-    got = {r["price"]: r["mean_count"] for r in mean_by_key(df, "price", "count").collect()}
-    assert got == {4000: 2.0, 5000: 7.0, 8000: 9.0, 9000: 4.0, 10000: 4.0, 40000: 7.0}
+def test_fuel_sold_so_far(spark, scratch):
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key binary, msg_value binary"
+    sales = [("diesel", 75), ("petrol", 20), ("diesel", 5), ("oil", 3), ("petrol", 41)]
+    noon = dt.datetime(2025, 6, 2, 12, tzinfo=dt.timezone.utc)
+    rows = [("fuel", 0, i, noon, None, bytearray(json.dumps({"product_id": p, "amount": a}).encode())) for i, (p, a) in enumerate(sales)]
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/in")
+    stream = spark.readStream.schema(schema).parquet(f"{scratch}/in")
+    totals = running_sum(decode_pos(stream, keep=[]), "product_id", "amount", "total")
+    writer = complete_result_writer(f"{scratch}/out")
+    run_until_caught_up(start(totals, f"{scratch}/ck", output_mode="complete", foreach_batch=writer, trigger={"availableNow": True}))
+    assert {r["product_id"]: r["total"] for r in spark.read.parquet(f"{scratch}/out").collect()} == {"diesel": 80, "petrol": 61, "oil": 3}
 
 
-def test_null_handling_counts_and_imputed_salary(spark):
-    rows = [(1000, "eng", 80000), (2000, "ops", None), (3000, None, 95000), (4000, "eng", 87500), (5000, None, None)]
-    df = spark.createDataFrame(rows, "id int, occupation string, salary int")
-    assert drop_rows_with_nulls(df).count() == 2
-    assert drop_rows_with_nulls(df, thresh=2).count() == 4
-    assert drop_rows_with_nulls(df, subset=["salary"]).count() == 3
-    filled = {r["id"]: r["salary"] for r in impute_mean(df, "salary").collect()}
-    assert filled[2000] == 87500 and filled[5000] == 87500
+def test_every_line_of_a_watched_folder_gives_a_row(spark, scratch):
+    """Blank lines, white space and broken JSON included (made up for the test)."""
+    lines = ['{"berth": "4"}', "", "  ", '{"berth": ', '{"berth": "5"} and more', '{"berth": "6", "x": 1}']
+    spark.createDataFrame([(x,) for x in lines], "value string").coalesce(1).write.text(f"{scratch}/in")
+    rows = stream_json_files(spark, f"{scratch}/in", "berth string")
+    run_until_caught_up(start(rows, f"{scratch}/ck", output_mode="append", format="parquet", path=f"{scratch}/out", trigger={"processingTime": "1 second"}))
+    got = [r["berth"] for r in spark.read.parquet(f"{scratch}/out").collect()]
+    assert sorted(got, key=str) == ["4", "6", None, None, None, None]
 
 
-def test_batch_join_row_counts(spark):
-    users = spark.createDataFrame([("1", "ann", "acme"), ("2", "bob", "acme"), ("3", "cy", "init"), ("4", "dee", "init"),
-                                   ("5", "eve", "acme")], "id string, name string, company string")
-    salaries = spark.createDataFrame([("1", "100", "dev"), ("2", "200", "ops"), ("3", "300", "dev"), ("9", "900", "ops")],
-                                     "sid string, salary string, department string")
-    counts = {how: equi_join(users, salaries, "id", "sid", how).count() for how in ("inner", "left", "full", "left_semi", "left_anti")}
-    assert counts == {"inner": 3, "left": 5, "full": 6, "left_semi": 3, "left_anti": 2}
-    assert compound_join(users, salaries, "id", "sid", users["name"] == F.lit("bob")).count() == 1
+def test_only_whole_json_objects_and_decimal_numbers_are_read(spark):
+    texts = spark.createDataFrame([('{"a": 1}', "4.5"), ('{"a": 1} junk', "12d"), ('{"a": 1}, {"a": 2}', "NaN"), (None, "Infinity"), ("[1]", " -3e2 ")], "j string, n string")
+    rows = texts.select(json_decode("j", "a int").getField("a").alias("a"), parse_double("n").alias("n")).collect()
+    assert [(r["a"], r["n"]) for r in rows] == [(1, 4.5), (None, None), (None, None), (None, None), (None, -300.0)]
 
 
-def _records(spark, folder, payloads):
-    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key binary, msg_value binary"
-    rows = [("t", 0, i, dt.datetime(2025, 3, 1, tzinfo=UTC), None, bytearray(json.dumps(p).encode())) for i, p in enumerate(payloads)]
-    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
-    return spark.readStream.schema(schema).parquet(folder)
+def test_line_breaks_survive_a_csv_file(spark, scratch):
+    notes = [("Kestrel", "one\ntwo"), ("Osprey", "a\r\nb"), ("Merlin", 'say "ahoy"')]
+    write_csv(spark.createDataFrame(notes, "boat string, note string"), f"{scratch}/csv", header=True)
+    assert sorted(tuple(r) for r in scan_csv_header(spark, f"{scratch}/csv").collect()) == sorted(notes)
 
 
-def test_running_product_totals(spark, scratch):
-    stream = _records(spark, f"{scratch}/in", [{"product_id": "1000", "amount": 1000}, {"product_id": "1001", "amount": 1000},
-                                               {"product_id": "1000", "amount": 1000}, {"product_id": "1002", "amount": 300}])
-    totals = running_sum(decode_pos(stream, keep=[]), "product_id", "amount", "total")
-    run_until_caught_up(start(totals, f"{scratch}/ck", output_mode="complete",
-                              foreach_batch=complete_result_writer(f"{scratch}/out"), trigger={"availableNow": True}))
-    got = {r["product_id"]: r["total"] for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == {"1000": 2000, "1001": 1000, "1002": 300}
-
-
-def test_tumbling_window_totals_count_late_rows(spark, scratch):
-    payloads = [{"create_date": f"2025-03-01 {t}", "amount": a, "product_id": "p"} for t, a in
-                (("00:00:10", 1000), ("00:04:59", 1000), ("00:05:00", 300), ("00:10:30", 800), ("00:40:00", 1000), ("00:02:00", 1300))]
-    stream = decode_pos(_records(spark, f"{scratch}/in", payloads), keep=[]).where(F.col("create_date").isNotNull())
-    totals = windowed(stream, "create_date", "5 minutes", [F.sum("amount").alias("total")])
-    run_until_caught_up(start(totals, f"{scratch}/ck", output_mode="complete",
-                              foreach_batch=complete_result_writer(f"{scratch}/out"), trigger={"availableNow": True}))
-    got = {r["window_start"].strftime("%H:%M"): r["total"] for r in spark.read.parquet(f"{scratch}/out").collect()}
-    assert got == {"00:00": 3300, "00:05": 300, "00:10": 800, "00:40": 1000}
+def test_a_boat_moored_to_two_others_joins_their_groups(spark):
+    ropes = spark.createDataFrame([(4, 0), (6, 2), (6, 5), (5, 4), (9, 8)], "a long, b long")
+    groups = {r["node"]: r["group_id"] for r in connected_groups(ropes, "a", "b").collect()}
+    assert groups == {0: 0, 2: 0, 4: 0, 5: 0, 6: 0, 8: 8, 9: 8}
