@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm.byte_bpe import decode_tokens, encode_documents, tokenizer_from_ranks
+from rivulet.llm.byte_bpe import encode_documents, tokenizer_from_ranks
 from rivulet.llm.columns import without_ids
 from rivulet.llm.decontamination import benchmark_overlap
 from rivulet.llm.exact_dedup import exact_duplicates
@@ -47,8 +47,8 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, with a check that they decode to its text."""
     tokenizer = tokenizer_from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = decode_tokens(encode_documents(docs, tokenizer), tokenizer)
-    return decoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_documents(docs, tokenizer, decoded=True)
+    return encoded.select("doc_id", "n_tokens", "ids", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 STAGES = [

@@ -16,6 +16,9 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 from rivulet.llm.word_cache import CACHE_WORDS, WordCache
 from rivulet.llm.wordhash import slices
 
+# New words that the tokenizer gets as one text; its working memory is over 100 times their size.
+WORDS_AT_ONCE = 4_000
+
 
 def byte_characters() -> list[str]:
     """The printable character that stands for each byte value in vocabularies of this kind.
@@ -53,10 +56,8 @@ def tokenizer_from_ranks(ranks_file: str) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def token_table(tokenizer_json: str) -> list[bytes]:
+def token_table(tokenizer: Tokenizer) -> list[bytes]:
     """The bytes of each token, by id."""
-    tokenizer = Tokenizer.from_str(tokenizer_json)
     byte = {c: b for b, c in enumerate(byte_characters())}
     names = [tokenizer.id_to_token(i) or "" for i in range(max(tokenizer.get_vocab().values()) + 1)]
     # A special token's name may hold characters outside the table; it stands for itself.
@@ -74,7 +75,7 @@ class ByteCodec:
     def __init__(self, tokenizer_json: str, cache_words: int = CACHE_WORDS) -> None:
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.token_bytes = token_table(tokenizer_json)
+        self.token_bytes = token_table(self.tokenizer)
         self.lengths = np.array([len(b) for b in self.token_bytes])
         self.opens_word = np.array([b[:1] == b" " for b in self.token_bytes])
         self.words = WordCache(self._encode_words, size=cache_words)
@@ -86,11 +87,11 @@ class ByteCodec:
         for i, w in enumerate(words):
             one = w[:1] == " " and len(w) > 1 and " " not in w[1:] and not w[-1].isspace()
             (plain if one else others).append(i)
-        if plain:
-            ids = self._ids("".join(words[i] for i in plain))
+        for some in (plain[i : i + WORDS_AT_ONCE] for i in range(0, len(plain), WORDS_AT_ONCE)):
+            ids = self._ids("".join(words[i] for i in some))
             cuts = np.flatnonzero(self.opens_word[ids]) * 4
             raw = ids.tobytes()
-            for i, a, b in zip(plain, cuts.tolist(), [*cuts[1:].tolist(), len(raw)]):
+            for i, a, b in zip(some, cuts.tolist(), [*cuts[1:].tolist(), len(raw)]):
                 out[i] = raw[a:b]
         for i in others:
             out[i] = self._ids(words[i]).tobytes() if words[i] else b""
@@ -123,13 +124,16 @@ def codec(tokenizer_json: str, cache_words: int = CACHE_WORDS) -> ByteCodec:
 
 def encode_documents(
     docs: DataFrame, tokenizer: Tokenizer, id_col: str = "doc_id", text_col: str = "text", offsets: bool = False,
+    decoded: bool = False,
 ) -> DataFrame:
     """Token ids of each text.
 
     Returns one row per input row: the id, ``ids`` (little-endian unsigned 32-bit integers in one
     binary value), ``n_tokens`` and, with ``offsets``, the arrays ``token_start`` and ``token_end``
-    in characters of the text. A null text counts as empty and has no tokens; names of special
-    tokens inside a text are ordinary text. Other columns have no influence.
+    in characters of the text. With ``decoded``, the same task decodes the ids again, into the bytes
+    ``decoded``; that takes half the Python workers of a ``decode_tokens`` after it. A null text
+    counts as empty and has no tokens; names of special tokens inside a text are ordinary text. Other
+    columns have no influence.
     """
     table = docs.sparkSession.sparkContext.broadcast(tokenizer.to_str())
 
@@ -142,11 +146,15 @@ def encode_documents(
             if offsets:
                 spans = [own.offsets(t, i) for t, i in zip(texts, ids)]
                 columns |= {name: pa.array([s[k] for s in spans], pa.list_(pa.int32())) for k, name in enumerate(("token_start", "token_end"))}
+            if decoded:
+                columns["decoded"] = pa.array([join_tokens(own.token_bytes, i) for i in ids], pa.binary())
             yield pa.RecordBatch.from_pydict(columns)
 
     out = StructType().add("id", docs.schema[id_col].dataType).add("ids", BinaryType()).add("n_tokens", LongType())
     if offsets:
         out = out.add("token_start", ArrayType(IntegerType())).add("token_end", ArrayType(IntegerType()))
+    if decoded:
+        out = out.add("decoded", BinaryType())
     plain = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     return plain.mapInArrow(run, out).withColumnRenamed("id", id_col)
 
@@ -157,11 +165,11 @@ def decode_tokens(encoded: DataFrame, tokenizer: Tokenizer, ids_col: str = "ids"
     They are bytes, as a sequence that was cut may begin or end inside a character. ``decoded_text``
     is their text, with a replacement character for each such part.
     """
-    table = encoded.sparkSession.sparkContext.broadcast(tokenizer.to_str())
+    table = encoded.sparkSession.sparkContext.broadcast(token_table(tokenizer))
     names = [c for c in encoded.columns if c not in ("decoded", "decoded_text")]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = token_table(table.value)
+        tokens = table.value
         for batch in slices(batches, ids_col):
             raw = [None if i is None else join_tokens(tokens, i) for i in batch.column(ids_col).to_pylist()]
             text = [None if r is None else r.decode(errors="replace") for r in raw]

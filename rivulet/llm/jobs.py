@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from rivulet.llm.byte_bpe import decode_tokens, encode_documents, tokenizer_from_ranks
+from rivulet.llm.byte_bpe import encode_documents, tokenizer_from_ranks
 from rivulet.llm.chat_perspectives import rotate_perspectives
 from rivulet.llm.decontamination import benchmark_overlap
 from rivulet.llm.exact_dedup import exact_duplicates
@@ -80,8 +80,8 @@ def repeated_passages_cut(spark: SparkSession, sf_dir: str) -> DataFrame:
 def byte_bpe_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Encode every document with a many-language vocabulary, and decode it again."""
     tokenizer = tokenizer_from_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    decoded = decode_tokens(encode_documents(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer)
-    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    encoded = encode_documents(read_table(spark, sf_dir, "documents"), tokenizer, decoded=True)
+    return encoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def document_token_counts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import sentencepiece
 import tiktoken
 from tokenizers import Tokenizer
 
-from rivulet.llm.byte_bpe import ByteCodec, decode_tokens, encode_documents, tokenizer_from_ranks
+from rivulet.llm.byte_bpe import WORDS_AT_ONCE, ByteCodec, decode_tokens, encode_documents, tokenizer_from_ranks
 from rivulet.llm.token_counts import token_counts
 from rivulet.llm.token_files import pack, read_token_files, unpack, write_token_files
 from tests.llm.texts import passages, table
@@ -46,6 +46,15 @@ def test_ids_equal_those_of_the_rank_library_and_decode_to_the_text(spark, many_
     assert got == {i: (library.encode_ordinary(t or ""), t or "", t or "") for i, t in DOCS}
 
 
+def test_many_new_words_at_once_and_decoding_in_the_same_pass(spark, many_languages):
+    # Made-up words, more than the tokenizer gets as one text.
+    docs = [(1, " ".join(f"w{i * 7919}é" for i in range(3 * WORDS_AT_ONCE + 5))), (2, ""), (3, None)]
+    rows = {r["doc_id"]: r for r in encode_documents(table(spark, docs), many_languages, decoded=True).collect()}
+    many_languages.encode_special_tokens = True
+    assert np.frombuffer(rows[1]["ids"], "<u4").tolist() == many_languages.encode(docs[0][1]).ids
+    assert [bytes(rows[i]["decoded"]).decode() for i in (1, 2, 3)] == [docs[0][1], "", ""]
+
+
 def test_offsets_cover_the_text_and_split_characters_belong_to_all_their_tokens(spark, many_languages):
     docs = [(1, "añ 🙂🙂 漢字"), (2, ""), (3, None)]
     rows = {r["doc_id"]: r for r in encode_documents(table(spark, docs), many_languages, offsets=True).collect()}
