@@ -9,7 +9,7 @@ dropped. Replaying a topic in arrival order, record r is late when
 The running maximum over arrival order is computed as a parallel prefix: records are grouped
 into arrival buckets (one second by default), each bucket's maximum is carried forward over
 the small bucket table, and only the order inside one bucket needs a sorted window. The work
-is spread over all buckets; no global sort runs in one task, and the records are shuffled once.
+is spread over all buckets; no global sort runs in one task, and whole records are shuffled once.
 """
 
 from __future__ import annotations
@@ -37,24 +37,18 @@ def late_records(
         "window_end": w.end,
         "__bucket": F.floor(F.unix_micros(arrival) / F.lit(bucket_seconds * 1_000_000)),
     })
-    # Both windows share one partitioning by bucket, so the records are scanned, decoded and
-    # shuffled once: the running maximum inside each bucket, and each bucket's own maximum.
     within = Window.partitionBy("__bucket").orderBy(*arrival_order).rowsBetween(Window.unboundedPreceding, -1)
-    bucket = Window.partitionBy("__bucket")
-    ranked = timed.withColumns({
-        "__within": F.max(event_col).over(within),
-        "__bucket_max": F.max(event_col).over(bucket),
-    })
-    # One row per arrival second; carried forward over the earlier buckets in one small window.
+    ranked = timed.withColumn("__within", F.max(event_col).over(within))
+    # One row per arrival second, combined before its shuffle, carried forward in one small window.
     earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranked.select("__bucket", "__bucket_max").distinct()
+        timed.groupBy("__bucket").agg(F.max(event_col).alias("__bucket_max"))
         .select("__bucket", F.max("__bucket_max").over(earlier).alias("__carry"))
     )
     # Adaptive execution sees the bucket table's real size and broadcasts it when small.
     seen = ranked.join(carried, "__bucket").withColumn("__seen", F.greatest(F.col("__carry"), F.col("__within")))
     late = F.coalesce(F.col("window_end") <= F.col("__seen") - F.lit(delay), F.lit(False))
-    return seen.withColumn("late", late).drop("__bucket", "__carry", "__seen", "__within", "__bucket_max")
+    return seen.withColumn("late", late).drop("__bucket", "__carry", "__seen", "__within")
 
 
 def late_rows_per_window(records: DataFrame, event_col: str, arrival_order: list[str], delay: _dt.timedelta,

@@ -44,7 +44,7 @@ def pos_messages_validated_to(spark: SparkSession, raw: DataFrame, target: str)
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
     checked.write.mode("errorifexists").partitionBy("outcome").parquet(target)
-    valid = spark.read.parquet(target).where(F.col("outcome") == "valid")
+    valid = spark.read.schema(checked.schema).parquet(target).where(F.col("outcome") == "valid")
     return valid.select("kafka_partition", "kafka_offset", "product_id", "amount", "create_date")
 
 

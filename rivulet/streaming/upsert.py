@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 ARRIVAL = "arrival"
@@ -34,27 +35,27 @@ class KeyedStore:
         self.value = value
         self.policy = policy
 
-    def _changes(self, before_batch: int | None = None) -> DataFrame:
-        schema = f"{self.key} string, {self.value} timestamp, batch_id bigint"
+    def _changes(self) -> DataFrame:
+        types = self.base.schema
+        schema = StructType([types[self.key], types[self.value]]).add("batch_id", "long")
         try:
-            log = self.spark.read.parquet(self.changes_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], schema)
-        if before_batch is not None:
-            log = log.where(F.col("batch_id") < F.lit(before_batch))
-        return log
-
-    def _merged_values(self, before_batch: int | None = None) -> DataFrame:
-        log = self._changes(before_batch)
+            return self.spark.read.schema(schema).parquet(self.changes_path)
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)  # no batch has been written yet
+
+    def _merged_values(self) -> DataFrame:
+        log = self._changes()
         if self.policy == ARRIVAL:
             newest = F.max_by(F.col(self.value), F.col("batch_id"))
         else:
             newest = F.max(F.col(self.value))
         return log.groupBy(self.key).agg(newest.alias("__new"))
 
-    def current(self, before_batch: int | None = None) -> DataFrame:
-        """The store as of now (or as of just before ``before_batch``)."""
-        changes = self._merged_values(before_batch)
+    def current(self) -> DataFrame:
+        """The store as of now."""
+        changes = self._merged_values()
         joined = self.base.join(changes, self.key, "left")
         if self.policy == ARRIVAL:
             value = F.when(F.col("__new").isNotNull(), F.col("__new")).otherwise(F.col(self.value))
@@ -74,13 +75,6 @@ class KeyedStore:
 
         def write(batch: DataFrame, batch_id: int) -> None:
             latest = batch.groupBy(self.key).agg(F.max(self.value).alias(self.value))
-            if self.policy == EVENT_TIME:
-                stored = self.current(before_batch=batch_id).select(self.key, F.col(self.value).alias("__stored"))
-                latest = (
-                    latest.join(stored, self.key, "left")
-                    .where(F.col("__stored").isNull() | (F.col(self.value) > F.col("__stored")))
-                    .drop("__stored")
-                )
             latest.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
 
         return write

@@ -159,3 +159,10 @@ def test_pos_decoding_matches_rules_on_random_payloads(spark):
     df = spark.createDataFrame(payloads, "msg_value binary")
     got = [tuple(r) for r in decode_pos(df, keep=[]).collect()]
     assert got == expected
+
+
+def test_validating_an_empty_topic_gives_no_rows(spark, scratch):
+    from rivulet.plans.message_jobs import pos_messages_validated_to
+
+    schema = "topic string, kafka_partition int, kafka_offset long, kafka_ts timestamp, msg_key binary, msg_value binary"
+    assert pos_messages_validated_to(spark, spark.createDataFrame([], schema), f"{scratch}/out").collect() == []
