@@ -24,12 +24,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return spark
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Show timestamps in UTC, the zone of the event times (the jobs' results do not depend on it)."""
-    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
-
-
 def checkpoint_root(spark: SparkSession) -> str | None:
     """The shared folder the cluster names for checkpoints, or None when the session has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)

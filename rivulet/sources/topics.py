@@ -12,7 +12,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rivulet.functions.json import json_decode
 
@@ -88,11 +87,6 @@ def scan_keyed_table(spark: SparkSession, path_or_table: str, format: str = "par
     return spark.read.format(format).options(**options).load(path_or_table)
 
 
-def with_record_columns(df: DataFrame) -> DataFrame:
-    """Keep only the broker record columns, in their usual order."""
-    return df.select(*[F.col(c) for c in RECORD_COLUMNS if c in df.columns])
-
-
 # Broker topics behind each record table: point of sale, raw clickstream, login events, ad
 # impressions and clicks (one table, two topics), and plain text lines.
 DEFAULT_TOPICS = {
