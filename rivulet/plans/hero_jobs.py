@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, node_degree
+from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, influence, node_degree
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_single_csv
 from rivulet.sources.files import scan_csv_header
@@ -78,3 +78,17 @@ reach(hero, other) AS (
   SELECT r.hero, l.b FROM reach r JOIN links l ON l.a = r.other)
 SELECT hero, min(other) AS group_id FROM reach GROUP BY hero
 """
+
+
+def hero_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heroes per connected group over the main and the side links together, largest group first."""
+    links = _edges(spark, base_dir).select("hero1", "hero2")
+    links = links.unionByName(read_table(spark, base_dir, "hero_side_edges").select("hero1", "hero2"))
+    groups = connected_groups(links, "hero1", "hero2", "hero", "group_id")
+    sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("heroes"))
+    return sizes.orderBy(F.col("heroes").desc(), F.col("group_id"))
+
+
+def hero_influence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of influence per hero, where a link from an influential hero weighs more (PageRank)."""
+    return influence(_edges(spark, base_dir), "hero1", "hero2", "hero", "influence")

@@ -17,8 +17,8 @@ from rivulet.operators.lateness import late_rows_per_window
 from rivulet.functions.values import utc_date, utc_hour_start
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_snapshot
-from rivulet.sources.tables import read_table
-from rivulet.sources.topics import record_table
+from rivulet.sources.tables import read_table, table_path
+from rivulet.sources.topics import record_table, scan_keyed_table
 from rivulet.streaming.aggregates import windowed
 from rivulet.streaming.joins import enrich_from_table
 
@@ -330,3 +330,16 @@ def user_store_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
     store = read_table(spark, base_dir, "user_logins")
     label = _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d")
     return user_store_snapshot_to(spark, store, f"{work_dir(spark, 'user_store_snapshot')}/snapshots", label)
+
+
+def dormant_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users of the keyed store without a single login record, whatever the record's time."""
+    users = scan_keyed_table(spark, table_path(base_dir, "user_logins")).select("login_id", "user_name", "last_login")
+    seen = decode_login(record_table(spark, base_dir, "login_msgs")).select("login_id").distinct()
+    return users.join(seen, "login_id", "left_anti")
+
+
+DORMANT_ACCOUNTS_SQL = f"""
+SELECT login_id, user_name, last_login FROM user_logins u
+WHERE NOT EXISTS (SELECT 1 FROM ({LOGINS_DECODED_SQL}) l WHERE l.login_id = u.login_id)
+"""

@@ -15,7 +15,7 @@ from rivulet.operators.joins import compound_join, equi_join, lookup
 from rivulet.operators.sql import sql_over_views
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_csv
-from rivulet.sources.files import parse_delimited, read_csv_typed, scan_csv_header
+from rivulet.sources.files import parse_delimited, profile_csv, read_csv_typed, scan_csv_header
 from rivulet.sources.tables import read_table
 
 PEOPLE_COLUMNS = ["person_id", "name", "age", "country", "email", "occupation_id", "salary", "compensation",
@@ -355,3 +355,10 @@ INCOME_LINE_FIELDS = [("name", "string"), ("country", "string"), ("email", "stri
 def parse_income_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Pipe-separated income lines to typed rows by position; bad numbers become NULL."""
     return parse_delimited(lines, "|", INCOME_LINE_FIELDS, line_col="value", strict=strict)
+
+
+def people_csv_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The people export as CSV with a header, profiled column by column."""
+    target = f"{work_dir(spark, 'people_csv_profile')}/csv"
+    write_csv(_people(spark, base_dir), target, header=True)
+    return profile_csv(spark, target)

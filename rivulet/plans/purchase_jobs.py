@@ -101,3 +101,85 @@ PURCHASES_WITHOUT_BUYER_SQL = """
 SELECT customer_name, price FROM purchases p
 WHERE NOT EXISTS (SELECT 1 FROM people q WHERE q.name IS NOT DISTINCT FROM p.customer_name)
 """
+
+
+def revenue_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per country of the buyer. A name that no person has, or that people of several
+    countries share, counts under country NULL, so no purchase is lost.
+
+    Both tables are reduced to one row per name before they meet.
+    """
+    spend = read_table(spark, base_dir, "purchases").groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
+    )
+    homes = read_table(spark, base_dir, "people").groupBy("name").agg(
+        F.min("country").alias("first_country"), F.max("country").alias("last_country")
+    )
+    country = F.when(F.col("first_country") == F.col("last_country"), F.col("first_country"))
+    buyers = pair_join(spend, homes, "customer_name", "name", how="left").withColumn("country", country)
+    return buyers.groupBy("country").agg(
+        F.count(F.lit(1)).alias("customers"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
+    )
+
+
+REVENUE_BY_COUNTRY_SQL = """
+WITH homes AS (
+  SELECT name, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country FROM people GROUP BY name)
+SELECT h.country, count(DISTINCT p.customer_name) + max((p.customer_name IS NULL)::INT) AS customers,
+       count(*)::BIGINT AS purchases, sum(p.price)::BIGINT AS revenue
+FROM purchases p LEFT JOIN homes h ON p.customer_name IS NOT DISTINCT FROM h.name GROUP BY h.country
+"""
+
+
+def people_spend_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every person with the purchases made under their name; people who bought nothing stay, and
+    people who share a name each show its full total."""
+    spend = read_table(spark, base_dir, "purchases").groupBy("customer_name").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("total_spent")
+    )
+    people = read_table(spark, base_dir, "people").select("person_id", "name", "country")
+    joined = pair_join(spend, people, "customer_name", "name", how="right")
+    return joined.select(
+        "person_id", "name", "country", F.coalesce("purchases", F.lit(0).cast("bigint")).alias("purchases"), "total_spent"
+    )
+
+
+PEOPLE_SPEND_TOTALS_SQL = """
+SELECT p.person_id, p.name, p.country, coalesce(s.purchases, 0)::BIGINT AS purchases, s.total_spent
+FROM people p LEFT JOIN (
+  SELECT customer_name, count(*) AS purchases, sum(price)::BIGINT AS total_spent FROM purchases GROUP BY customer_name) s
+ON p.name IS NOT DISTINCT FROM s.customer_name
+"""
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products with at least one customer in common, and the share of their customers
+    that bought both.
+
+    The work follows the pairs that customers really bought; a customer with very many products is
+    split over tasks by adaptive execution.
+    """
+    named = read_table(spark, base_dir, "purchases").where(F.col("customer_name").isNotNull())
+    bought = named.select("customer_name", "product_id").distinct()
+    a = bought.withColumnRenamed("product_id", "product_a")
+    b = bought.withColumnRenamed("product_id", "product_b")
+    pairs = a.join(b, "customer_name").where(F.col("product_a") < F.col("product_b"))
+    both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    buyers_a = buyers.select(F.col("product_id").alias("product_a"), F.col("buyers").alias("buyers_a"))
+    buyers_b = buyers.select(F.col("product_id").alias("product_b"), F.col("buyers").alias("buyers_b"))
+    either = F.col("buyers_a") + F.col("buyers_b") - F.col("customers")
+    return both.join(buyers_a, "product_a").join(buyers_b, "product_b").select(
+        "product_a", "product_b", "customers", (F.col("customers") / either).alias("overlap")
+    )
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT customer_name, product_id FROM purchases WHERE customer_name IS NOT NULL),
+buyers AS (SELECT product_id, count(*) AS n FROM bought GROUP BY product_id),
+both_bought AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*)::BIGINT AS customers
+  FROM bought a JOIN bought b ON a.customer_name = b.customer_name AND a.product_id < b.product_id GROUP BY 1, 2)
+SELECT product_a, product_b, customers, customers::DOUBLE / (x.n + y.n - customers) AS overlap
+FROM both_bought JOIN buyers x ON x.product_id = product_a JOIN buyers y ON y.product_id = product_b
+"""

@@ -27,13 +27,15 @@ from rivulet.operators.messages import (
 )
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table, stream_table
-from rivulet.functions.json import payload_text
-from rivulet.sources.topics import KafkaTopics, record_stream, stream_json_files
+from rivulet.functions.json import json_decode, payload_text
+from rivulet.functions.text import strip_whitespace
+from rivulet.sources.topics import KafkaTopics, record_stream, stream_json_files, stream_lines
 from rivulet.streaming.aggregates import running_sum, windowed
+from rivulet.streaming.corrections import CorrectedTotals
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import match_on_key, match_within
 from rivulet.streaming.sinks import (
-    batch_folder_writer, complete_result_writer, latest_per_key, read_batch_folders, run_until_caught_up,
+    batch_folder_writer, changed_rows_writer, complete_result_writer, latest_per_key, read_batch_folders, run_until_caught_up,
     start,
 )
 from rivulet.streaming.upsert import ARRIVAL, EVENT_TIME, KeyedStore
@@ -73,7 +75,8 @@ def start_pos_running_totals_update_mode(
     """Running product totals in update mode: each trigger appends only the products that changed."""
     pos = decode_pos(record_stream(spark, source_dir, "pos_msgs", files_per_trigger), keep=[])
     totals = running_sum(pos, "product_id", "amount", "total_amount")
-    return start(totals, checkpoint, output_mode="update", foreach_batch=batch_folder_writer(log), trigger=trigger)
+    return start(totals, checkpoint, output_mode="update",
+                 foreach_batch=changed_rows_writer(log, ["product_id"]), trigger=trigger)
 
 
 def pos_running_totals_update_mode(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,6 +169,41 @@ def login_window_users_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def start_login_bursts_sliding(
+    spark: SparkSession, source_dir: str | KafkaTopics, log: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """Logins per user in 5-minute windows that start every 2 minutes, late ones included. Each
+    trigger appends only the windows that it changed."""
+    logins = decode_login(record_stream(spark, source_dir, "login_msgs", files_per_trigger)).where(
+        F.col("login_id").isNotNull() & F.col("create_date").isNotNull()
+    )
+    counts = windowed(logins, "create_date", "5 minutes", [F.count(F.lit(1)).alias("logins")], slide="2 minutes", keys=["login_id"])
+    return start(counts, checkpoint, output_mode="update", foreach_batch=batch_folder_writer(log), trigger=trigger)
+
+
+def login_bursts_sliding(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: logins per user and overlapping window, to spot bursts."""
+    _, log, ckpt = _paths(spark, "login_bursts_sliding")
+    run_until_caught_up(start_login_bursts_sliding(spark, base_dir, log, ckpt, BOUNDED))
+    return latest_per_key(spark, log, ["login_id", "window_start"])
+
+
+def pos_corrected_totals(spark: SparkSession, root: str) -> CorrectedTotals:
+    """The tables of :func:`start_pos_late_corrections` under ``root``."""
+    return CorrectedTotals(spark, root, "create_date", "amount", "5 minutes", _dt.timedelta(minutes=10))
+
+
+def start_pos_late_corrections(
+    spark: SparkSession, source_dir: str | KafkaTopics, root: str, checkpoint: str,
+    trigger: dict | None = None, files_per_trigger: int | None = None,
+) -> StreamingQuery:
+    """5-minute sales totals that close after 10 minutes, with the records that come later in a side
+    table. ``pos_corrected_totals(spark, root).corrected()`` gives the totals with nothing lost."""
+    return start(_timed_pos(spark, source_dir, files_per_trigger), checkpoint, output_mode="append",
+                 foreach_batch=pos_corrected_totals(spark, root).write, trigger=trigger)
+
+
 # ---- enrichment and upserts -----------------------------------------------------------------
 
 def _enriched_login_stream(spark, source_dir, users: DataFrame, files_per_trigger=None) -> DataFrame:
@@ -270,6 +308,29 @@ def clickstream_reshape_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(f"{topics}/{TRANSFORMED_TOPIC}")
 
 
+UNIQUE_TOPIC = "pos_unique"
+
+
+def start_pos_topic_without_retries(
+    spark: SparkSession, source_dir: str | KafkaTopics, topic_root: str, checkpoint: str,
+    trigger: dict | None = None, topic: str = UNIQUE_TOPIC, topic_format: str = "parquet",
+    files_per_trigger: int | None = None, **options,
+) -> StreamingQuery:
+    """The point-of-sale topic republished with every payload once, byte for byte and without a key.
+    The payloads already sent are state of the query, so a retry is recognised however late it comes."""
+    records = record_stream(spark, source_dir, "pos_msgs", files_per_trigger).where(F.col("msg_value").isNotNull())
+    messages = records.select(F.lit(None).cast("binary").alias("key"), F.col("msg_value").alias("value"))
+    return start(messages.dropDuplicates(["value"]), checkpoint, output_mode="append", trigger=trigger,
+                 **_topic_sink_options(topic_root, topic, topic_format, options))
+
+
+def pos_topic_without_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bounded run: the messages on the output topic after the whole point-of-sale topic."""
+    _, topics, ckpt = _paths(spark, "pos_topic_without_retries")
+    run_until_caught_up(start_pos_topic_without_retries(spark, base_dir, topics, ckpt, BOUNDED))
+    return spark.read.parquet(f"{topics}/{UNIQUE_TOPIC}")
+
+
 def start_clickstream_fan_out(
     spark: SparkSession, source_dir: str | KafkaTopics, json_folder: str, topic_root: str,
     checkpoint_root: str, trigger: dict | None = None, topic: str = TRANSFORMED_TOPIC,
@@ -422,6 +483,26 @@ def stream_word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+READING_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+
+
+def start_station_board(
+    spark: SparkSession, folder: str, sink: str, checkpoint: str, trigger: dict | None = None, **options,
+) -> StreamingQuery:
+    """Lines, valid readings, coldest and warmest reading per weather station, from text files that
+    arrive in ``folder``. A line is a JSON object with ``station`` and ``temp_f_text``; copies of the
+    header are left out. The complete board is written on each trigger."""
+    lines = stream_lines(spark, folder, lineSep="\n", **options)
+    rows = lines.select(json_decode("value", "station string, temp_f_text string").alias("line")).select("line.*")
+    text = strip_whitespace(F.col("temp_f_text"))
+    reading = F.when(text.rlike(READING_TEXT), text.try_cast("double"))
+    board = rows.where("station != 'station'").withColumn("reading", reading).groupBy("station").agg(
+        F.count(F.lit(1)).alias("lines"), F.count("reading").alias("readings"),
+        F.min("reading").alias("coldest_f"), F.max("reading").alias("warmest_f"),
+    )
+    return start(board, checkpoint, output_mode="complete", foreach_batch=complete_result_writer(sink), trigger=trigger)
+
+
 CLICKSTREAM_FILE_SCHEMA = "city string, domain string, event string"
 
 
@@ -471,6 +552,15 @@ SELECT u.login_id, u.user_name,
 FROM user_logins u LEFT JOIN ({KEPT_LOGINS_SQL}) k ON u.login_id = k.login_id
 """
 POS_BATCHES_TO_TABLE_SQL = f"SELECT kafka_partition, kafka_offset, product_id, amount, create_date FROM ({POS_DECODED_SQL})"
+LOGIN_BURSTS_SLIDING_SQL = f"""
+SELECT login_id, window_start, window_start + INTERVAL 5 MINUTE AS window_end, count(*)::BIGINT AS logins
+FROM (SELECT login_id, create_date, time_bucket(INTERVAL 2 MINUTE, create_date) - to_minutes(2 * k) AS window_start
+      FROM ({LOGINS_DECODED_SQL}), range(0, 3) r(k) WHERE login_id IS NOT NULL AND create_date IS NOT NULL)
+WHERE create_date < window_start + INTERVAL 5 MINUTE GROUP BY login_id, window_start
+"""
+POS_TOPIC_WITHOUT_RETRIES_SQL = """
+SELECT DISTINCT NULL::BLOB AS key, msg_value AS value FROM pos_msgs WHERE msg_value IS NOT NULL
+"""
 CLICKSTREAM_RESHAPE_STREAM_SQL = CLICKSTREAM_RESHAPE_BATCH_SQL
 CLICKSTREAM_FAN_OUT_SQL = CLICKSTREAM_DECODED_SQL
 IMPRESSION_CLICK_MATCHES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.functions.text import empty_to_null, split_literal
+from rivulet.functions.values import parse_double
 
 CORRUPT_COLUMN = "_corrupt_record"
 
@@ -33,6 +34,33 @@ def scan_csv_infer(spark: SparkSession, path: str, **options) -> DataFrame:
     return spark.read.options(header=True, inferSchema=True, **{**CSV_READ_OPTIONS, **options}).csv(path)
 
 
+def profile_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One row per column of a CSV with a header: its place, the type that holds all its values, how
+    many rows have a value, how many have none or an empty one, and the number of distinct texts.
+
+    Equal texts of a column are counted together before they are shuffled.
+    """
+    text, typed = scan_csv_header(spark, path), scan_csv_infer(spark, path)
+    entries = F.array(*[F.struct(F.lit(i).alias("position"), F.col(f"`{c}`").alias("value")) for i, c in enumerate(text.columns, 1)])
+    counts = text.select(F.inline(entries)).groupBy("position", "value").count()
+    filled = F.col("value") != ""
+    # Type inference takes '12d' for a number.
+    odd_number = filled & parse_double("value").isNull() & ~F.lower("value").isin("nan", "inf", "infinity", "-inf", "-infinity")
+    stats = counts.groupBy("position").agg(
+        F.sum(F.when(filled, F.col("count"))).alias("filled"), F.sum("count").alias("rows"),
+        F.count_if(filled).alias("distinct_values"), F.coalesce(F.bool_or(odd_number), F.lit(False)).alias("odd"),
+    )
+    columns = [(f.name, i, f.dataType.simpleString()) for i, f in enumerate(typed.schema.fields, 1)]
+    named = spark.createDataFrame(columns, "column_name string, position int, inferred_type string")
+    inferred = F.when((F.col("inferred_type") == "double") & F.col("odd"), "string").otherwise(F.col("inferred_type"))
+    zero = F.lit(0).cast("bigint")
+    return named.join(stats, "position", "left").select(
+        "column_name", "position", inferred.alias("inferred_type"), F.coalesce("filled", zero).alias("filled"),
+        (F.coalesce("rows", zero) - F.coalesce("filled", zero)).alias("missing"),
+        F.coalesce("distinct_values", zero).alias("distinct_values"),
+    )
+
+
 def read_csv_typed(spark: SparkSession, path: str, schema: T.StructType | str, header: bool = False, **options) -> DataFrame:
     """CSV with a declared schema, in the dialect :func:`rivulet.sinks.files.write_csv` writes."""
     return spark.read.schema(schema).options(header=header, **{**CSV_READ_OPTIONS, **options}).csv(path)

@@ -82,6 +82,26 @@ def batch_folder_writer(path: str) -> BatchWriter:
     return write
 
 
+def changed_rows_writer(path: str, keys: list[str]) -> BatchWriter:
+    """For update mode: like :func:`batch_folder_writer`, without the rows that equal the last one
+    written for their key. Only the log rows of the batch's own keys are compared."""
+    write = batch_folder_writer(path)
+
+    def write_changed(batch: DataFrame, batch_id: int) -> None:
+        if batch_id == 0:
+            return write(batch, batch_id)
+        batch = batch.persist()
+        log = batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(path)
+        touched = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
+        same_key = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+        last = _latest(log.where(F.col("batch_id") < batch_id).join(touched, same_key, "left_semi"), keys)
+        last = last.select(*[F.col(c).alias(f"__{c}") for c in last.columns])
+        write(batch.join(last, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in batch.columns], "left_anti"), batch_id)
+        batch.unpersist()
+
+    return write_changed
+
+
 def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Rows written by :func:`batch_folder_writer`, without the batch column."""
     reader = spark.read
@@ -96,7 +116,10 @@ def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """From an update log written by :func:`batch_folder_writer`, each key's row from its last batch."""
-    log = spark.read.parquet(path)
+    return _latest(spark.read.parquet(path), keys)
+
+
+def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     last = F.max_by(F.struct(*values), F.col("batch_id"))
     return log.groupBy(*keys).agg(last.alias("__last")).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
