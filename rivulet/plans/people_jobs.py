@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,32 +75,27 @@ def occupation_counts_named(spark: SparkSession, base_dir: str) -> DataFrame:
     return named.select("occupation_id", "occupation_name", "people").orderBy(F.col("people").desc(), "occupation_id")
 
 
-# A lookup shipped to the Python function must stay this small; larger ones are joined instead.
-UDF_LOOKUP_MAX_ROWS = 10_000
+def composed_text(value: str | None) -> str | None:
+    """``value`` with accented letters as single characters (Unicode form NFC), so that names typed
+    on different systems compare equal. Spark has no such function."""
+    return None if value is None else unicodedata.normalize("NFC", value)
 
 
 def occupation_counts_udf(spark: SparkSession, base_dir: str) -> DataFrame:
-    """People per occupation code, named by a Python function over the lookup table, with NULL for
-    a NULL or unknown code instead of failing.
+    """People per occupation code with the occupation's name in one Unicode form, NULL for a NULL or
+    unknown code.
 
-    People are counted per code first, so the function runs once per distinct code. The lookup is
-    sent to the executors as a broadcast variable only after its row count is checked; a larger
-    lookup is joined instead.
+    People are counted per code first, so the Python function runs once per distinct code.
     """
     counts = _people(spark, base_dir).groupBy("occupation_id").agg(F.count(F.lit(1)).alias("people"))
     occupations = read_table(spark, base_dir, "occupations")
-    rows = occupations.select("occupation_id", "occupation_name").limit(UDF_LOOKUP_MAX_ROWS + 1).collect()
-    if len(rows) > UDF_LOOKUP_MAX_ROWS:
-        named = lookup(counts, occupations, "occupation_id", "occupation_id", "occupation_name", on_missing="null")
-    else:
-        names = spark.sparkContext.broadcast({r["occupation_id"]: r["occupation_name"] for r in rows})
-        label = python_column(lambda code: names.value.get(code), "occupation_id")
-        named = counts.withColumn("occupation_name", label)
-    return named.select("occupation_id", "occupation_name", "people").orderBy(F.col("people").desc(), "occupation_id")
+    named = lookup(counts, occupations, "occupation_id", "occupation_id", "occupation_name", on_missing="null")
+    name = python_column(composed_text, "occupation_name").alias("occupation_name")
+    return named.select("occupation_id", name, "people").orderBy(F.col("people").desc(), "occupation_id")
 
 
 OCCUPATION_COUNTS_UDF_SQL = """
-SELECT p.occupation_id, o.occupation_name, count(*)::BIGINT AS people
+SELECT p.occupation_id, nfc_normalize(o.occupation_name) AS occupation_name, count(*)::BIGINT AS people
 FROM people p LEFT JOIN occupations o ON p.occupation_id = o.occupation_id GROUP BY 1, 2
 """
 

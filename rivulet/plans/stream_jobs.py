@@ -398,29 +398,22 @@ def start_impression_click_within_5min(
 ) -> StreamingQuery:
     """Each impression with every click on its uuid within [t, t + 5 min]; an impression without
     one is emitted once with NULL click fields after the watermark (5 minutes on both sides)
-    passes its bound. Impressions that can never match (no uuid or no time) skip the join state."""
+    passes its bound. Impressions that can never match (no uuid or no time) come out at once."""
     impr_records = record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "impression")
     click_records = record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "click")
     if heartbeat_dir is not None:
         beats = heartbeat_folder(spark, heartbeat_dir, impr_records.schema)
         impr_records, click_records = impr_records.unionByName(beats), click_records.unionByName(beats)
     impr = decode_impressions(impr_records)
-    joinable = impr.where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
     clicks = decode_clicks(click_records).where(F.col("uuid").isNotNull() & F.col("create_date").isNotNull())
     joined = match_within(
-        joinable, clicks, "uuid", "create_date", "create_date", CLICK_WINDOW, "5 minutes", "5 minutes", "left"
+        impr, clicks, "uuid", "create_date", "create_date", CLICK_WINDOW, "5 minutes", "5 minutes", "left"
     )
-    columns = ["placement_id", "impr_uuid", "impr_date", "campaign", "click_date"]
-    matched = joined.select(
+    out = joined.select(
         F.col("l.placement_id").alias("placement_id"), F.col("l.uuid").alias("impr_uuid"),
         F.col("l.create_date").alias("impr_date"), F.col("l.campaign").alias("campaign"),
         F.col("r.create_date").alias("click_date"),
     )
-    never = impr.where(F.col("uuid").isNull() | F.col("create_date").isNull()).select(
-        "placement_id", F.col("uuid").alias("impr_uuid"), F.col("create_date").alias("impr_date"), "campaign",
-        F.lit(None).cast("timestamp").alias("click_date"),
-    )
-    out = matched.unionByName(never).select(*columns)
     # Heartbeat rows are removed in the writer: a filter in the plan would be pushed below the
     # watermark and stop the heartbeat from moving event time.
     return start(out, checkpoint, output_mode="append", foreach_batch=_without_heartbeats(sink), trigger=trigger)

@@ -34,7 +34,8 @@ def match_within(
 ) -> DataFrame:
     """Each left row with every right row of the same key whose time lies in
     ``[left_time, left_time + within]``. In a stream, a left row without a match is emitted
-    NULL-padded once the watermark passes its bound, and state behind the watermark is dropped.
+    NULL-padded once the watermark passes its bound, and state behind the watermark is dropped. A
+    left row without a key or a time can never match: it is emitted at once and not kept as state.
 
     Rows are also matched on a time bucket of width ``within`` (a right row is copied to its own
     bucket and the one before, the only ones whose left rows it can match), so a busy key does
@@ -49,7 +50,8 @@ def match_within(
         .alias("r")
     )
     cond = (
-        (F.col(f"l.{key}") == F.col(f"r.{key}"))
+        F.col(f"l.{key}").isNotNull() & F.col(f"l.{left_time}").isNotNull()
+        & (F.col(f"l.{key}") == F.col(f"r.{key}"))
         & (F.col("l.__b") == F.col("r.__b"))
         & (F.col(f"r.{right_time}") >= F.col(f"l.{left_time}"))
         & (F.col(f"r.{right_time}") <= F.col(f"l.{left_time}") + F.lit(within))

@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -91,7 +92,7 @@ def changed_rows_writer(path: str, keys: list[str]) -> BatchWriter:
         if batch_id == 0:
             return write(batch, batch_id)
         batch = batch.persist()
-        log = batch.sparkSession.read.schema(batch.schema.add("batch_id", "long")).parquet(path)
+        log = batch.sparkSession.read.schema(StructType([*batch.schema.fields]).add("batch_id", "long")).parquet(path)
         touched = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
         same_key = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
         last = _latest(log.where(F.col("batch_id") < batch_id).join(touched, same_key, "left_semi"), keys)

@@ -3,7 +3,7 @@ from collections import defaultdict, deque
 
 import pytest
 
-from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, node_degree
+from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, influence, node_degree
 
 
 def _random_edges(seed, n_nodes=40, n_edges=60):
@@ -89,3 +89,27 @@ def test_adjacency_and_degree(spark):
     assert adj == {"A": ["A", "B", "C"], "B": ["KAKA, JR."], "C ": ["A"]}
     deg = {r["node"]: r["degree"] for r in node_degree(df, "hero1", "hero2").collect()}
     assert deg == {"A": 3, "B": 1, "C ": 1}
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_influence_solves_its_equations(spark, seed):
+    edges = _random_edges(seed)
+    links = set(edges)
+    nodes = {n for e in links for n in e}
+    out = defaultdict(list)
+    for a, b in links:
+        out[a].append(b)
+    exact = dict.fromkeys(nodes, 1 / len(nodes))
+    for _ in range(200):
+        unlinked = sum(v for n, v in exact.items() if n not in out)
+        new = dict.fromkeys(nodes, (0.15 + 0.85 * unlinked) / len(nodes))
+        for a, targets in out.items():
+            for b in targets:
+                new[b] += 0.85 * exact[a] / len(targets)
+        exact = new
+    got = {r["node"]: r["influence"] for r in influence(spark.createDataFrame(edges, "a string, b string"), "a", "b").collect()}
+    assert got == pytest.approx(exact, rel=1e-3)
+
+
+def test_influence_of_no_edges(spark):
+    assert influence(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from rivulet.sinks.files import publish, write_csv, write_single_csv, write_snapshot, write_text
-from rivulet.sources.files import parse_delimited, read_csv_typed, scan_csv_header, scan_csv_schema, scan_text
+from rivulet.sources.files import parse_delimited, profile_csv, read_csv_typed, scan_csv_header, scan_csv_schema, scan_text
 from rivulet.sources.topics import scan_topic
 
 
@@ -110,3 +110,14 @@ def test_csv_round_trip_on_random_text(spark, scratch):
     write_csv(df, f"{scratch}/r", header=True)
     back = sorted(tuple(r) for r in scan_csv_header(spark, f"{scratch}/r").collect())
     assert back == sorted(rows)
+
+
+def test_csv_profile(spark, scratch):
+    # Made-up rows: the same number written in three ways, a number with a suffix, gaps and a line break.
+    rows = [("7", "1.5", "a\nb", 3), ("07", "12d", "", None), (" 7", None, None, 3), ("7", "2", "a\nb", 4)]
+    write_csv(spark.createDataFrame(rows, "a string, b string, c string, n int"), f"{scratch}/c", header=True)
+    got = {r["column_name"]: tuple(r)[1:] for r in profile_csv(spark, f"{scratch}/c").collect()}
+    assert got["b"] == (2, "string", 3, 1, 3)
+    assert got["c"] == (3, "string", 2, 2, 1)
+    assert got["n"] == (4, "int", 3, 1, 2)
+    assert got["a"][0] == 1 and got["a"][2:] == (4, 0, 3)
