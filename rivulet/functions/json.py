@@ -17,12 +17,13 @@ def payload_text(c: str | Column = "msg_value") -> Column:
 
 def json_decode(c: str | Column, schema: str) -> Column:
     """JSON text or bytes to a struct. Text that is not one JSON object, also one with something
-    behind it, gives NULL fields; a field that does not fit
-    its type (a quoted number for an int, a number past 32 bits) is NULL on its own, and a JSON
-    number read into a text field keeps its digits."""
+    behind it, gives NULL fields; a field that does not fit its type (a quoted number for an int, a
+    number past 32 bits) is NULL on its own, and a JSON number read into a text field keeps its digits."""
     # Read as the only element of a list: the parser would ignore what follows a bare object.
     found = F.from_json(F.concat(F.lit("["), _col(c).cast("string"), F.lit("]")), f"array<struct<{schema}>>")
-    return F.when(F.size(found) == 1, F.get(found, F.lit(0)))
+    # The list is named once, in a filter, so that each text is parsed once.
+    single = F.filter(F.array(found), lambda elements: F.size(elements) == 1)
+    return F.get(F.get(single, F.lit(0)), F.lit(0))
 
 
 def json_fields(c: str | Column) -> Column:
