@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 import re
 import unicodedata
+from array import array
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -27,8 +28,6 @@ from rivulet.session import ensure_checkpoint_dir
 
 # Labelled documents that the lexicon is learned from, about; from more, an even share is taken.
 FIT_ROWS = 20_000
-# Size of the lexicon and of its exceptions; the entries with the most evidence stay.
-MAX_ENTRIES = 5_000
 MIN_PREFIX, MAX_PREFIX = 3, 12
 # An entry needs this log-odds of a toxic document against a clean one, this share of toxic ones
 # among its documents, and this many toxic ones that no stronger entry explains.
@@ -110,14 +109,15 @@ def fit_lexicon(
     """Learn a lexicon from the documents that ``labels`` marks 1 (toxic) or 0.
 
     About ``FIT_ROWS`` of the labelled ids are used, chosen by a hash of the id, so the labels can be
-    sent to where the documents are. Rows without an id or a label are left out; without any toxic
-    document the lexicon is empty.
+    sent to where the documents are. Copies of a text count once. Rows without an id or a label are left
+    out; without any toxic document the lexicon is empty.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id IS NOT NULL AND label IN (0, 1)")
     share = min(1.0, FIT_ROWS / max(known.count(), 1))
     chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
-    counts = texts.select("text", "label").mapInArrow(_phrase_counts, "phrase string, toxic long, clean long")
+    texts = texts.select("text", "label").distinct()
+    counts = texts.mapInArrow(_phrase_counts, "phrase string, toxic long, clean long")
     totals = counts.groupBy("phrase").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     # Words seen once or twice cannot enter the lexicon; what is left is small and read three times.
     ensure_checkpoint_dir(docs.sparkSession)
@@ -131,20 +131,17 @@ def fit_lexicon(
     whole = F.col("phrase").endswith(" ")
     sure = (F.col("weight") >= MIN_WEIGHT) & (F.col("toxic") >= MIN_SHARE * (F.col("toxic") + F.col("clean")))
     strength = F.desc(F.col("toxic") * F.col("weight"))
-    top = scored.where(~whole & sure).orderBy(strength, F.desc(F.length("phrase")), "phrase").limit(MAX_ENTRIES).collect()
+    top = scored.where(~whole & sure).orderBy(strength, F.desc(F.length("phrase")), "phrase").collect()
     top = _longest(top)
-    # The entries of each toxic document of the sample: at most FIT_ROWS short lists.
-    held = texts.where("label = 1").select("text").mapInArrow(_entries_held([r["phrase"] for r in top]), "entries array<int>").collect()
-    weights = {top[k]["phrase"]: top[k]["weight"] for k in explaining([r["entries"] for r in held])}
+    # The entries of each toxic text of the sample, kept in Arrow's compact form.
+    held = texts.where("label = 1").select("text").mapInArrow(_entries_held([r["phrase"] for r in top]), "entries array<int>").toArrow()
+    weights = {top[k]["phrase"]: top[k]["weight"] for k in explaining(x.as_py() for x in held["entries"])}
     begins = docs.sparkSession.createDataFrame([(p,) for p in weights], "beginning string")
     sizes_to_try = F.sequence(F.lit(MIN_PREFIX + 1), F.lit(MAX_PREFIX + 1))
     harmless = scored.where(whole & (F.col("clean") > 1) & (F.col("weight") < 0))
     harmless = harmless.withColumn("beginning", F.explode(F.transform(sizes_to_try, lambda n: F.col("phrase").substr(F.lit(1), n))))
-    excused = (
-        harmless.join(F.broadcast(begins), "beginning", "left_semi").groupBy("phrase").agg(F.max("clean").alias("clean"))
-        .orderBy(F.desc("clean"), "phrase").limit(MAX_ENTRIES).collect()
-    )
-    return Lexicon(weights, [r["phrase"] for r in excused])
+    excused = harmless.join(F.broadcast(begins), "beginning", "left_semi").select("phrase").distinct().collect()
+    return Lexicon(weights, sorted(r["phrase"] for r in excused))
 
 
 def _longest(entries: list[Row]) -> list[Row]:
@@ -154,14 +151,14 @@ def _longest(entries: list[Row]) -> list[Row]:
     return [r for r in entries if r["phrase"] not in shorter]
 
 
-def explaining(documents: list[list[int]]) -> list[int]:
+def explaining(documents: Iterable[list[int]]) -> list[int]:
     """The entries, strongest (lowest) first, that ``MIN_TOXIC`` documents hold without holding three
     stronger ones.
 
-    Copies of one toxic text share all their words; this keeps those that have nothing to do with
-    its being toxic out of the lexicon.
+    Near copies of one toxic text share most of their words; this keeps those that have nothing to do
+    with its being toxic out of the lexicon. What is left is no more than there are documents.
     """
-    where = defaultdict(list)
+    where = defaultdict(lambda: array("i"))
     for d, entries in enumerate(documents):
         for k in entries:
             where[k].append(d)

@@ -27,6 +27,20 @@ def test_held_out_documents_are_told_apart(spark):
     assert [got[i] == bool(toxic) for i, toxic in labels if i % 4 == 0].count(False) == 0
 
 
+def test_copies_of_a_long_toxic_text_do_not_hide_the_insults(spark):
+    """Made-up rare words, with more beginnings than all else, in near copies and in exact copies."""
+    rnd = random.Random(5)
+    rare = [first + "".join(rnd.choices("bcdeghjkoquwxy", k=11)) for first in "qz" for _ in range(800)]
+    docs, labels = corpus(200)
+    near = [(1_000 + i, " ".join([*rare[:800], f"grobel {i}"])) for i in range(60)]
+    exact = [(2_000 + i, " ".join(rare[800:])) for i in range(60)]
+    labels += [(i, 1) for i, _ in near + exact]
+    lexicon = fit_lexicon(table(spark, docs + near + exact), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    scorer = Scorer(lexicon)
+    assert scorer.score("grobel snarfer lantik") >= 0.3
+    assert not any(scorer.score(word) for word in rare[800:])
+
+
 def test_exceptions_frequency_and_length():
     scorer = Scorer(Lexicon({" snar": 5.0, " mor+": 4.0}, [" snarfish "]))
     assert scorer.score("a snarfish") == 0 < scorer.score("a snarfer") and scorer.score("morsun") == 0 < scorer.score("morsun morsun")
