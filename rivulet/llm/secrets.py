@@ -32,29 +32,43 @@ def common_words(docs: DataFrame, text_col: str = "text") -> list[str]:
     return [r["word"] for r in top.collect()]
 
 
+def _letters(text: Column) -> Column:
+    """A text in lower case without signs and digits."""
+    return F.regexp_replace(F.lower(text), r"[^\p{L}=:]", "")
+
+
 def _context_word(words: Column, at: Column) -> Column:
-    """The word at a place of the text, in lower case without signs and digits; empty beyond its ends."""
-    return F.coalesce(F.regexp_replace(F.lower(F.get(words, at)), r"[^\p{L}=:]", ""), F.lit(""))
+    """The letters of the word at a place of the text; empty beyond its ends."""
+    return F.coalesce(_letters(F.get(words, at)), F.lit(""))
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str | None) -> DataFrame:
-    """Every candidate of every text with its place (in words) and its surroundings."""
+    """Every candidate of every text with its place (word, and run in the word) and its surroundings."""
     words = F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), r"\s+")
     path = F.coalesce(F.col(path_col).cast("string"), F.lit("")) if path_col else F.lit("")
     plain = docs.select(F.col(id_col).alias("id"), path.alias("path"), words.alias("words"))
 
-    def finding(word: Column, at: Column) -> Column:
-        found = F.regexp_extract(word, CANDIDATE, 1)
+    def long_word(word: Column, at: Column) -> Column:
         return F.when(
-            (F.length(word) >= MIN_LENGTH) & found.rlike("[0-9]"),
+            F.length(word) >= MIN_LENGTH,
             F.struct(
-                at.alias("word_at"), found.alias("candidate"), _context_word(F.col("words"), at - 2).alias("two_before"),
+                at.alias("word_at"), word.alias("word"), _context_word(F.col("words"), at - 2).alias("two_before"),
                 _context_word(F.col("words"), at - 1).alias("before"), _context_word(F.col("words"), at + 1).alias("after"),
             ),
         )
 
-    findings = F.filter(F.transform("words", finding), lambda x: x.isNotNull())
-    return plain.select("id", "path", F.explode(findings).alias("f")).select("id", "path", "f.*")
+    long_words = F.filter(F.transform("words", long_word), lambda x: x.isNotNull())
+    found = plain.select("id", "path", F.explode(long_words).alias("w")).select("id", "path", "w.*")
+    # Beside each run, what lies between it and the run before it, and that run.
+    found = found.withColumns({"run": F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(1)), "between": F.split("word", CANDIDATE)})
+    found = found.withColumn("last_run", F.concat(F.array(F.lit("")), "run"))
+    found = found.select(
+        "id", "path", "word_at", "two_before", "before", "after", F.posexplode(F.arrays_zip("run", "between", "last_run")).alias("run_at", "r")
+    ).where(F.col("r.run").rlike("[0-9]"))
+    # A key name in the same word is nearer than the word before.
+    inside = _letters(F.when(F.col("r.between").rlike(r"\p{L}"), F.col("r.between")).otherwise(F.concat("r.last_run", "r.between")))
+    before = F.when(inside != "", inside).otherwise(F.col("before"))
+    return found.select("id", "path", "word_at", "run_at", F.col("r.run").alias("candidate"), "two_before", before.alias("before"), "after")
 
 
 def _features(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -105,10 +119,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel, id_col: str = "doc_id", te
     """Every candidate in the documents with the forest's verdict.
 
     Returns one row per candidate: the id, ``word_at`` (its word's place in the text, from 0),
-    ``candidate``, ``score`` (share of trees' votes for a secret) and ``is_secret`` (at least half).
+    ``run_at`` (its place among the long runs of that word, from 0), ``candidate``, ``score`` (share of trees' votes for a secret) and ``is_secret`` (at least half).
     A document without candidates, like one with a null or empty text, has no rows; a candidate that
     repeats is reported at each place. Other columns have no influence.
     """
     judged = model.forest.transform(_features(find_candidates(docs, id_col, text_col, path_col), model.dictionary))
     score = F.get(vector_to_array("probability"), F.lit(1))
-    return judged.select(F.col("id").alias(id_col), "word_at", "candidate", score.alias("score"), (score >= 0.5).alias("is_secret"))
+    return judged.select(F.col("id").alias(id_col), "word_at", "run_at", "candidate", score.alias("score"), (score >= 0.5).alias("is_secret"))

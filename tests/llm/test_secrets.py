@@ -3,7 +3,7 @@ import random
 
 import pytest
 
-from rivulet.llm.secrets import common_words, fit_secret_model, scan_secrets
+from rivulet.llm.secrets import common_words, find_candidates, fit_secret_model, scan_secrets
 
 SCHEMA = "doc_id long, text string, source string, id string, path string, candidate int"
 
@@ -43,6 +43,16 @@ def test_places_repeats_and_odd_texts(spark, model):
     assert scan_secrets(docs(spark, []), model).count() == 0
 
 
+def test_every_run_of_a_word_is_judged(spark, model):
+    """Made-up keys behind long names, and several in JSON without spaces."""
+    a, b = (hashlib.sha256(x).hexdigest()[:40] for x in (b"a", b"b"))
+    rows = [(1, f'export aws_secret_access_key="{a}"'), (2, f'{{"primary_api_token":"{a}","n":1,"password":"{b}"}}')]
+    found = scan_secrets(docs(spark, rows), model).collect()
+    assert sorted((r["doc_id"], r["word_at"], r["run_at"], r["candidate"]) for r in found) == [(1, 1, 1, a), (2, 0, 1, a), (2, 0, 2, b)]
+    near = find_candidates(docs(spark, rows), "doc_id", "text", None).collect()
+    assert sorted(r["before"] for r in near) == ["awssecretaccesskey=", "n:password:", "primaryapitoken:"]
+
+
 def test_labels_of_one_kind_are_refused(spark):
     with pytest.raises(ValueError, match="both"):
         fit_secret_model(spark.createDataFrame([(line(0)[0], 1, None)], "text string, is_secret int, path string"), [])
