@@ -25,8 +25,9 @@ from rivulet.llm.wordhash import NOT_SPACE, Words, run_hashes, slices
 PERIOD = 21
 # Every difference modulo 21 is a difference of two of these.
 COVER = (0, 1, 4, 14, 16)
-# Documents per shard: its texts are held in memory together.
+# Documents and text bytes per shard, on average: its texts are held in memory together.
 SHARD_ROWS = 2_000
+SHARD_BYTES = 32_000_000
 
 PACKS = "bucket long, shard long, hashes binary"
 BITS = "shard long, bucket long, repeated binary"
@@ -44,7 +45,8 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     if window < PERIOD:
         raise ValueError(f"window must be at least {PERIOD} words")
-    shards = docs.count() // SHARD_ROWS + 1
+    size = docs.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(F.octet_length(text_col)), F.lit(0)).alias("bytes")).first()
+    shards = max(size["rows"] // SHARD_ROWS, size["bytes"] // SHARD_BYTES) + 1
     plain = docs.select(
         F.pmod(F.xxhash64(F.col(id_col), F.length(text_col)), F.lit(shards)).alias("shard"),
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
@@ -96,10 +98,16 @@ def _repeated(packs: DataFrame, lanes: int) -> DataFrame:
 
 
 class _Shard:
-    """The texts of one shard, in slices, with the hashes of chosen runs of words."""
+    """The texts of one shard, in slices, with the hashes of chosen runs of words.
+
+    A shuffle may deliver the same rows in another order each time. They are sorted here, because
+    bits stored by one step are read by position in the next.
+    """
 
     def __init__(self, docs: pa.Table, window: int, buckets: int) -> None:
+        docs = docs.sort_by([("id", "ascending"), ("text", "ascending")])
         self.number = docs.column("shard")[0].as_py()
+        self.ids = docs.column("id")
         self.window, self.buckets = window, buckets
         self.batches = list(slices(docs.combine_chunks().to_batches(), "text"))
         self.words = [Words(b.column("text"), NOT_SPACE, lower=False) for b in self.batches]
@@ -201,6 +209,6 @@ def _cut(docs: pa.Table, flags: pa.Table, window: int, buckets: int) -> pa.Table
                 text = [w for w, out in zip(text, gone[words.first[d] : words.first[d + 1]].tolist()) if not out]
             kept.append(b" ".join(text))
     return pa.table({
-        "id": docs.column("id"), "n_words": pa.array(np.concatenate(n_words), pa.int64()),
+        "id": shard.ids, "n_words": pa.array(np.concatenate(n_words), pa.int64()),
         "n_removed": pa.array(np.concatenate(n_removed), pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
     })

@@ -1,6 +1,8 @@
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from rivulet.llm import substring_dedup
@@ -35,3 +37,31 @@ def test_empty_table_and_rows_without_id(spark):
     text = " ".join(map(str, range(40)))
     rows = drop_repeated_passages(table(spark, [(None, text), (None, text), (7, "x")])).collect()
     assert sorted((str(r["doc_id"]), r["n_removed"]) for r in rows) == [("7", 0), ("None", 40), ("None", 40)]
+
+
+def test_each_step_may_get_its_rows_in_another_order():
+    docs = passages(5)
+    rows = pa.table({
+        "shard": pa.array([0] * len(docs), pa.int64()), "id": pa.array([i for i, _ in docs], pa.int64()),
+        "text": pa.array([t for _, t in docs]),
+    })
+
+    def shuffled(seed):
+        return rows.take(np.random.default_rng(seed).permutation(len(docs)))
+
+    def nowhere_else(packs):
+        """What the only shard gets back: no other has its hashes."""
+        bits = [b if n < 0 else bytes(len(b)) for n, b in zip(packs["bucket"].to_pylist(), packs["hashes"].to_pylist())]
+        return pa.table({"bucket": packs["bucket"], "repeated": pa.array(bits, pa.binary())})
+
+    anchors = substring_dedup._anchors(shuffled(1), 35, 1)
+    windows = substring_dedup._windows(shuffled(2), nowhere_else(anchors), 35, 1)
+    cut = substring_dedup._cut(shuffled(3), nowhere_else(windows), 35, 1).to_pylist()
+    assert {r["id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in cut} == expected(docs, 35)
+
+
+def test_shards_are_bounded_by_bytes(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "SHARD_BYTES", 2_000)
+    docs = passages(6)
+    got = {r["doc_id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in drop_repeated_passages(table(spark, docs)).collect()}
+    assert got == expected(docs, 35)
