@@ -142,7 +142,7 @@ def _rearranged(batch: pa.RecordBatch, seed: int, percent: int, spm_percent: int
     marked = np.zeros(len(texts), dtype=bool)
     for mark in marks:
         marked |= pc.match_substring(texts.cast(pa.large_binary()), mark).fill_null(False).to_numpy(zero_copy_only=False)
-    form = np.where(draws[:, 3] % 100 < spm_percent, "spm", "psm")
+    form = np.where(draws[:, 3] % 100 < spm_percent, "spm", "psm").astype("U5")
     form[~filled | marked | (draws[:, 2] % 100 >= percent)] = "plain"
     moves = form != "plain"
     at[~moves] = first[1:][~moves, None]
@@ -158,8 +158,7 @@ def _rearranged(batch: pa.RecordBatch, seed: int, percent: int, spm_percent: int
     for part, mark in enumerate(marks):
         output[marker_at[moves, part][:, None] + np.arange(len(mark))] = np.frombuffer(mark, dtype=np.uint8)
 
-    heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])  # code points before each byte
-    chars = np.diff(heads[starts], axis=1)
+    chars = pc.utf8_length(_texts(data, np.append(starts, len(data)))).to_numpy().astype(np.int64).reshape(-1, 3)
     return pa.RecordBatch.from_arrays(
         [ids, pa.array(n_lines), pa.array(form.tolist(), pa.string()), pa.array(chars[:, 0], mask=~moves),
          pa.array(chars[:, 1], mask=~moves), _texts(output, offsets)],

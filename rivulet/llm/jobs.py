@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -16,11 +16,14 @@ from rivulet.llm.byte_bpe import encode_documents, tokenizer_from_ranks
 from rivulet.llm.chat_perspectives import rotate_perspectives
 from rivulet.llm.decontamination import benchmark_overlap
 from rivulet.llm.exact_dedup import exact_duplicates
+from rivulet.llm.fill_in_middle import fill_in_middle, restore_texts
 from rivulet.llm.simhash import near_duplicates
+from rivulet.llm.source_divergence import SourceDivergence
 from rivulet.llm.substring_dedup import drop_repeated_passages
 from rivulet.llm.token_counts import token_counts
 from rivulet.llm.token_files import read_token_files, write_token_files
 from rivulet.llm.toxicity import fit_lexicon, score_toxicity
+from rivulet.llm.vector_search import top_inner_products
 from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
@@ -101,3 +104,30 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as training text from each participant's side."""
     return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+
+
+def source_divergence_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much each source differs from the others of its language, and its ten most typical words."""
+    found = SourceDivergence(read_table(spark, sf_dir, "documents"), min_docs=10)
+    parts = {"pair": found.between_sources().withColumnRenamed("other", "item"), "term": found.overused_terms().withColumnRenamed("term", "item")}
+    ranked = [
+        rows.select("lang", "source", F.lit(part).alias("part"), "item", F.col("divergence").alias("value"), F.row_number().over(
+            Window.partitionBy("lang", "source").orderBy(F.desc("divergence"), "item")).alias("rank"))
+        for part, rows in parts.items()
+    ]
+    return ranked[0].unionByName(ranked[1].where("rank <= 10"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 most similar vectors of every twentieth vector, searched among all."""
+    vectors = read_table(spark, sf_dir, "embeddings")
+    return top_inner_products(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def fill_in_middle_roundtrip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document cut and reordered for fill-in-middle training, and restored again."""
+    filled = restore_texts(fill_in_middle(read_table(spark, sf_dir, "documents"), seed=7, percent=100, spm_percent=50))
+    return filled.select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"),
+    )
