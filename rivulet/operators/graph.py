@@ -168,3 +168,35 @@ def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node",
         F.col("v").alias(node_name), F.least(F.coalesce(F.col("m"), F.col("v")), F.col("v")).alias(group_name)
     )
     return out
+
+
+def triangle_counts(edges: DataFrame, a: str, b: str, node_name: str = "node") -> DataFrame:
+    """Per node: ``neighbours``, ``triangles`` it belongs to, and ``clustering``, the share of pairs of its
+    neighbours that are linked (NULL with fewer than two). Direction, repeats and self loops have no
+    influence, but a node with nothing else stays in the result.
+
+    Each link points from the node with fewer neighbours to the one with more. Triangles are looked for
+    at their lowest node only, and no node points at more than about the square root of twice the
+    number of links, so a hub doesn't pair all of its neighbours.
+    """
+    nodes = edges.select(F.explode(F.array(a, b)).alias("node")).distinct()
+    links = edges.where(F.col(a) != F.col(b)).select(F.least(a, b).alias("x"), F.greatest(a, b).alias("y")).distinct().checkpoint()
+    degrees = links.select(F.explode(F.array("x", "y")).alias("node")).groupBy("node").agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
+
+    def place(node: str) -> DataFrame:
+        return degrees.select(F.col("node").alias(node), F.struct("neighbours", "node").alias(f"{node}_place"))
+
+    placed = links.join(place("x"), "x").join(place("y"), "y")
+    directed = placed.select(F.least("x_place", "y_place").alias("low"), F.greatest("x_place", "y_place").alias("high")).checkpoint()
+    one = directed.select(F.col("low.node").alias("low"), F.col("high").alias("one"))
+    two = directed.select(F.col("low.node").alias("low"), F.col("high").alias("two"))
+    corners = one.join(two, "low").where(F.col("one") < F.col("two")).select("low", F.col("one.node").alias("one"), F.col("two.node").alias("two"))
+    closing = directed.select(F.col("low.node").alias("one"), F.col("high.node").alias("two"))
+    found = corners.join(closing, ["one", "two"]).select(F.explode(F.array("low", "one", "two")).alias("node"))
+    triangles = found.groupBy("node").agg(F.count(F.lit(1)).alias("triangles"))
+
+    counted = nodes.join(degrees, "node", "left").join(triangles, "node", "left").na.fill(0, ["neighbours", "triangles"])
+    pairs = F.col("neighbours") * (F.col("neighbours") - 1) / 2
+    return counted.select(
+        F.col("node").alias(node_name), "neighbours", "triangles", F.when(pairs > 0, F.col("triangles") / pairs).alias("clustering")
+    )

@@ -116,16 +116,18 @@ def decode_login(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     )
 
 
-def decode_impressions(df: DataFrame) -> DataFrame:
-    return _decoded(df.where(F.col("topic") == "impression"), IMPRESSION_SCHEMA, []).select(
-        F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
+def decode_impressions(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    keep = keep or []
+    return _decoded(df.where(F.col("topic") == "impression"), IMPRESSION_SCHEMA, keep).select(
+        *keep, F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
         parse_event_time(F.col("__j.create_date")).alias("create_date"), F.col("__j.campaign").alias("campaign"),
     )
 
 
-def decode_clicks(df: DataFrame) -> DataFrame:
-    return _decoded(df.where(F.col("topic") == "click"), CLICK_SCHEMA, []).select(
-        F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
+def decode_clicks(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    keep = keep or []
+    return _decoded(df.where(F.col("topic") == "click"), CLICK_SCHEMA, keep).select(
+        *keep, F.col("__j.placement_id").alias("placement_id"), F.col("__j.uuid").alias("uuid"),
         parse_event_time(F.col("__j.create_date")).alias("create_date"),
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, influence, node_degree
+from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, influence, node_degree, triangle_counts
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_single_csv
 from rivulet.sources.files import scan_csv_header
@@ -80,11 +80,14 @@ SELECT hero, min(other) AS group_id FROM reach GROUP BY hero
 """
 
 
+def _all_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main and the side links together."""
+    return _edges(spark, base_dir).select("hero1", "hero2").unionByName(read_table(spark, base_dir, "hero_side_edges").select("hero1", "hero2"))
+
+
 def hero_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Heroes per connected group over the main and the side links together, largest group first."""
-    links = _edges(spark, base_dir).select("hero1", "hero2")
-    links = links.unionByName(read_table(spark, base_dir, "hero_side_edges").select("hero1", "hero2"))
-    groups = connected_groups(links, "hero1", "hero2", "hero", "group_id")
+    groups = connected_groups(_all_links(spark, base_dir), "hero1", "hero2", "hero", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("heroes"))
     return sizes.orderBy(F.col("heroes").desc(), F.col("group_id"))
 
@@ -92,3 +95,20 @@ def hero_group_sizes(spark: SparkSession, base_dir: str) -> DataFrame:
 def hero_influence(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of influence per hero, where a link from an influential hero weighs more (PageRank)."""
     return influence(_edges(spark, base_dir), "hero1", "hero2", "hero", "influence")
+
+
+def hero_triangles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hero, the triangles it belongs to and the share of its neighbours who know each other."""
+    return triangle_counts(_all_links(spark, base_dir), "hero1", "hero2", "hero")
+
+
+HERO_TRIANGLES_SQL = """
+WITH edges AS (SELECT hero1, hero2 FROM hero_edges UNION ALL SELECT hero1, hero2 FROM hero_side_edges),
+links AS (SELECT hero1 AS a, hero2 AS b FROM edges WHERE hero1 != hero2 UNION SELECT hero2, hero1 FROM edges WHERE hero1 != hero2),
+closed AS (
+  SELECT x.a AS hero, count(*) AS n FROM links x JOIN links y ON x.a = y.a AND x.b < y.b JOIN links z ON z.a = x.b AND z.b = y.b GROUP BY 1),
+degrees AS (SELECT a AS hero, count(*) AS n FROM links GROUP BY 1)
+SELECT h.hero, coalesce(d.n, 0)::BIGINT AS neighbours, coalesce(c.n, 0)::BIGINT AS triangles,
+       CASE WHEN d.n >= 2 THEN 2 * coalesce(c.n, 0)::DOUBLE / (d.n * (d.n - 1)) END AS clustering
+FROM (SELECT hero1 AS hero FROM edges UNION SELECT hero2 FROM edges) h LEFT JOIN closed c USING (hero) LEFT JOIN degrees d USING (hero)
+"""

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.operators.asof import asof_join
 from rivulet.operators.messages import (
     as_message, checked_pos, decode_clicks, decode_clickstream, decode_impressions, decode_login, decode_pos,
     duplicate_payloads,
@@ -225,9 +226,9 @@ FROM (SELECT record_id, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'O
 """
 CLICKS_DECODED_SQL = """
 SELECT json_extract_string(v, '$.placement_id') AS placement_id, json_extract_string(v, '$.uuid') AS uuid,
-       try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date
-FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
-      FROM (SELECT decode(msg_value) AS t FROM ad_msgs WHERE topic = 'click'))
+       try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date, record_id
+FROM (SELECT record_id, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
+      FROM (SELECT record_id, decode(msg_value) AS t FROM ad_msgs WHERE topic = 'click'))
 """
 
 CAMPAIGN_CLICK_THROUGH_SQL = f"""
@@ -240,6 +241,26 @@ GROUP BY campaign
 """
 
 
+def clicks_last_impression(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click with the latest impression shown in its placement up to then, whatever the click's uuid."""
+    ads = record_table(spark, base_dir, "ad_msgs")
+    clicks = decode_clicks(ads, keep=["record_id"]).select(F.col("record_id").alias("click_id"), "placement_id", F.col("create_date").alias("click_date"))
+    shown = decode_impressions(ads, keep=["record_id"]).select(
+        "placement_id", F.col("record_id").alias("impression_id"), F.col("create_date").alias("impr_date"), "campaign"
+    )
+    return asof_join(clicks, shown, "placement_id", "click_date", "impr_date", "impression_id", ["impression_id", "impr_date", "campaign"])
+
+
+CLICKS_LAST_IMPRESSION_SQL = f"""
+SELECT click_id, placement_id, click_date, shown.id AS impression_id, shown.t AS impr_date, shown.campaign AS campaign
+FROM (SELECT c.record_id AS click_id, c.placement_id, c.create_date AS click_date,
+             max({{'t': i.create_date, 'id': i.record_id, 'campaign': i.campaign}}) AS shown
+      FROM ({CLICKS_DECODED_SQL}) c LEFT JOIN ({IMPRESSIONS_DECODED_SQL}) i
+        ON i.placement_id = c.placement_id AND i.create_date <= c.create_date
+      GROUP BY ALL)
+"""
+
+
 def enriched_logins(logins: DataFrame, users: DataFrame) -> DataFrame:
     """Login events of known users with the user's name; the event time becomes last_login.
 
@@ -263,9 +284,9 @@ def daily_login_activity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 LOGINS_DECODED_SQL = """
 SELECT json_extract_string(v, '$.login_id') AS login_id,
-       try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date
-FROM (SELECT CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
-      FROM (SELECT decode(msg_value) AS t FROM login_msgs))
+       try_strptime(json_extract_string(v, '$.create_date'), '%Y-%m-%d %H:%M:%S') AS create_date, kafka_ts
+FROM (SELECT kafka_ts, CASE WHEN json_valid(t) THEN CASE WHEN json_type(t) = 'OBJECT' THEN t END END AS v
+      FROM (SELECT kafka_ts, decode(msg_value) AS t FROM login_msgs))
 """
 
 DAILY_LOGIN_ACTIVITY_SQL = f"""

@@ -14,6 +14,7 @@ from rivulet.operators.cleaning import (
     drop_rows_with_nulls, fill_nulls, fill_number_nulls, fill_text_nulls, filter_range, impute_mean,
 )
 from rivulet.operators.joins import compound_join, equi_join, lookup
+from rivulet.operators.snapshots import snapshot_changes
 from rivulet.operators.sql import sql_over_views
 from rivulet.session import work_dir
 from rivulet.sinks.files import write_csv
@@ -158,6 +159,24 @@ PEOPLE_FILL_OCCUPATION_SQL = "SELECT " + ", ".join(
 ) + " FROM people"
 
 
+def clean_people(people: DataFrame) -> DataFrame:
+    """People ready for reports: with a salary, an occupation code ('NA' if unknown), and each row once."""
+    return fill_nulls(drop_rows_with_nulls(people, subset=["salary"]), "NA", ["occupation_id"]).distinct()
+
+
+def people_cleaning_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What cleaning does to the people table, as rows removed and inserted, to check or undo it."""
+    people = _people(spark, base_dir)
+    return snapshot_changes(people, clean_people(people))
+
+
+PEOPLE_CLEANING_CHANGES_SQL = """
+WITH cleaned AS (SELECT DISTINCT * REPLACE (coalesce(occupation_id, 'NA') AS occupation_id) FROM people WHERE salary IS NOT NULL)
+SELECT 'removed' AS change, count(*)::BIGINT AS copies, * FROM (FROM people EXCEPT ALL FROM cleaned) GROUP BY ALL
+UNION ALL SELECT 'inserted', count(*)::BIGINT, * FROM (FROM cleaned EXCEPT ALL FROM people) GROUP BY ALL
+"""
+
+
 def salary_impute_mean(spark: SparkSession, base_dir: str) -> DataFrame:
     """NULL salaries become the table's mean salary, truncated to an integer."""
     return impute_mean(_people(spark, base_dir), "salary")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rivulet.operators.aggregates import group_list, mean_by_key
 from rivulet.operators.joins import pair_cogroup, pair_join, pair_subtract_by_key
+from rivulet.operators.ranks import rank_by
 from rivulet.sources.tables import read_table
 
 
@@ -103,6 +104,13 @@ WHERE NOT EXISTS (SELECT 1 FROM people q WHERE q.name IS NOT DISTINCT FROM p.cus
 """
 
 
+def _name_countries(people: DataFrame) -> DataFrame:
+    """The country of each name in ``people``; NULL where people of several countries share the name."""
+    homes = people.groupBy("name").agg(F.min("country").alias("first_country"), F.max("country").alias("last_country"))
+    country = F.when(F.col("first_country") == F.col("last_country"), F.col("first_country"))
+    return homes.select("name", country.alias("country"))
+
+
 def revenue_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue per country of the buyer. A name that no person has, or that people of several
     countries share, counts under country NULL, so no purchase is lost.
@@ -112,11 +120,7 @@ def revenue_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
     spend = read_table(spark, base_dir, "purchases").groupBy("customer_name").agg(
         F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
     )
-    homes = read_table(spark, base_dir, "people").groupBy("name").agg(
-        F.min("country").alias("first_country"), F.max("country").alias("last_country")
-    )
-    country = F.when(F.col("first_country") == F.col("last_country"), F.col("first_country"))
-    buyers = pair_join(spend, homes, "customer_name", "name", how="left").withColumn("country", country)
+    buyers = pair_join(spend, _name_countries(read_table(spark, base_dir, "people")), "customer_name", "name", how="left")
     return buyers.groupBy("country").agg(
         F.count(F.lit(1)).alias("customers"), F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue")
     )
@@ -131,6 +135,45 @@ FROM purchases p LEFT JOIN homes h ON p.customer_name IS NOT DISTINCT FROM h.nam
 """
 
 
+def revenue_report_subtotals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue by country and product with the subtotals of each and the grand total, from one pass.
+
+    ``all_countries`` and ``all_products`` tell a subtotal from a group whose country is NULL.
+    """
+    spend = read_table(spark, base_dir, "purchases").groupBy("customer_name", "product_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("price").alias("revenue")
+    )
+    buyers = pair_join(spend, _name_countries(read_table(spark, base_dir, "people")), "customer_name", "name", how="left")
+    report = buyers.cube("country", "product_id").agg(
+        F.grouping("country").cast("boolean").alias("all_countries"), F.grouping("product_id").cast("boolean").alias("all_products"),
+        F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"),
+    )
+    return report.where("purchases > 0")  # the grand total of no purchases
+
+
+REVENUE_REPORT_SUBTOTALS_SQL = """
+WITH homes AS (
+  SELECT name, CASE WHEN count(DISTINCT country) = 1 THEN min(country) END AS country FROM people GROUP BY name)
+SELECT h.country, p.product_id, grouping(h.country) = 1 AS all_countries, grouping(p.product_id) = 1 AS all_products,
+       count(*)::BIGINT AS purchases, sum(p.price)::BIGINT AS revenue
+FROM purchases p LEFT JOIN homes h ON p.customer_name IS NOT DISTINCT FROM h.name GROUP BY CUBE (h.country, p.product_id)
+"""
+
+
+def customer_spend_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact rank and percentile of every customer by total spend; equal totals share both."""
+    totals = read_table(spark, base_dir, "purchases").groupBy("customer_name").agg(F.sum("price").alias("total_spent"))
+    return rank_by(totals, "total_spent").select("customer_name", "total_spent", F.col("rank").alias("spend_rank"), "percentile")
+
+
+CUSTOMER_SPEND_PERCENTILES_SQL = """
+WITH totals AS (SELECT customer_name, sum(price)::BIGINT AS total_spent FROM purchases GROUP BY customer_name)
+SELECT customer_name, total_spent, rank() OVER (ORDER BY total_spent DESC) AS spend_rank,
+       100 * cume_dist() OVER (ORDER BY total_spent) AS percentile FROM totals WHERE total_spent IS NOT NULL
+UNION ALL SELECT customer_name, NULL, NULL, NULL FROM totals WHERE total_spent IS NULL
+"""
+
+
 def people_spend_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every person with the purchases made under their name; people who bought nothing stay, and
     people who share a name each show its full total."""

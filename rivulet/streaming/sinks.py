@@ -6,7 +6,8 @@ folder instead of appending twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +19,23 @@ BatchWriter = Callable[[DataFrame, int], None]
 # Ids of queries started with the availableNow trigger, which stop by themselves.
 _SELF_STOPPING: set[str] = set()
 
+# Settings for single queries: keep state in RocksDB, on the executors' disks instead of in their memory;
+# and join the sessions of a key within each task, so that a very active key sends few rows to its own.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+SESSIONS_IN_TASKS = {"spark.sql.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 def start(
     stream: DataFrame, checkpoint: str, *, output_mode: str = "append", format: str | None = None, path: str | None = None,
-    foreach_batch: BatchWriter | None = None, query_name: str | None = None, trigger: dict | None = None, **options,
+    foreach_batch: BatchWriter | None = None, query_name: str | None = None, trigger: dict | None = None,
+    settings: dict[str, str] | None = None, **options,
 ) -> StreamingQuery:
     """Start one streaming query with its own checkpoint folder.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``, e.g. ``{"processingTime": "5 seconds"}``
-    or ``{"availableNow": True}``.
+    or ``{"availableNow": True}``. ``settings`` are session settings for this query alone.
     """
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
     if query_name:
@@ -39,12 +48,25 @@ def start(
         writer = writer.format(format)
     if options:
         writer = writer.options(**options)
-    query = writer.start(path) if path is not None else writer.start()
+    with _session_settings(stream.sparkSession, settings or {}):  # a query keeps those it was started with
+        query = writer.start(path) if path is not None else writer.start()
     if trigger and trigger.get("availableNow"):
         _SELF_STOPPING.add(query.id)
     return query
 
 
+@contextmanager
+def _session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_until_caught_up(query: StreamingQuery) -> None:
     """Drive a query over everything available now, then stop it.
 

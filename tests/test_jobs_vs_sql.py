@@ -5,10 +5,10 @@ import os
 
 import pytest
 
-from rivulet.plans import hero_jobs, message_jobs, people_jobs, purchase_jobs, stream_jobs, text_jobs, weather_jobs
+from rivulet.plans import hero_jobs, login_jobs, message_jobs, people_jobs, purchase_jobs, stream_jobs, text_jobs, weather_jobs
 from tests.oracle import assert_same
 
-MODULES = [text_jobs, purchase_jobs, people_jobs, weather_jobs, hero_jobs, message_jobs, stream_jobs]
+MODULES = [text_jobs, purchase_jobs, people_jobs, weather_jobs, hero_jobs, message_jobs, login_jobs, stream_jobs]
 
 
 def _pairs():
@@ -33,6 +33,7 @@ TIME_JOBS = [
     (message_jobs, "pos_hourly_product_totals"), (message_jobs, "pos_lateness_profile"),
     (message_jobs, "daily_login_activity"), (message_jobs, "pos_sliding_totals"),
     (message_jobs, "pos_watermark_late_rows"), (message_jobs, "campaign_click_through"),
+    (login_jobs, "users_online_peak"), (login_jobs, "login_silence_alerts"),
     (stream_jobs, "pos_watermark_totals"), (stream_jobs, "login_events_enriched"),
 ]
 
