@@ -25,7 +25,7 @@ PRIOR = 2
 # Words of a vocabulary that are merged together.
 CHUNK_TERMS = 1_000_000
 # Distinct words that a task holds before it passes their counts on.
-HELD_TERMS = 500_000
+HELD_TERMS = 1_000_000
 # Characters of a long text that are split at a time.
 PIECE = 10_000_000
 
@@ -44,7 +44,8 @@ def term_counts(docs: DataFrame, lang_col: str = "lang", source_col: str = "sour
     plain = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(n) for c, n in
                           ((lang_col, "lang"), (source_col, "source"), (text_col, "text"))])
     counted = plain.mapInArrow(_count_terms, "lang string, source string, term string, n long, docs long")
-    return counted.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    # Dealt by language and word, the counts need no further shuffle when the sources of a word are compared.
+    return counted.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def vocabulary_counts(counts: DataFrame, min_docs: int) -> DataFrame:
@@ -94,7 +95,8 @@ class SourceDivergence:
             self.groups.withColumn("chunk", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1)).cast("array<bigint>")))
             .join(sizes, ["lang", "chunk"], "left").join(held, [*GROUP, "chunk"], "left")
             .select("lang", "source", "chunk", "total", "terms", F.coalesce("chunk_terms", F.lit(0)).alias("chunk_terms"),
-                    F.col("held.number").alias("numbers"), F.col("held.n").alias("counts"))
+                    F.expr("transform(held, (x, i) -> x.number - if(i = 0, 0, held[i - 1].number))").alias("steps"),  # small numbers pack well
+                    F.col("held.n").alias("counts"))
         )
         sources = self.groups.select("lang", F.col("source").alias("a"))
         pairs = sources.join(sources.withColumnRenamed("a", "b"), "lang").where("a < b")
@@ -194,8 +196,9 @@ def _difference(p: np.ndarray, q: np.ndarray) -> np.ndarray:
 
 def _pair_divergence(left: pa.Table, right: pa.Table) -> pa.Table:
     a, b = (side.slice(0, 1).to_pylist()[0] | {
-        c: side.column(c).combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("numbers", "counts")
+        c: side.column(c).combine_chunks().flatten().to_numpy().astype(np.int64) for c in ("steps", "counts")
     } for side in (left, right))
+    a["numbers"], b["numbers"] = np.cumsum(a["steps"]), np.cumsum(b["steps"])
     divergence = 0
     if a["chunk_terms"]:
         p, q = (_shares(side["counts"], side["total"], side["terms"]) for side in (a, b))
