@@ -35,8 +35,8 @@ from rivulet.streaming.corrections import CorrectedTotals
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import match_on_key, match_within
 from rivulet.streaming.sinks import (
-    batch_folder_writer, changed_rows_writer, complete_result_writer, latest_per_key, read_batch_folders, run_until_caught_up,
-    start,
+    ChangedRows, batch_folder_writer, changed_rows_writer, complete_result_writer, latest_per_key, read_batch_folders,
+    read_complete_result, run_until_caught_up, start,
 )
 from rivulet.streaming.upsert import ARRIVAL, EVENT_TIME, KeyedStore
 
@@ -65,7 +65,7 @@ def pos_running_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded run: running amount per product after the whole topic."""
     _, sink, ckpt = _paths(spark, "pos_running_totals")
     run_until_caught_up(start_pos_running_totals(spark, base_dir, sink, ckpt, BOUNDED))
-    return spark.read.parquet(sink)
+    return read_complete_result(spark, sink)
 
 
 def start_pos_running_totals_update_mode(
@@ -83,7 +83,7 @@ def pos_running_totals_update_mode(spark: SparkSession, base_dir: str) -> DataFr
     """The latest update per product, read from the update log."""
     _, log, ckpt = _paths(spark, "pos_running_totals_update_mode")
     run_until_caught_up(start_pos_running_totals_update_mode(spark, base_dir, log, ckpt, BOUNDED))
-    return latest_per_key(spark, log, ["product_id"])
+    return ChangedRows(spark, log, ["product_id"]).latest()
 
 
 # ---- event-time windows ---------------------------------------------------------------------
@@ -107,7 +107,7 @@ def pos_tumbling_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded run on the 5-second trigger, stopped once every record of the topic is in."""
     _, sink, ckpt = _paths(spark, "pos_tumbling_totals")
     run_until_caught_up(start_pos_tumbling_totals(spark, base_dir, sink, ckpt, EVERY_5_SECONDS))
-    return spark.read.parquet(sink)
+    return read_complete_result(spark, sink)
 
 
 def start_pos_watermark_totals(
@@ -143,7 +143,7 @@ def placement_clicks_tumbling(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded run: clicks per placement per 5-minute window, late clicks included."""
     _, sink, ckpt = _paths(spark, "placement_clicks_tumbling")
     run_until_caught_up(start_placement_clicks_tumbling(spark, base_dir, sink, ckpt, BOUNDED))
-    return spark.read.parquet(sink)
+    return read_complete_result(spark, sink)
 
 
 def start_login_window_users_approx(
@@ -473,7 +473,7 @@ def stream_word_count_running(spark: SparkSession, base_dir: str) -> DataFrame:
     """Bounded run: running counts of space-separated tokens over the line stream."""
     _, sink, ckpt = _paths(spark, "stream_word_count_running")
     run_until_caught_up(start_stream_word_count_running(spark, base_dir, sink, ckpt, BOUNDED))
-    return spark.read.parquet(sink)
+    return read_complete_result(spark, sink)
 
 
 READING_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from rivulet.streaming.versions import VersionedLog
+
 BatchWriter = Callable[[DataFrame, int], None]
 
 # Ids of queries started with the availableNow trigger, which stop by themselves.
@@ -88,14 +90,20 @@ def run_until_caught_up(query: StreamingQuery) -> None:
 
 
 def complete_result_writer(path: str) -> BatchWriter:
-    """For complete mode: each trigger's result replaces the table at ``path``."""
+    """For complete mode: each trigger's result becomes the current version of the table at ``path``.
+    Until it is whole, and after a failure, :func:`read_complete_result` gives the one before."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        VersionedLog(batch.sparkSession, path).replace(batch, batch_id)
 
     return write
 
 
+def read_complete_result(spark: SparkSession, path: str) -> DataFrame:
+    """The last whole result written by :func:`complete_result_writer`."""
+    return VersionedLog(spark, path).read()
+
+
 def batch_folder_writer(path: str) -> BatchWriter:
     """Append each micro-batch as folder ``<path>/batch_id=<id>``; a replayed id overwrites its own folder."""
 
@@ -105,24 +113,39 @@ def batch_folder_writer(path: str) -> BatchWriter:
     return write
 
 
-def changed_rows_writer(path: str, keys: list[str]) -> BatchWriter:
-    """For update mode: like :func:`batch_folder_writer`, without the rows that equal the last one
-    written for their key. Only the log rows of the batch's own keys are compared."""
-    write = batch_folder_writer(path)
+class ChangedRows:
+    """For update mode: a log of the rows that differ from the last one written for their key.
+
+    A batch is compared with the last rows of the earlier batches. Every ``compact_every`` batches these
+    are stored as one part, so that neither writing nor reading goes through the whole log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], schema: StructType | None = None, compact_every: int = 100):
+        self.keys = keys
+        schema = schema and StructType([*schema.fields]).add("batch_id", "long")
+        self.log = VersionedLog(spark, path, schema, self._last, compact_every=compact_every)
+
+    def _last(self, rows: DataFrame) -> DataFrame:
+        return _latest(rows.withColumn("__order", F.col("batch_id")), self.keys, "__order").drop("__order")
 
-    def write_changed(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == 0:
-            return write(batch, batch_id)
-        batch = batch.persist()
-        log = batch.sparkSession.read.schema(StructType([*batch.schema.fields]).add("batch_id", "long")).parquet(path)
-        touched = batch.select(*[F.col(k).alias(f"__{k}") for k in keys])
-        same_key = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
-        last = _latest(log.where(F.col("batch_id") < batch_id).join(touched, same_key, "left_semi"), keys)
-        last = last.select(*[F.col(c).alias(f"__{c}") for c in last.columns])
-        write(batch.join(last, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in batch.columns], "left_anti"), batch_id)
-        batch.unpersist()
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep the changed rows of a batch."""
+        before = self.log.before_batch(batch_id).select(*[F.col(c).alias(f"__{c}") for c in batch.columns])
+        changed = batch.join(before, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in batch.columns], "left_anti")
+        self.log.write(changed.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
-    return write_changed
+    def latest(self) -> DataFrame:
+        """Each key's last row."""
+        return self.log.read().drop("batch_id")
+
+
+def changed_rows_writer(path: str, keys: list[str], compact_every: int = 100) -> BatchWriter:
+    """``foreachBatch`` function that keeps a log of :class:`ChangedRows` at ``path``."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        ChangedRows(batch.sparkSession, path, keys, batch.schema, compact_every).write(batch, batch_id)
+
+    return write
 
 
 def read_batch_folders(spark: SparkSession, path: str, schema=None) -> DataFrame:
@@ -142,9 +165,9 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
     return _latest(spark.read.parquet(path), keys)
 
 
-def _latest(log: DataFrame, keys: list[str]) -> DataFrame:
-    values = [c for c in log.columns if c not in keys and c != "batch_id"]
-    last = F.max_by(F.struct(*values), F.col("batch_id"))
+def _latest(log: DataFrame, keys: list[str], order: str = "batch_id") -> DataFrame:
+    values = [c for c in log.columns if c not in keys and c != order]
+    last = F.max_by(F.struct(*values), F.col(order))
     return log.groupBy(*keys).agg(last.alias("__last")).select(*keys, *[F.col(f"__last.{v}").alias(v) for v in values])
 
 

@@ -1,10 +1,9 @@
 """A keyed store updated from a stream by primary key.
 
-The store is a base snapshot plus a change log: each micro-batch writes only its own changed
-keys, reduced to one row per key, into ``<changes>/batch_id=<id>``. Reading the store merges the
-base with the log. A batch costs work in proportion to its own size, not the store's, and a
-replayed batch id rewrites its own folder from the same inputs, so replays change nothing. A
-periodic :meth:`KeyedStore.compact` (the merged store as a new base snapshot) keeps reads short.
+The store is a base table plus a log of changes (:class:`rivulet.streaming.versions.VersionedLog`).
+Each micro-batch adds only its own changed keys, reduced to one row per key, so a batch costs work in
+proportion to its own size, not the store's. A replayed batch changes nothing. Compacting the log
+keeps reads short; it runs every so many batches, or at any time beside the stream.
 
 For a store with native upserts, such as a Cassandra table, use :func:`upsert_writer` with the
 connector's format and options instead.
@@ -15,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
+
+from rivulet.streaming.versions import VersionedLog
 
 ARRIVAL = "arrival"
 EVENT_TIME = "event_time"
@@ -25,57 +25,36 @@ class KeyedStore:
     """``policy='arrival'``: a later batch overwrites a key's value even with an earlier time.
     ``policy='event_time'``: a key's value only moves forward in time."""
 
-    def __init__(self, spark: SparkSession, base: DataFrame, changes_path: str, key: str, value: str, policy: str = ARRIVAL):
+    def __init__(
+        self, spark: SparkSession, base: DataFrame, changes_path: str, key: str, value: str, policy: str = ARRIVAL,
+        compact_every: int | None = 100,
+    ):
         if policy not in (ARRIVAL, EVENT_TIME):
             raise ValueError(f"unknown policy {policy!r}")
-        self.spark = spark
-        self.base = base
-        self.changes_path = changes_path
-        self.key = key
-        self.value = value
-        self.policy = policy
-
-    def _changes(self) -> DataFrame:
-        types = self.base.schema
-        schema = StructType([types[self.key], types[self.value]]).add("batch_id", "long")
-        try:
-            return self.spark.read.schema(schema).parquet(self.changes_path)
-        except AnalysisException as e:
-            if e.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)  # no batch has been written yet
-
-    def _merged_values(self) -> DataFrame:
-        log = self._changes()
-        if self.policy == ARRIVAL:
-            newest = F.max_by(F.col(self.value), F.col("batch_id"))
-        else:
-            newest = F.max(F.col(self.value))
-        return log.groupBy(self.key).agg(newest.alias("__new"))
+        self.base, self.key, self.value, self.policy = base, key, value, policy
+        schema = StructType([base.schema[key], base.schema[value]]).add("batch_id", "long")
+        self.changes = VersionedLog(spark, changes_path, schema, self._newest, compact_every=compact_every)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(self.value, "batch_id") if self.policy == ARRIVAL else F.max(self.value)
+        return rows.groupBy(self.key).agg(newest.alias(self.value), F.max("batch_id").alias("batch_id"))
 
     def current(self) -> DataFrame:
         """The store as of now."""
-        changes = self._merged_values()
-        joined = self.base.join(changes, self.key, "left")
-        if self.policy == ARRIVAL:
-            value = F.when(F.col("__new").isNotNull(), F.col("__new")).otherwise(F.col(self.value))
-        else:
-            value = F.greatest(F.col(self.value), F.col("__new"))
-        return joined.withColumn(self.value, value).drop("__new")
-
-    def compact(self, snapshot_path: str, changes_path: str) -> "KeyedStore":
-        """Write the merged store as a new base snapshot (a new folder, never the one being read)
-        and return a store over it with an empty change log at ``changes_path``."""
-        self.current().write.mode("errorifexists").parquet(snapshot_path)
-        base = self.spark.read.parquet(snapshot_path)
-        return KeyedStore(self.spark, base, changes_path, self.key, self.value, self.policy)
+        changes = self.changes.read().select(self.key, F.col(self.value).alias("__new"))
+        value = F.coalesce("__new", self.value) if self.policy == ARRIVAL else F.greatest(self.value, "__new")
+        return self.base.join(changes, self.key, "left").withColumn(self.value, value).drop("__new")
+
+    def compact(self) -> None:
+        """Reduce the changes so far to one row per key. Streams and readers go on meanwhile."""
+        self.changes.compact()
 
     def writer(self):
         """A ``foreachBatch`` function taking rows of (key, value) for keys present in the store."""
 
         def write(batch: DataFrame, batch_id: int) -> None:
             latest = batch.groupBy(self.key).agg(F.max(self.value).alias(self.value))
-            latest.write.mode("overwrite").parquet(f"{self.changes_path}/batch_id={batch_id}")
+            self.changes.write(latest.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id)
 
         return write
 

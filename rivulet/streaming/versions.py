@@ -33,13 +33,15 @@ class VersionedLog:
     With ``moment``, a timestamp column, the log can be read as of any time: that version holds the rows
     whose moment is earlier. A merged row must carry the latest moment of its parts.
 
+    ``schema`` may be left out where nothing is read before the first batch.
+
     A replayed batch has the id of its first attempt and counts once. All batches must come from one
     stream with one checkpoint, as their ids say which of them a snapshot holds.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str | StructType, merge: Callable[[DataFrame], DataFrame],
-        moment: str | None = None, compact_every: int | None = None,
+        self, spark: SparkSession, root: str, schema: str | StructType | None = None,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows, moment: str | None = None, compact_every: int | None = None,
     ) -> None:
         self.spark, self.root, self.schema, self.merge = spark, root, schema, merge
         self.moment, self.compact_every = moment, compact_every
@@ -50,6 +52,10 @@ class VersionedLog:
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact()
 
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """A ``foreachBatch`` function for batches that each hold the whole result so far."""
+        self._add(rows, SNAPSHOT, batch_id)
+
     def compact(self) -> None:
         """Store the current version as one snapshot. Older versions stay readable."""
         entries = self._entries()
@@ -58,6 +64,10 @@ class VersionedLog:
         if last > done:
             self._add(self.merge(self._parts(entries, None)), SNAPSHOT, last)
 
+    def before_batch(self, batch_id: int) -> DataFrame:
+        """The version that a batch finds, also when it is replayed."""
+        return self.merge(self._parts([e for e in self._entries() if e["batch_id"] < batch_id], None))
+
     def read(self, before: _dt.datetime | None = None) -> DataFrame:
         """The current version, or the one that holds only rows from ``before`` a moment (UTC if it has no zone)."""
         if before is None:
@@ -85,7 +95,7 @@ class VersionedLog:
     def _entries(self) -> list[Row]:
         """One entry per batch and snapshot: there are as many as the stream had triggers, not rows."""
         try:
-            return self.spark.read.schema(MANIFEST).json(f"{self.root}/manifest").collect()
+            return self.spark.read.schema(MANIFEST).option("mode", "FAILFAST").json(f"{self.root}/manifest").collect()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
@@ -101,7 +111,11 @@ class VersionedLog:
             and (before is None or (e["first"] is not None and e["first"] < before))
         }
         folders = [*([start["folder"]] if start else []), *batches.values()]
-        return self.spark.read.schema(self.schema).parquet(*folders) if folders else self.spark.createDataFrame([], self.schema)
+        if not folders:
+            if self.schema is None:
+                raise ValueError(f"nothing has been written to {self.root} yet")
+            return self.spark.createDataFrame([], self.schema)
+        return (self.spark.read.schema(self.schema) if self.schema else self.spark.read).parquet(*folders)
 
 
 class VersionedStore:

@@ -83,14 +83,14 @@ def test_rows_dropped_by_watermark_counts_late_rows(spark, scratch):
 def test_line_stream_and_keyed_table_reads(spark, scratch):
     from rivulet.operators.aggregates import word_count
     from rivulet.sources.topics import scan_keyed_table, stream_lines
-    from rivulet.streaming.sinks import complete_result_writer, run_until_caught_up, start
+    from rivulet.streaming.sinks import complete_result_writer, read_complete_result, run_until_caught_up, start
 
     spark.createDataFrame([("a b",), ("b",)], "value string").write.text(f"{scratch}/lines")
     lines = stream_lines(spark, f"{scratch}/lines")
     q = start(word_count(lines), f"{scratch}/ck", output_mode="complete",
               foreach_batch=complete_result_writer(f"{scratch}/out"), trigger={"availableNow": True})
     run_until_caught_up(q)
-    assert {r["word"]: r["count"] for r in spark.read.parquet(f"{scratch}/out").collect()} == {"a": 1, "b": 2}
+    assert {r["word"]: r["count"] for r in read_complete_result(spark, f"{scratch}/out").collect()} == {"a": 1, "b": 2}
     spark.createDataFrame([("100", "ann")], "login_id string, user_name string").write.parquet(f"{scratch}/store")
     assert [tuple(r) for r in scan_keyed_table(spark, f"{scratch}/store").collect()] == [("100", "ann")]
 

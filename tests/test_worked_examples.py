@@ -14,7 +14,7 @@ from rivulet.sinks.files import write_csv
 from rivulet.sources.files import scan_csv_header
 from rivulet.sources.topics import stream_json_files
 from rivulet.streaming.aggregates import running_sum
-from rivulet.streaming.sinks import complete_result_writer, run_until_caught_up, start
+from rivulet.streaming.sinks import complete_result_writer, read_complete_result, run_until_caught_up, start
 
 
 def test_log_book_words(spark):
@@ -56,7 +56,7 @@ def test_fuel_sold_so_far(spark, scratch):
     totals = running_sum(decode_pos(stream, keep=[]), "product_id", "amount", "total")
     writer = complete_result_writer(f"{scratch}/out")
     run_until_caught_up(start(totals, f"{scratch}/ck", output_mode="complete", foreach_batch=writer, trigger={"availableNow": True}))
-    assert {r["product_id"]: r["total"] for r in spark.read.parquet(f"{scratch}/out").collect()} == {"diesel": 80, "petrol": 61, "oil": 3}
+    assert {r["product_id"]: r["total"] for r in read_complete_result(spark, f"{scratch}/out").collect()} == {"diesel": 80, "petrol": 61, "oil": 3}
 
 
 def test_every_line_of_a_watched_folder_gives_a_row(spark, scratch):
