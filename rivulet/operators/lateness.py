@@ -7,9 +7,10 @@ dropped. Replaying a topic in arrival order, record r is late when
     window_end(r) <= max(event time of every record that arrived before r) - delay.
 
 The running maximum over arrival order is computed as a parallel prefix: records are grouped
-into arrival buckets (one second by default), each bucket's maximum is carried forward over
-the small bucket table, and only the order inside one bucket needs a sorted window. The work
-is spread over all buckets; no global sort runs in one task, and whole records are shuffled once.
+into arrival buckets (one second by default), each bucket's maximum is carried forward in two
+steps, within blocks of buckets and from block to block, and only the order inside one bucket
+needs a sorted window. The work is spread over all buckets; no global sort runs in one task, and
+whole records are shuffled once.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Arrival buckets in a block: an hour of seconds.
+BLOCK_BUCKETS = 3_600
+
 
 def late_records(
     records: DataFrame, event_col: str, arrival_order: list[str], delay: _dt.timedelta, window: str,
@@ -39,11 +43,14 @@ def late_records(
     })
     within = Window.partitionBy("__bucket").orderBy(*arrival_order).rowsBetween(Window.unboundedPreceding, -1)
     ranked = timed.withColumn("__within", F.max(event_col).over(within))
-    # One row per arrival second, combined before its shuffle, carried forward in one small window.
-    earlier = Window.orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        timed.groupBy("__bucket").agg(F.max(event_col).alias("__bucket_max"))
-        .select("__bucket", F.max("__bucket_max").over(earlier).alias("__carry"))
+    # One row per arrival second, combined before its shuffle, is carried forward within its block of
+    # seconds. Only one row per block is carried over all blocks.
+    buckets = timed.groupBy("__bucket").agg(F.max(event_col).alias("__max")).withColumn("__block", F.floor(F.col("__bucket") / BLOCK_BUCKETS))
+    earlier = Window.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = buckets.groupBy("__block").agg(F.max("__max").alias("__max")).select("__block", F.max("__max").over(earlier).alias("__before"))
+    in_block = Window.partitionBy("__block").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = buckets.withColumn("__in_block", F.max("__max").over(in_block)).join(blocks, "__block").select(
+        "__bucket", F.greatest("__before", "__in_block").alias("__carry")
     )
     # Adaptive execution sees the bucket table's real size and broadcasts it when small.
     seen = ranked.join(carried, "__bucket").withColumn("__seen", F.greatest(F.col("__carry"), F.col("__within")))

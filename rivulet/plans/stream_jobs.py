@@ -35,7 +35,7 @@ from rivulet.streaming.corrections import CorrectedTotals
 from rivulet.streaming.heartbeat import emit_heartbeat, heartbeat_folder
 from rivulet.streaming.joins import match_on_key, match_within
 from rivulet.streaming.sinks import (
-    ChangedRows, batch_folder_writer, changed_rows_writer, complete_result_writer, latest_per_key, read_batch_folders,
+    STATE_ON_DISK, ChangedRows, batch_folder_writer, changed_rows_writer, complete_result_writer, latest_per_key, read_batch_folders,
     read_complete_result, run_until_caught_up, start,
 )
 from rivulet.streaming.upsert import ARRIVAL, EVENT_TIME, KeyedStore
@@ -362,7 +362,7 @@ def start_impression_click_matches(
     trigger: dict | None = None, files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Impressions and clicks paired on uuid alone (watermarks 30 and 10 minutes, no time bound,
-    so join state is kept for the life of the query)."""
+    so join state is kept for the life of the query, on disk)."""
     impr = decode_impressions(record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "impression"))
     clicks = decode_clicks(record_stream(spark, source_dir, "ad_msgs", files_per_trigger, "click"))
     impr, clicks = impr.where(F.col("uuid").isNotNull()), clicks.where(F.col("uuid").isNotNull())
@@ -372,7 +372,7 @@ def start_impression_click_matches(
         F.col("l.create_date").alias("impr_date"), F.col("l.campaign").alias("campaign"),
         F.col("r.placement_id").alias("click_placement_id"), F.col("r.create_date").alias("click_date"),
     )
-    return start(out, checkpoint, output_mode="append", format="parquet", path=sink, trigger=trigger)
+    return start(out, checkpoint, output_mode="append", format="parquet", path=sink, trigger=trigger, settings=STATE_ON_DISK)
 
 
 def impression_click_matches(spark: SparkSession, base_dir: str) -> DataFrame:
