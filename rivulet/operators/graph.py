@@ -91,37 +91,38 @@ def bfs_distances(
     return result
 
 
+# Rounds of influence between two checkpoints.
+INFLUENCE_ROUNDS = 5
+
+
 def influence(
     edges: DataFrame, src: str, dst: str, node_name: str = "node", value_name: str = "influence",
-    damping: float = 0.85, tolerance: float = 1e-5,
+    damping: float = 0.85, tolerance: float = 1e-4,
 ) -> DataFrame:
     """PageRank of every node over the distinct directed edges; the values sum to 1.
 
-    A node without outgoing edges spreads its influence over all nodes. Rounds go on until no value
-    changes by more than ``tolerance`` of itself. Each round is checkpointed, and only two numbers
-    of it reach the driver: the influence of the nodes without edges, and the largest change.
+    A node without outgoing edges spreads its influence over all nodes. That raises all values by the
+    same factor, so it is left out of the rounds and made up for at the end. Values only grow from round
+    to round. They are checkpointed every few rounds, which then share one shuffle of the edges, until
+    none has grown by more than ``tolerance`` of itself since the last checkpoint.
     """
-    links = _checkpoint(distinct_edges(edges, src, dst))
-    out_degree = links.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("degree"))
-    nodes = links.select(F.col("src").alias("node")).union(links.select("dst")).distinct()
-    nodes = _checkpoint(nodes.join(out_degree, "node", "left"))
-    total = nodes.count()
-    ranks = nodes.withColumn("value", F.lit(1.0 / max(total, 1)))
-    unlinked = F.sum(F.when(F.col("degree").isNull(), F.col("value")))
-    spread, change = ranks.agg(unlinked).first()[0] or 0.0, float(total)
-    while change > tolerance:
-        shares = ranks.where("degree IS NOT NULL").select(F.col("node").alias("src"), (F.col("value") / F.col("degree")).alias("share"))
-        received = links.join(shares, "src").groupBy(F.col("dst").alias("node")).agg(F.sum("share").alias("received"))
-        value = F.lit((1 - damping + damping * spread) / total) + F.lit(damping) * F.coalesce("received", F.lit(0.0))
-        ranks = _checkpoint(
-            ranks.withColumnRenamed("value", "before").join(received, "node", "left")
-            .select("node", "degree", value.alias("value"), "before")
-        )
-        moved = F.max(F.abs(F.col("value") - F.col("before")) / F.col("value"))
-        spread, change = ranks.agg(unlinked, moved).first()
-        spread = spread or 0.0
-        ranks = ranks.drop("before")
-    return ranks.select(F.col("node").alias(node_name), F.col("value").alias(value_name))
+    links = distinct_edges(edges, src, dst)
+    out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
+    links = _checkpoint(links.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("degree")).alias("weight")))
+    nodes = _checkpoint(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
+    start = nodes.withColumn("value", F.lit(1.0 / max(nodes.count(), 1)))
+    ranks, growth = start, 1.0
+    while growth > tolerance:
+        before = ranks.withColumnRenamed("value", "before")
+        for _ in range(INFLUENCE_ROUNDS):
+            passed_on = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
+                F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("value")
+            )
+            ranks = passed_on.unionByName(start).groupBy("node").agg(F.sum("value").alias("value"))
+        ranks = _checkpoint(ranks.join(before, "node"))
+        total, growth = ranks.agg(F.sum("value"), F.max(1 - F.col("before") / F.col("value"))).first()
+        ranks, growth = ranks.drop("before"), growth or 0.0
+    return ranks.select(F.col("node").alias(node_name), (F.col("value") / F.lit(total)).alias(value_name))
 
 
 def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node", group_name: str = "group_id") -> DataFrame:
