@@ -19,6 +19,13 @@ SPACE = "▁"  # how the model writes a space
 NO_PAIR = np.int64(1) << 40
 
 
+def _among(ordered: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which ``keys`` occur in an ascending array."""
+    if not len(ordered):
+        return np.zeros(len(keys), dtype=bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
 class PieceCounter:
     """Counts the pieces that a BPE model with byte fallback cuts words into."""
 
@@ -45,6 +52,30 @@ class PieceCounter:
             for p in scores for k in range(1, len(p)) if p[:k] in symbols and p[k:] in symbols
         )
         self.pair, self.rank, self.merged = (np.array(x, dtype=np.int64) for x in zip(*pairs))
+        # Neighbours that are a piece, and three characters in a row that occur inside of one.
+        of_char = {s: i for s, i in symbols.items() if len(s) == 1}
+        self.twos = np.array(sorted(self._key(*map(of_char.get, p)) for p in scores if len(p) == 2), dtype=np.int64)
+        threes = {p[k : k + 3] for p in scores for k in range(len(p) - 2)}
+        self.threes = np.array(sorted(self._key(*map(of_char.get, t)) for t in threes), dtype=np.int64)
+
+    def _key(self, *symbols):
+        """One number for characters in a row; works on arrays as well."""
+        key = symbols[0]
+        for s in symbols[1:]:
+            key = key * self.width + s
+        return key
+
+    def may_join(self, symbol: np.ndarray) -> np.ndarray:
+        """For each character but the last, whether some piece could hold it together with the next.
+
+        Such a piece consists of the two alone, or holds the character before or after them too.
+        """
+        known = symbol >= 0
+        two = _among(self.twos, self._key(symbol[:-1], symbol[1:]))
+        three = _among(self.threes, self._key(symbol[:-2], symbol[1:-1], symbol[2:])) & known[:-2] & known[2:]
+        two[:-1] |= three
+        two[1:] |= three
+        return two & known[:-1] & known[1:]
 
     def lookup(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank of each pair (NO_PAIR if it doesn't merge) and the symbol it becomes."""
@@ -54,13 +85,22 @@ class PieceCounter:
         return np.where(known, self.rank[at], NO_PAIR), self.merged[at]
 
     def count(self, words: list[str]) -> list[int]:
-        """Pieces of each word; characters the model lacks count by their UTF-8 bytes."""
+        """Pieces of each word; characters the model lacks count by their UTF-8 bytes.
+
+        Words are first cut where no piece reaches across. The parts are merged side by side, so that
+        a long text without spaces takes few rounds.
+        """
         sizes = np.array([len(w) for w in words], dtype=np.int64)
         chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
-        total = np.zeros(len(words), dtype=np.int64)
-        word = np.repeat(np.arange(len(words)), sizes)
+        owner = np.repeat(np.arange(len(words)), sizes)
         symbol, size = self.of_char[chars], 1 + (chars >= 0x80) + (chars >= 0x800) + (chars >= 0x10000).astype(np.int64)
         rank, merged = np.full(len(symbol), NO_PAIR), np.zeros(len(symbol), dtype=np.int64)
+        begins = np.ones(len(symbol), dtype=bool)
+        if len(symbol) > 1:
+            begins[1:] = (owner[1:] != owner[:-1]) | ~self.may_join(symbol)
+        word = np.cumsum(begins) - 1
+        owner = owner[begins]
+        total = np.zeros(len(owner), dtype=np.int64)
         if len(symbol) > 1:
             rank[:-1], merged[:-1] = self.lookup(symbol[:-1], symbol[1:])
             rank[:-1][word[1:] != word[:-1]] = NO_PAIR
@@ -73,7 +113,7 @@ class PieceCounter:
             if over.any():
                 done = symbol[over]
                 pieces = np.where((done >= 0) & self.is_piece[done], 1, size[over])
-                total += np.bincount(word[over], weights=pieces, minlength=len(words)).astype(np.int64)
+                total += np.bincount(word[over], weights=pieces, minlength=len(total)).astype(np.int64)
                 symbol, size, rank, merged, word = (x[~over] for x in (symbol, size, rank, merged, word))
                 continue
             at = np.flatnonzero(rank == np.repeat(least, length))
@@ -93,7 +133,7 @@ class PieceCounter:
             rank[near[word[near] != word[near + 1]]] = NO_PAIR
             if place[-1] == len(symbol) - 1:
                 rank[-1] = NO_PAIR
-        return total.tolist()
+        return np.bincount(owner, weights=total, minlength=len(words)).astype(np.int64).tolist()
 
 
 @lru_cache(maxsize=1)

@@ -11,8 +11,9 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from rivulet.llm.byte_bpe import WORDS_AT_ONCE, ByteCodec, decode_tokens, encode_documents, tokenizer_from_ranks
-from rivulet.llm.token_counts import token_counts
+from rivulet.llm.token_counts import PieceCounter, token_counts
 from rivulet.llm.token_files import pack, read_token_files, unpack, write_token_files
+from rivulet.llm.word_cache import WordCache
 from tests.llm.texts import passages, table
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -79,6 +80,23 @@ def test_counts_equal_those_of_the_piece_library(spark):
     assert got == {i: (len((t or "").encode()), len(library.encode(t or ""))) for i, t in DOCS}
 
 
+def test_long_texts_without_spaces_are_counted_in_parts_and_not_remembered():
+    rnd = random.Random(4)
+    file = vocabulary("piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=file)
+    with open(file, "rb") as f:
+        counter = PieceCounter(f.read())
+    words = "the of and to in that is was he for it with as his on be at by had not are but from or have".split()
+    # Made-up texts: joined words, random letters, one letter, characters of which few form pieces.
+    texts = [
+        "".join(rnd.choices(words, k=20_000)), "".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=50_000)), "a" * 20_001,
+        "".join(chr(rnd.randrange(0x4E00, 0x5200)) for _ in range(20_000)), "é", "=-" * 5_000,
+    ]
+    cache = WordCache(counter.count, space_first=True)
+    assert [sum(n) for n in cache.texts(texts)] == [len(library.encode(t)) for t in texts]
+    assert set(cache.known) == {"é"}
+
+
 def test_token_files_hold_every_document_in_order(spark, scratch):
     tokenizer = Tokenizer.from_file(vocabulary("byte_bpe_50k.json"))
     write_token_files(table(spark, DOCS), tokenizer, 2, f"{scratch}/tokens")
