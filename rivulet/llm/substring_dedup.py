@@ -7,16 +7,19 @@ window, wherever they start, share an anchor at the same place, so a window with
 anchor occurs once and is left alone. The other windows are then extended to their full length and
 counted themselves.
 
-Documents are dealt into shards of about equal row counts. A shard sends each of its hashes once,
-packed by range, and gets one bit back for each: whether another shard has it too. A passage that a
-third of all documents share is thus sent once per shard, not once per document.
+Documents are dealt into shards of bounded size. A shard sends each of its hashes once, as a row of
+its own, and gets back those that occur more than once in the corpus. A passage that a third of all
+documents share is thus sent once per shard, not once per document, and no step sends more rows than
+there are words.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructType
 
@@ -29,8 +32,9 @@ COVER = (0, 1, 4, 14, 16)
 SHARD_ROWS = 2_000
 SHARD_BYTES = 32_000_000
 
-PACKS = "bucket long, shard long, hashes binary"
-BITS = "shard long, bucket long, repeated binary"
+# Hashes in one or two lanes; ``times`` is 2 if the shard itself has the hash more than once.
+ANCHORS = "shard long, lane0 long, times int"
+WINDOWS = "shard long, lane0 long, lane1 long, times int"
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
@@ -52,17 +56,15 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
         F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
     )
     by_shard = plain.groupBy("shard")
-    anchors = by_shard.applyInArrow(lambda docs: _anchors(docs, window, shards), PACKS)
-    flagged = _repeated(anchors, lanes=1)
-    windows = by_shard.cogroup(flagged.groupBy("shard")).applyInArrow(lambda docs, bits: _windows(docs, bits, window, shards), PACKS)
-    repeated = _repeated(windows, lanes=2)
+    anchors = by_shard.applyInArrow(lambda docs: _anchors(docs, window), ANCHORS)
+    windows = by_shard.cogroup(_repeated(anchors).groupBy("shard")).applyInArrow(lambda docs, keys: _windows(docs, keys, window), WINDOWS)
     out = (
         StructType().add("id", docs.schema[id_col].dataType).add("n_words", LongType())
         .add("n_removed", LongType()).add("kept_text", StringType())
     )
     return (
-        by_shard.cogroup(repeated.groupBy("shard"))
-        .applyInArrow(lambda docs, bits: _cut(docs, bits, window, shards), out)
+        by_shard.cogroup(_repeated(windows).groupBy("shard"))
+        .applyInArrow(lambda docs, keys: _cut(docs, keys, window), out)
         .withColumnRenamed("id", id_col)
     )
 
@@ -78,127 +80,84 @@ def _order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[new], place
 
 
-def _repeated(packs: DataFrame, lanes: int) -> DataFrame:
-    """For each pack of hashes, which of them another pack of its bucket has too, as bits.
+def _among(found: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Which rows of ``keys`` are rows of ``found`` as well."""
+    _, place = _order(np.concatenate([found, keys]))
+    known = np.zeros(len(place), dtype=bool)
+    known[place[: len(found)]] = True
+    return known[place[len(found) :]]
 
-    A pack with a negative bucket is a shard's note to itself and comes back as it is.
-    """
 
-    def count(packs: pa.Table) -> pa.Table:
-        bits = packs.column("hashes")
-        if packs.column("bucket")[0].as_py() >= 0:
-            keys = [np.frombuffer(x.as_buffer(), dtype=np.uint64).reshape(-1, lanes) for x in bits]
-            _, place = _order(np.concatenate(keys))
-            shared = np.bincount(place)[place] > 1
-            cuts = np.cumsum([len(k) for k in keys])[:-1]
-            bits = pa.array([np.packbits(x).tobytes() for x in np.split(shared, cuts)], pa.binary())
-        return pa.table({"shard": packs.column("shard"), "bucket": packs.column("bucket"), "repeated": bits})
+def _repeated(keys: DataFrame) -> DataFrame:
+    """The hashes that occur more than once, for each shard that has them."""
+    lanes = [c for c in keys.columns if c.startswith("lane")]
+    total = F.sum("times").over(Window.partitionBy(*lanes))
+    return keys.withColumn("total", total).where("total > 1").select("shard", *lanes)
 
-    return packs.groupBy("bucket").applyInArrow(count, BITS)
 
+def _texts(docs: pa.Table) -> Iterator[Words]:
+    """The words of a shard's texts, a slice at a time."""
+    for batch in slices(docs.combine_chunks().to_batches(), "text"):
+        yield Words(batch.column("text"), NOT_SPACE, lower=False)
 
-class _Shard:
-    """The texts of one shard, in slices, with the hashes of chosen runs of words.
 
-    A shuffle may deliver the same rows in another order each time. They are sorted here, because
-    bits stored by one step are read by position in the next.
-    """
+def _hashes(words: Words, starts: np.ndarray, length: int, lanes: int) -> np.ndarray:
+    """Hashes of the runs of ``length`` words from each start, one column per lane."""
+    return np.stack([run_hashes(words.hashes(lane), starts, length, lane) for lane in range(lanes)], axis=1)
 
-    def __init__(self, docs: pa.Table, window: int, buckets: int) -> None:
-        docs = docs.sort_by([("id", "ascending"), ("text", "ascending")])
-        self.number = docs.column("shard")[0].as_py()
-        self.ids = docs.column("id")
-        self.window, self.buckets = window, buckets
-        self.batches = list(slices(docs.combine_chunks().to_batches(), "text"))
-        self.words = [Words(b.column("text"), NOT_SPACE, lower=False) for b in self.batches]
-
-    def keys(self, starts: list[np.ndarray], length: int, lanes: int) -> np.ndarray:
-        parts = [
-            np.stack([run_hashes(w.hashes(lane), at, length, lane) for lane in range(lanes)], axis=1)
-            for w, at in zip(self.words, starts)
-        ]
-        return np.concatenate(parts)
-
-    def anchors(self) -> tuple[list[np.ndarray], int]:
-        """First words of the anchors at cover positions of their documents, and the anchor length."""
-        length = self.window - PERIOD + 1
-        starts = []
-        for words in self.words:
-            at = words.run_starts(length)
-            position = at - np.repeat(words.first[:-1], words.counts())[at]
-            starts.append(at[np.isin(position % PERIOD, COVER)])
-        return starts, length
-
-    def windows(self, anchors: list[np.ndarray], repeated: np.ndarray) -> list[np.ndarray]:
-        """First words of the windows that hold a repeated anchor."""
-        starts = []
-        for words, at, flags in zip(self.words, anchors, np.split(repeated, np.cumsum([len(a) for a in anchors])[:-1])):
-            seen = np.zeros(len(words.starts) + 1, dtype=np.int64)
-            seen[at[flags] + 1] = 1
-            seen = np.cumsum(seen)
-            full = words.run_starts(self.window)
-            starts.append(full[seen[full + PERIOD] > seen[full]])
-        return starts
-
-    def packs(self, keys: np.ndarray) -> dict[int, bytes]:
-        """The distinct hashes by bucket; a bucket is a range of the first lane."""
-        distinct, _ = _order(keys)
-        bucket = self.bucket(distinct)
-        cuts = np.flatnonzero(np.diff(bucket, prepend=-1))
-        return {int(bucket[a]): distinct[a:b].tobytes() for a, b in zip(cuts, [*cuts[1:], len(distinct)])}
-
-    def bucket(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys[:, 0] >> np.uint64(32)) * np.uint64(self.buckets) >> np.uint64(32)).astype(np.int64)
-
-    def repeated(self, keys: np.ndarray, bits: dict[int, bytes]) -> np.ndarray:
-        """Whether each run of words occurs again, in this shard or by ``bits`` in another."""
-        distinct, place = _order(keys)
-        buckets, counts = np.unique(self.bucket(distinct), return_counts=True)
-        elsewhere = [_unpack(bits[b], n) for b, n in zip(buckets.tolist(), counts.tolist())]
-        return np.concatenate([np.zeros(0, dtype=bool), *elsewhere])[place] | (np.bincount(place)[place] > 1)
-
-
-def _unpack(bits: bytes, n: int) -> np.ndarray:
-    return np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=n).astype(bool)
-
-
-def _bits(flags: pa.Table) -> dict[int, bytes]:
-    return dict(zip(flags.column("bucket").to_pylist(), flags.column("repeated").to_pylist()))
-
-
-def _pack_table(shard: int, packs: dict[int, bytes]) -> pa.Table:
-    return pa.table({
-        "bucket": pa.array(packs.keys(), pa.int64()), "shard": pa.array([shard] * len(packs), pa.int64()),
-        "hashes": pa.array(packs.values(), pa.binary()),
-    })
+
+def _cover_starts(words: Words, length: int) -> np.ndarray:
+    """First words of the anchors at cover positions of their documents."""
+    at = words.run_starts(length)
+    position = at - np.repeat(words.first[:-1], words.counts())[at]
+    return at[np.isin(position % PERIOD, COVER)]
+
+
+def _to_table(docs: pa.Table, keys: list[np.ndarray]) -> pa.Table:
+    """A row for each distinct hash of a shard."""
+    distinct, place = _order(np.concatenate(keys))
+    columns = {"shard": np.full(len(distinct), docs.column("shard")[0].as_py())}
+    columns |= {f"lane{i}": lane.copy().view(np.int64) for i, lane in enumerate(distinct.T)}
+    columns["times"] = np.minimum(np.bincount(place, minlength=len(distinct)), 2).astype(np.int32)
+    return pa.table(columns)
+
+
+def _from_table(keys: pa.Table, lanes: int) -> np.ndarray:
+    """The hashes that came back to a shard."""
+    return np.stack([keys.column(f"lane{i}").to_numpy().astype(np.int64).view(np.uint64) for i in range(lanes)], axis=1)
 
 
-def _anchors(docs: pa.Table, window: int, buckets: int) -> pa.Table:
-    shard = _Shard(docs, window, buckets)
-    return _pack_table(shard.number, shard.packs(shard.keys(*shard.anchors(), lanes=1)))
+def _anchors(docs: pa.Table, window: int) -> pa.Table:
+    length = window - PERIOD + 1
+    return _to_table(docs, [_hashes(words, _cover_starts(words, length), length, lanes=1) for words in _texts(docs)])
 
 
-def _windows(docs: pa.Table, flags: pa.Table, window: int, buckets: int) -> pa.Table:
-    if not len(docs):
-        return _pack_table(0, {})
-    shard = _Shard(docs, window, buckets)
-    anchors, length = shard.anchors()
-    repeated = shard.repeated(shard.keys(anchors, length, lanes=1), _bits(flags))
-    packs = shard.packs(shard.keys(shard.windows(anchors, repeated), window, lanes=2))
-    return _pack_table(shard.number, packs | {-1 - shard.number: np.packbits(repeated).tobytes()})
+def _windows(docs: pa.Table, repeated: pa.Table, window: int) -> pa.Table:
+    """Hashes of the windows that hold a repeated anchor."""
+    length, found, keys = window - PERIOD + 1, _from_table(repeated, lanes=1), []
+    for words in _texts(docs):
+        at = _cover_starts(words, length)
+        seen = np.zeros(len(words.starts) + 1, dtype=np.int64)
+        seen[at[_among(found, _hashes(words, at, length, lanes=1))] + 1] = 1
+        seen = np.cumsum(seen)
+        full = words.run_starts(window)
+        keys.append(_hashes(words, full[seen[full + PERIOD] > seen[full]], window, lanes=2))
+    return _to_table(docs, keys)
 
 
-def _cut(docs: pa.Table, flags: pa.Table, window: int, buckets: int) -> pa.Table:
-    shard, bits = _Shard(docs, window, buckets), _bits(flags)
-    anchors, _ = shard.anchors()
-    own = _unpack(bits[-1 - shard.number], sum(len(a) for a in anchors))
-    starts = shard.windows(anchors, own)
-    repeated = shard.repeated(shard.keys(starts, window, lanes=2), bits)
+def _cut(docs: pa.Table, repeated: pa.Table, window: int) -> pa.Table:
+    found = _from_table(repeated, lanes=2)
+    first_lane = np.unique(found[:, 0])
     n_words, n_removed, kept = [], [], []
-    for words, at, flag in zip(shard.words, starts, np.split(repeated, np.cumsum([len(a) for a in starts])[:-1])):
+    for words in _texts(docs):
+        at = words.run_starts(window)
+        if len(first_lane):
+            first = _hashes(words, at, window, lanes=1)[:, 0]
+            at = at[first_lane[np.minimum(np.searchsorted(first_lane, first), len(first_lane) - 1)] == first]
+        at = at[_among(found, _hashes(words, at, window, lanes=2))]
         edges = np.zeros(len(words.starts) + 1, dtype=np.int64)
-        np.add.at(edges, at[flag], 1)
-        np.add.at(edges, at[flag] + window, -1)
+        np.add.at(edges, at, 1)
+        np.add.at(edges, at + window, -1)
         gone = np.cumsum(edges)[:-1] > 0
         n_words.append(words.counts())
         removed = np.concatenate([[0], np.cumsum(gone)])
@@ -209,6 +168,6 @@ def _cut(docs: pa.Table, flags: pa.Table, window: int, buckets: int) -> pa.Table
                 text = [w for w, out in zip(text, gone[words.first[d] : words.first[d + 1]].tolist()) if not out]
             kept.append(b" ".join(text))
     return pa.table({
-        "id": shard.ids, "n_words": pa.array(np.concatenate(n_words), pa.int64()),
+        "id": docs.column("id"), "n_words": pa.array(np.concatenate(n_words), pa.int64()),
         "n_removed": pa.array(np.concatenate(n_removed), pa.int64()), "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
     })

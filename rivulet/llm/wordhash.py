@@ -98,13 +98,17 @@ class Words:
         self.starts = np.flatnonzero(inside & ~before[:-1])
         self.ends = np.flatnonzero(inside & ~after[1:]) + 1
         self.first = np.searchsorted(self.starts, offsets)
+        self._hashes: dict[int, np.ndarray] = {}
 
     def counts(self) -> np.ndarray:
         """Words per document."""
         return np.diff(self.first)
 
     def hashes(self, lane: int = 0) -> np.ndarray:
-        return ranges_hash(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends, BASES[lane][0])
+        """One hash per word."""
+        if lane not in self._hashes:
+            self._hashes[lane] = ranges_hash(self.data.astype(np.uint64) + np.uint64(1), self.starts, self.ends, BASES[lane][0])
+        return self._hashes[lane]
 
     def document(self, d: int) -> list[bytes]:
         """The words of one document, as bytes."""

@@ -3,6 +3,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 
 from rivulet.llm import substring_dedup
@@ -49,14 +50,13 @@ def test_each_step_may_get_its_rows_in_another_order():
     def shuffled(seed):
         return rows.take(np.random.default_rng(seed).permutation(len(docs)))
 
-    def nowhere_else(packs):
-        """What the only shard gets back: no other has its hashes."""
-        bits = [b if n < 0 else bytes(len(b)) for n, b in zip(packs["bucket"].to_pylist(), packs["hashes"].to_pylist())]
-        return pa.table({"bucket": packs["bucket"], "repeated": pa.array(bits, pa.binary())})
+    def repeated(keys):
+        """What the only shard gets back: the hashes that it has more than once itself."""
+        return keys.filter(pc.greater(keys["times"], 1))
 
-    anchors = substring_dedup._anchors(shuffled(1), 35, 1)
-    windows = substring_dedup._windows(shuffled(2), nowhere_else(anchors), 35, 1)
-    cut = substring_dedup._cut(shuffled(3), nowhere_else(windows), 35, 1).to_pylist()
+    anchors = substring_dedup._anchors(shuffled(1), 35)
+    windows = substring_dedup._windows(shuffled(2), repeated(anchors), 35)
+    cut = substring_dedup._cut(shuffled(3), repeated(windows), 35).to_pylist()
     assert {r["id"]: (r["n_words"], r["n_removed"], r["kept_text"]) for r in cut} == expected(docs, 35)
 
 
