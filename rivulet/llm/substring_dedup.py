@@ -32,9 +32,11 @@ COVER = (0, 1, 4, 14, 16)
 SHARD_ROWS = 2_000
 SHARD_BYTES = 32_000_000
 
-# Hashes in one or two lanes; ``times`` is 2 if the shard itself has the hash more than once.
+# Hashes in one or two lanes; ``times`` is 2 if the shard itself has the hash more than once. Windows
+# are told apart by 96 bits: among 10**13 of them, the chance that any two clash is below a thousandth.
 ANCHORS = "shard long, lane0 long, times int"
-WINDOWS = "shard long, lane0 long, lane1 long, times int"
+WINDOWS = "shard long, lane0 long, lane1 int, times int"
+LANE_TYPES = ((np.uint64, np.int64), (np.uint32, np.int32))
 
 
 def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 35) -> DataFrame:
@@ -103,7 +105,9 @@ def _texts(docs: pa.Table) -> Iterator[Words]:
 
 def _hashes(words: Words, starts: np.ndarray, length: int, lanes: int) -> np.ndarray:
     """Hashes of the runs of ``length`` words from each start, one column per lane."""
-    return np.stack([run_hashes(words.hashes(lane), starts, length, lane) for lane in range(lanes)], axis=1)
+    columns = [run_hashes(words.hashes(lane), starts, length, lane) for lane in range(lanes)]
+    columns[1:] = [lane >> np.uint64(32) for lane in columns[1:]]
+    return np.stack(columns, axis=1)
 
 
 def _cover_starts(words: Words, length: int) -> np.ndarray:
@@ -117,14 +121,15 @@ def _to_table(docs: pa.Table, keys: list[np.ndarray]) -> pa.Table:
     """A row for each distinct hash of a shard."""
     distinct, place = _order(np.concatenate(keys))
     columns = {"shard": np.full(len(distinct), docs.column("shard")[0].as_py())}
-    columns |= {f"lane{i}": lane.copy().view(np.int64) for i, lane in enumerate(distinct.T)}
+    columns |= {f"lane{i}": lane.astype(plain).view(signed) for i, (lane, (plain, signed)) in enumerate(zip(distinct.T, LANE_TYPES))}
     columns["times"] = np.minimum(np.bincount(place, minlength=len(distinct)), 2).astype(np.int32)
     return pa.table(columns)
 
 
 def _from_table(keys: pa.Table, lanes: int) -> np.ndarray:
     """The hashes that came back to a shard."""
-    return np.stack([keys.column(f"lane{i}").to_numpy().astype(np.int64).view(np.uint64) for i in range(lanes)], axis=1)
+    columns = [keys.column(f"lane{i}").to_numpy().astype(signed).view(plain) for i, (plain, signed) in enumerate(LANE_TYPES[:lanes])]
+    return np.stack([lane.astype(np.uint64) for lane in columns], axis=1)
 
 
 def _anchors(docs: pa.Table, window: int) -> pa.Table:
