@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 
 
+def _plain(said: Column) -> Column:
+    """Text in which no marker can be read: the start of one gets a space."""
+    return F.replace(said, F.lit("<|"), F.lit("< |"))
+
+
 def _header(role: Column, name: Column) -> Column:
     return F.concat(F.lit(TURN_START), role, F.coalesce(F.concat(F.lit(" name="), name), F.lit("")), F.lit("\n"))
 
@@ -32,6 +37,9 @@ def rotate_perspectives(
     joined without a separator, are its training text. They stay apart here, so a conversation of
     any length never has to fit into one row or one task.
 
+    What people write can't open or close a turn: ``<|`` in a text or a name becomes ``< |``, and line
+    breaks in a name become spaces.
+
     A null text is an empty turn. A turn without a speaker is an unnamed user's and gives no
     perspective; a conversation with such turns only, or with stage speakers only, has no rows.
     Turns without a conversation id form one conversation. Repeated turns are rendered as often as
@@ -45,8 +53,9 @@ def rotate_perspectives(
     participants = plain.where(~on_stage).select(F.col("conversation").alias("of"), F.col("speaker").alias("perspective")).distinct()
     own = F.coalesce(F.col("speaker") == F.col("perspective"), F.lit(False))
     role = F.when(own, "assistant").when(on_stage, F.col("speaker")).otherwise("user")
-    header = _header(F.col("role"), F.when(F.col("role") == "user", F.col("speaker")))
-    rendered = F.concat(header, F.col("said"), F.lit(TURN_END))
+    name = F.translate(_plain(F.col("speaker")), "\r\n", "  ")
+    header = _header(F.col("role"), F.when(F.col("role") == "user", name))
+    rendered = F.concat(header, _plain(F.col("said")), F.lit(TURN_END))
     return (
         plain.join(participants, F.col("conversation").eqNullSafe(F.col("of")))
         .withColumns({"role": role, "own": own})
