@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the one before it kept. ``run`` writes the result of every
 stage to the session's shared folder and reads it back, so a lost executor repeats one stage at most.
+
+A document is known by its id and text together. So a text without an id is judged like any other,
+and an id shared by different texts costs none of them its place. Rows that repeat both are copies,
+of which exact deduplication leaves one. A null text counts as empty; an empty table gives an empty
+result. Further columns pass through all stages but the last.
 """
 
 from __future__ import annotations
@@ -10,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.llm.byte_bpe import encode_documents, tokenizer_from_ranks
-from rivulet.llm.columns import without_ids
+from rivulet.llm.columns import document_key, without_documents
 from rivulet.llm.decontamination import benchmark_overlap
-from rivulet.llm.exact_dedup import exact_duplicates
+from rivulet.llm.exact_dedup import drop_exact_duplicates
 from rivulet.llm.jobs import TOXIC_FROM, held_out, tokenizer_file
 from rivulet.llm.simhash import near_duplicates
 from rivulet.llm.toxicity import fit_lexicon, score_toxicity
@@ -20,28 +25,33 @@ from rivulet.session import work_dir
 from rivulet.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Texts with the key of their document, as the operators take them."""
+    return docs.select(document_key().alias("key"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold."""
     labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id"))
-    scores = score_toxicity(docs, fit_lexicon(docs, labels))
-    return without_ids(docs, scores.where(F.col("score") >= TOXIC_FROM), "doc_id")
+    scores = score_toxicity(_keyed(docs), fit_lexicon(docs, labels), id_col="key")
+    return without_documents(docs, scores.where(F.col("score") >= TOXIC_FROM), document_key(), "key")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of identical texts, the one with the largest id."""
-    return without_ids(docs, exact_duplicates(docs).where("NOT kept"), "doc_id")
+    return drop_exact_duplicates(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest id."""
-    groups = near_duplicates(docs, shingle=3, max_bits=2)
-    return without_ids(docs, groups.where("doc_id != component_id"), "doc_id")
+    groups = near_duplicates(_keyed(docs), id_col="key", shingle=3, max_bits=2)
+    return without_documents(docs, groups.where("key != component_id"), document_key(), "key")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth is benchmark text."""
-    overlap = benchmark_overlap(docs, read_table(spark, sf_dir, "benchmark"))
-    return without_ids(docs, overlap.where("contaminated"), "doc_id")
+    overlap = benchmark_overlap(_keyed(docs), read_table(spark, sf_dir, "benchmark"), id_col="key")
+    return without_documents(docs, overlap.where("contaminated"), document_key(), "key")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from rivulet.llm.exact_dedup import exact_duplicates
+from rivulet.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.texts import passages, table
 
 
@@ -31,3 +31,17 @@ def test_empty_table_and_rows_without_id(spark):
     assert sorted((str(r["doc_id"]), str(r["keep_id"]), r["kept"]) for r in rows) == [
         ("3", "3", True), ("4", "4", True), ("4", "4", True), ("None", "3", False), ("None", "None", True),
     ]
+
+
+def test_one_whole_row_of_each_text_stays(spark):
+    docs = [*passages(7), (None, "a"), (3, "a"), (3, "a"), (None, "b"), (None, "b"), (3, "c"), (3, "d")]
+    largest = defaultdict(lambda: -1)
+    for i, text in docs:
+        largest[text or ""] = max(largest[text or ""], -1 if i is None else i)
+    kept = drop_exact_duplicates(table(spark, docs))
+    assert kept.schema.names == table(spark, docs).schema.names
+    rows = kept.collect()
+    assert {(-1 if r["doc_id"] is None else r["doc_id"], r["text"] or "") for r in rows} == {(i, t) for t, i in largest.items()}
+    assert len(rows) == len(largest) and {(r["id"], r["shard"], r["bucket"]) for r in rows} == {("x", None, 3)}
+    assert {r["text"] for r in drop_exact_duplicates(table(spark, [(1, ""), (2, None)])).collect()} == {None}
+    assert drop_exact_duplicates(table(spark, [])).count() == 0
