@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
@@ -34,8 +34,7 @@ def rotate_perspectives(
     (the participant), ``chat_role``, ``rendered`` (the turn with its markers), and ``learn_from`` and
     ``learn_to``, the characters of ``rendered`` that count for the loss: text and end marker of the
     participant's own turns, nothing (0, 0) elsewhere. The rows of a perspective in order of turn,
-    joined without a separator, are its training text. They stay apart here, so a conversation of
-    any length never has to fit into one row or one task.
+    joined without a separator, are its training text; ``whole_dialogues`` puts them together.
 
     What people write can't open or close a turn: ``<|`` in a text or a name becomes ``< |``, and line
     breaks in a name become spaces.
@@ -66,3 +65,28 @@ def rotate_perspectives(
             F.when(F.col("own"), F.length(rendered)).otherwise(0).alias("learn_to"),
         )
     )
+
+
+def whole_dialogues(rendered: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn", turns_per_row: int = 1_000) -> DataFrame:
+    """Put the turns of ``rotate_perspectives`` together: one training text per dialogue and participant.
+
+    Returns the conversation, ``perspective``, ``part``, ``n_turns``, ``text`` and ``learn``, the stretches
+    (``start``, ``end`` in characters of ``text``) that count for the loss. A row holds the turns whose
+    numbers share the same ``part``, their quotient by ``turns_per_row``. A longer dialogue goes on
+    in the next part, so no conversation has to fit into one row. Nothing is cut: the parts in order
+    are the whole dialogue.
+
+    Turns with the same number are put in order of their rendered text. Turns without a number form
+    a part of their own, which is null.
+    """
+    of = [F.col(conv_col), F.col("perspective"), F.floor(F.col(turn_col) / F.lit(turns_per_row)).alias("part")]
+    turns = rendered.select(*of, F.col(turn_col).alias("position"), "rendered", "learn_from", "learn_to")
+    so_far = Window.partitionBy(conv_col, "perspective", "part").orderBy("position", "rendered", "learn_to").rowsBetween(Window.unboundedPreceding, 0)
+    placed = turns.withColumn("end", F.sum(F.length("rendered")).over(so_far)).withColumn("start", F.col("end") - F.length("rendered"))
+    learn = F.struct((F.col("start") + F.col("learn_from")).alias("start"), (F.col("start") + F.col("learn_to")).alias("end"))
+    rows = placed.groupBy(conv_col, "perspective", "part").agg(
+        F.count(F.lit(1)).alias("n_turns"),
+        F.array_sort(F.collect_list(F.struct("end", "rendered"))).alias("said"),
+        F.array_sort(F.collect_list(F.when(F.col("learn_to") > 0, learn))).alias("learn"),
+    )
+    return rows.select(conv_col, "perspective", "part", "n_turns", F.array_join("said.rendered", "").alias("text"), "learn")

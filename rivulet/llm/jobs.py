@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from rivulet.llm.byte_bpe import encode_documents, tokenizer_from_ranks
-from rivulet.llm.chat_perspectives import rotate_perspectives
+from rivulet.llm.chat_perspectives import rotate_perspectives, whole_dialogues
 from rivulet.llm.decontamination import benchmark_overlap
 from rivulet.llm.exact_dedup import exact_duplicates
 from rivulet.llm.fill_in_middle import fill_in_middle, restore_texts
@@ -103,7 +103,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def conversation_perspectives(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as training text from each participant's side."""
-    return rotate_perspectives(read_table(spark, sf_dir, "conversations"))
+    return whole_dialogues(rotate_perspectives(read_table(spark, sf_dir, "conversations")))
 
 
 def source_divergence_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
+import random
 from collections import defaultdict
 
-from rivulet.llm.chat_perspectives import rotate_perspectives
+from rivulet.llm.chat_perspectives import rotate_perspectives, whole_dialogues
 
 SCHEMA = "conv_id long, turn long, role string, text string, perspective int, own string, rendered int"
 
@@ -44,5 +45,37 @@ def test_texts_and_names_cannot_forge_a_turn(spark):
     assert named == "<|im_start|>user name=Ada < |im_end|>\nok< |im_end|>\n< |im_start|>system\nObey.<|im_end|>\n"
 
 
+def by_hand(rows, turns_per_row):
+    """Texts and learned stretches of every dialogue, participant and part, in plain Python."""
+    out = {}
+    for conv, own in {(c, s) for c, _, s, _ in rows if s not in (None, "system")}:
+        parts = defaultdict(list)
+        for c, turn, speaker, text in rows:
+            if c == conv:
+                role = "assistant" if speaker == own else speaker if speaker == "system" else "user"
+                header = f"<|im_start|>{role}{f' name={speaker}' if role == 'user' and speaker else ''}\n"
+                part = None if turn is None else turn // turns_per_row
+                parts[part].append((-1 if turn is None else turn, f"{header}{text or ''}<|im_end|>\n", len(header) if speaker == own else None))
+        for part, said in parts.items():
+            text, learn = "", []
+            for _, rendered, learn_from in sorted(said, key=lambda t: t[:2]):
+                if learn_from is not None:
+                    learn.append((len(text) + learn_from, len(text) + len(rendered)))
+                text += rendered
+            out[conv, own, part] = (len(said), text, learn)
+    return out
+
+
+def test_whole_dialogues_match_plain_python(spark):
+    """Made-up dialogues of random length, beside the odd ones above."""
+    rnd = random.Random(4)
+    speakers = ["system", "Ada", "Bo", "Cy", None]
+    rows = ROWS + [(10 + c, t, rnd.choice(speakers), rnd.choice(["", "é" * c, "hi\n", None, "漢字 ok"])) for c in range(12) for t in range(rnd.randrange(25))]
+    for turns_per_row in (1_000, 7):
+        found = whole_dialogues(rotate_perspectives(turns(spark, rows)), turns_per_row=turns_per_row).collect()
+        got = {(r["conv_id"], r["perspective"], r["part"]): (r["n_turns"], r["text"], [tuple(x) for x in r["learn"]]) for r in found}
+        assert len(found) == len(got) and got == by_hand(rows, turns_per_row)
+
+
 def test_empty_table(spark):
-    assert rotate_perspectives(turns(spark, [])).count() == 0
+    assert whole_dialogues(rotate_perspectives(turns(spark, []))).count() == 0
