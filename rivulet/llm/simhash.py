@@ -142,13 +142,8 @@ def near_duplicates(
     # Written once: the fingerprints are read again for the links and for the result.
     prints = plain.mapInArrow(_fingerprints(shingle), StructType().add("id", id_type).add("fingerprint", LongType())).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
-    homes = distinct.mapInArrow(_anchor_rows(0), "anchor long, a long")
-    replicas = distinct.mapInArrow(_anchor_rows(max_bits), "anchor long, b long")
-    links = (
-        homes.join(replicas, "anchor")
-        .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits))
-        .select("a", "b")
-    )
+    # Written once: the groups read the links several times.
+    links = fingerprint_links(distinct, max_bits).checkpoint()
     groups = connected_groups(links, "a", "b", node_name="fingerprint", group_name="group")
     labelled = distinct.join(groups, "fingerprint", "left").withColumn("group", F.coalesce("group", "fingerprint")).checkpoint()
     least = labelled.groupBy("group").agg(F.min("least").alias("component_id"))
@@ -156,6 +151,18 @@ def near_duplicates(
     return prints.join(names, "fingerprint").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 
+def fingerprint_links(distinct: DataFrame, max_bits: int = 2) -> DataFrame:
+    """Pairs ``a < b`` of distinct ``fingerprint`` values that differ in ``max_bits`` bits or fewer.
+
+    There are far more replicas than fingerprints, which Spark can't foresee: it would judge them small
+    enough to broadcast and collect them all. So the join is asked to shuffle both sides.
+    """
+    homes = distinct.mapInArrow(_anchor_rows(0), "anchor long, a long")
+    replicas = distinct.mapInArrow(_anchor_rows(max_bits), "anchor long, b long")
+    near = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
+    return homes.join(replicas.hint("merge"), "anchor").where(near).select("a", "b")
+
+
 def _fingerprints(shingle: int):
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):

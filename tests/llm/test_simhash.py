@@ -3,7 +3,7 @@ import random
 import numpy as np
 import xxhash
 
-from rivulet.llm.simhash import anchors, near_duplicates
+from rivulet.llm.simhash import anchors, fingerprint_links, near_duplicates
 from tests.llm.texts import passages, table
 
 
@@ -56,3 +56,11 @@ def test_empty_table_and_rows_without_id(spark):
     assert near_duplicates(table(spark, [])).count() == 0
     rows = near_duplicates(table(spark, [(None, "a"), (3, "a"), (None, "b c")])).collect()
     assert sorted((str(r["doc_id"]), str(r["component_id"])) for r in rows) == [("3", "3"), ("None", "3"), ("None", "None")]
+
+
+def test_replicas_are_never_broadcast(spark, capsys):
+    links = fingerprint_links(spark.createDataFrame([(0,), (3,), (7,), (31,)], "fingerprint long"))
+    assert {tuple(r) for r in links.collect()} == {(0, 3), (3, 7), (7, 31)}
+    links.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
