@@ -8,6 +8,8 @@ so lineage stays one round deep and a lost executor only repeats the current rou
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -102,27 +104,45 @@ def influence(
     """PageRank of every node over the distinct directed edges; the values sum to 1.
 
     A node without outgoing edges spreads its influence over all nodes. That raises all values by the
-    same factor, so it is left out of the rounds and made up for at the end. Values only grow from round
-    to round. They are checkpointed every few rounds, which then share one shuffle of the edges, until
-    none has grown by more than ``tolerance`` of itself since the last checkpoint.
+    same factor, so it is left out of the rounds and made up for at the end. Values are checkpointed every
+    few rounds, which then share one shuffle of the edges, until none has changed by more than
+    ``tolerance`` of itself since the last checkpoint.
+
+    What is still missing shrinks by nearly the same factor from one checkpoint to the next. So the values
+    are moved ahead to where the changes since the last two checkpoints would cancel out, and further
+    rounds start from there. They are moved only if the changes have halved since the last move; otherwise
+    plain rounds go on, which always get closer.
     """
     links = distinct_edges(edges, src, dst)
     out_degree = links.groupBy("src").agg(F.count(F.lit(1)).alias("degree"))
     links = _checkpoint(links.join(out_degree, "src").select("src", "dst", (F.lit(damping) / F.col("degree")).alias("weight")))
     nodes = _checkpoint(links.select(F.explode(F.array("src", "dst")).alias("node")).distinct())
-    start = nodes.withColumn("value", F.lit(1.0 / max(nodes.count(), 1)))
-    ranks, growth = start, 1.0
-    while growth > tolerance:
-        before = ranks.withColumnRenamed("value", "before")
+    share = 1.0 / max(nodes.count(), 1)
+    start = nodes.withColumn("value", F.lit(share))
+    unknown = F.lit(None).cast("double")
+    before = nodes.withColumns({"before": F.lit(share / (1 - damping)), "last": unknown, "last_step": unknown})
+    value, step = F.col("value"), F.col("value") - F.col("before")
+    bend = step - F.col("last_step")
+    least = math.inf
+    while True:
+        ranks = before.select("node", F.col("before").alias("value"))
         for _ in range(INFLUENCE_ROUNDS):
-            passed_on = links.join(ranks.withColumnRenamed("node", "src"), "src").select(
+            # Names repeat in the edges' files, so Spark takes the edges for much smaller than they are.
+            passed_on = links.hint("merge").join(ranks.withColumnRenamed("node", "src"), "src").select(
                 F.col("dst").alias("node"), (F.col("value") * F.col("weight")).alias("value")
             )
             ranks = passed_on.unionByName(start).groupBy("node").agg(F.sum("value").alias("value"))
         ranks = _checkpoint(ranks.join(before, "node"))
-        total, growth = ranks.agg(F.sum("value"), F.max(1 - F.col("before") / F.col("value"))).first()
-        ranks, growth = ranks.drop("before"), growth or 0.0
-    return ranks.select(F.col("node").alias(node_name), (F.col("value") / F.lit(total)).alias(value_name))
+        total, change, along, bent = ranks.agg(
+            F.sum(value), F.max(F.abs(step / value)), F.sum(step * bend / value), F.sum(bend * bend / value)
+        ).first()
+        if (change or 0.0) <= tolerance:
+            return ranks.select(F.col("node").alias(node_name), (value / F.lit(total)).alias(value_name))
+        ahead = 0.0
+        if bent and change <= least / 2:
+            ahead, least = along / bent, change
+        moved = value - F.lit(ahead) * (value - F.coalesce("last", "value"))
+        before = ranks.select("node", F.greatest(moved, F.lit(share)).alias("before"), value.alias("last"), step.alias("last_step"))
 
 
 def connected_groups(edges: DataFrame, a: str, b: str, node_name: str = "node", group_name: str = "group_id") -> DataFrame:

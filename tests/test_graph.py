@@ -3,6 +3,7 @@ from collections import defaultdict, deque
 
 import pytest
 
+from rivulet.operators import graph
 from rivulet.operators.graph import adjacency_sets, bfs_distances, connected_groups, influence, node_degree
 
 
@@ -113,3 +114,13 @@ def test_influence_solves_its_equations(spark, seed):
 
 def test_influence_of_no_edges(spark):
     assert influence(spark.createDataFrame([], "a string, b string"), "a", "b").count() == 0
+
+
+def test_influence_settles_in_few_blocks_of_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(graph, "_checkpoint", lambda df: written.append(df.columns) or df.checkpoint())
+    rnd = random.Random(7)
+    edges = [(f"N{rnd.randrange(60)}", f"N{rnd.randrange(60)}") for _ in range(400)]  # made up
+    got = {r["node"]: r["influence"] for r in influence(spark.createDataFrame(edges, "a string, b string"), "a", "b").collect()}
+    assert sum(got.values()) == pytest.approx(1)
+    assert sum("value" in columns for columns in written) <= 8
