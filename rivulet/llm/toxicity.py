op10_toxicity: fold texts and list word beginnings with less Python work

Symptom: scoring and learning the lexicon spent nearly all their time in Python, mostly before any entry was looked for.
Evidence: over 12,000 documents folding took 12.4 s of the 12.7 s of scoring; translate() went through texts beyond ASCII letter by letter, and the pattern for disguised letters was tried at every character.
Fix: look-alike letters are replaced one after the other, the pattern begins with the signs it looks for, and word beginnings are counted by length in bulk. Texts, lexicon and scores come out the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 435 -> 249 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 84 -> 51 MB; at 6 GB of input CPU 2467 -> 849 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 257 -> 168 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -40,17 +40,25 @@ HOMOGLYPHS = dict(zip("аеорсухіјѕԁһӏкмтвнαορνικτηυ",
 # Digits and signs written for letters. l, i and 1 are read alike.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "@": "a", "$": "s", "!": "i", "l": "i"}
 
-_INSIDE = re.compile(r"(?<=[^\W\d_])[0134578@$!]+(?=[^\W\d_])|(?<![^\W_])[0134578@$]+(?=[^\W\d_]{2})")
+# Signs between letters, or before a word of two letters at least. It begins with the signs, as the
+# search then skips all else quickly; what stands before them is looked up afterwards.
+_INSIDE = re.compile(
+    r"[0134578@$!](?:(?<=[^\W\d_].)[0134578@$!]*(?=[^\W\d_])|(?<!!)(?<![^\W_].)[0134578@$]*(?=[^\W\d_]{2}))"
+)
 _WORD = re.compile(r"[^\W\d_]+")
-_LETTERS = str.maketrans(HOMOGLYPHS | {"l": "i"})
+_ASCII_GAPS = {c: " " for c in range(128) if not chr(c).isalpha()}
 _SIGNS = str.maketrans(SUBSTITUTES)
 
 
 def fold(text: str) -> str:
     """The words of a text, folded, each with a space before it, and a space at the end."""
-    text = text.lower() if text.isascii() else unicodedata.normalize("NFKC", text).lower()
-    text = _INSIDE.sub(lambda m: m[0].translate(_SIGNS), text.translate(_LETTERS))
-    return " " + " ".join(_WORD.findall(text)) + " "
+    plain = text.isascii()
+    text = text.lower() if plain else unicodedata.normalize("NFKC", text).lower()
+    # One letter after the other: on texts beyond ASCII, translate() is many times slower.
+    for letter, read_as in () if plain else HOMOGLYPHS.items():
+        text = text.replace(letter, read_as)
+    text = _INSIDE.sub(lambda m: m[0].translate(_SIGNS), text.replace("l", "i"))
+    return " " + " ".join(text.translate(_ASCII_GAPS).split() if plain else _WORD.findall(text)) + " "
 
 
 def often(times: int, words: int) -> bool:
@@ -95,12 +103,16 @@ class Scorer:
 def phrases(text: str) -> set[str]:
     """Every word beginning of a text, those that are frequent in it again with their mark, and all
     whole words."""
-    words = fold(text).split()
+    words = [f" {word}" for word in fold(text).split()]
+    total = len(words)
+    found = {f"{word} " for word in words}
     times = Counter()
-    for word, n in Counter(words).items():
-        for size in range(MIN_PREFIX, min(len(word), MAX_PREFIX) + 1):
-            times[f" {word[:size]}"] += n
-    return times.keys() | {p + OFTEN for p, n in times.items() if often(n, len(words))} | {f" {w} " for w in words}
+    for size in range(MIN_PREFIX + 1, MAX_PREFIX + 2):  # with the space before the word
+        words = [word for word in words if len(word) >= size]
+        times.update(word[:size] for word in words)
+    found.update(times)
+    found.update(p + OFTEN for p, n in times.items() if n > 1 and often(n, total))
+    return found
 
 
 def fit_lexicon(
@@ -186,9 +198,11 @@ def _phrase_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in slices(batches, "text"):
         counts = (Counter(), Counter())
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
-            counts[label].update(phrases(text or "") | {""})
-        found = list(counts[0] | counts[1])
-        yield pa.RecordBatch.from_pydict({"phrase": found, "toxic": [counts[1][p] for p in found], "clean": [counts[0][p] for p in found]})
+            counts[label].update(phrases(text or ""))
+            counts[label][""] += 1
+        found = list(counts[0].keys() | counts[1].keys())
+        toxic, clean = ([counts[label].get(p, 0) for p in found] for label in (1, 0))
+        yield pa.RecordBatch.from_pydict({"phrase": found, "toxic": toxic, "clean": clean})
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

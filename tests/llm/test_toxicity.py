@@ -1,6 +1,8 @@
 import random
+import re
+import unicodedata
 
-from rivulet.llm.toxicity import Lexicon, Scorer, fit_lexicon, fold, score_toxicity
+from rivulet.llm.toxicity import HOMOGLYPHS, SUBSTITUTES, Lexicon, Scorer, fit_lexicon, fold, phrases, score_toxicity
 from tests.llm.texts import table
 
 
@@ -52,6 +54,32 @@ def test_folding():
     assert fold("Th1s, ЅCUM!! 12 $tar 4 x$$$") == " this scum star x "
 
 
+def test_phrases_of_a_text():
+    assert phrases("") == phrases("12 - 3") == set()
+    assert phrases("ab abcd abce") == {" ab ", " abcd ", " abce ", " abc", " abc+", " abcd", " abce"}
+    assert phrases("abc " * 2 + "x " * 398) == {" abc ", " x ", " abc", " abc+"}
+    assert phrases("abc " * 2 + "x " * 399) == {" abc ", " x ", " abc"}
+    assert max(phrases("abcdefghijkmnop"), key=len) == " abcdefghijkmnop " and " abcdefghijkm" in phrases("abcdefghijkmnop")
+    assert " abcdefghijkmn" not in phrases("abcdefghijkmnop")
+
+
+def test_folding_follows_its_rules_on_odd_texts():
+    """Made-up texts of letters, signs, line breaks, look-alikes and letters that NFKC takes apart."""
+    letter = r"[^\W\d_]"
+    signs = re.compile(rf"(?<={letter})[0134578@$!]+(?={letter})|(?<![^\W_])[0134578@$]+(?={letter}{{2}})")
+
+    def by_rules(text):
+        text = "".join(HOMOGLYPHS.get(c, c).replace("l", "i") for c in unicodedata.normalize("NFKC", text).lower())
+        text = signs.sub(lambda m: "".join(SUBSTITUTES[c] for c in m[0]), text)
+        return " " + " ".join(re.findall(f"{letter}+", text)) + " "
+
+    rnd = random.Random(6)
+    for letters in ("abLl1!$@037 _-.\n\r\t\x00\x1c", "abLl1!$@03 _-\n\x85é٣ßİſ²ﬁаОνΣ\u2028\u0301"):
+        for _ in range(20_000):
+            text = "".join(rnd.choices(letters, k=rnd.randrange(10)))
+            assert fold(text) == by_rules(text), ascii(text)
+
+
 def test_empty_tables_nulls_and_labels_of_one_kind(spark):
     docs = table(spark, [(1, None), (2, ""), (None, "x " * 50_000)])
     labels = spark.createDataFrame([(1, 0), (2, 0)], "doc_id long, toxic int")
