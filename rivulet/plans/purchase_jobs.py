@@ -208,7 +208,9 @@ def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
     b = bought.withColumnRenamed("product_id", "product_b")
     pairs = a.join(b, "customer_name").where(F.col("product_a") < F.col("product_b"))
     both = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("customers"))
-    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
+    # The hint lets adaptive execution see the size of the finished counts; before it, each product has a row
+    # from every task. While the counts fit a broadcast, the many pairs are not shuffled for the joins.
+    buyers = bought.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers")).hint("rebalance")
     buyers_a = buyers.select(F.col("product_id").alias("product_a"), F.col("buyers").alias("buyers_a"))
     buyers_b = buyers.select(F.col("product_id").alias("product_b"), F.col("buyers").alias("buyers_b"))
     either = F.col("buyers_a") + F.col("buyers_b") - F.col("customers")

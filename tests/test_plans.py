@@ -3,6 +3,9 @@ nested-loop or cartesian joins, and partial aggregation before every aggregate s
 
 import contextlib
 import io
+import random
+from collections import Counter
+from itertools import combinations
 
 import pytest
 
@@ -66,3 +69,33 @@ def test_python_naming_runs_on_aggregated_rows(spark, sf001):
     physical = plan.split("\n\n")[0]
     assert physical.index("ArrowEvalPython") < physical.index("HashAggregate")
     assert "BatchEvalPython" not in plan
+
+
+def test_product_pairs_are_not_shuffled_to_look_up_few_buyer_counts(spark, scratch):
+    """Made-up purchases with rows that repeat and rows without a name or a product."""
+    rnd = random.Random(8)
+    rows = [(f"customer {rnd.randrange(400)}", rnd.randrange(500), 1) for _ in range(4_000)]
+    rows += rows[:300] + [(None, 1, 1), (None, 2, 1), ("customer 1", None, 1)]
+    spark.createDataFrame(rows, "customer_name string, product_id int, price int").write.parquet(f"{scratch}/purchases.parquet")
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "30000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        pairs = purchase_jobs.products_bought_together(spark, scratch)
+        got = {(r["product_a"], r["product_b"]): (r["customers"], round(r["overlap"], 9)) for r in pairs.collect()}
+        plan = _plan(pairs).split("== Initial Plan ==")[0]
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    bought = {(name, product) for name, product, _ in rows if name is not None and product is not None}
+    buyers = Counter(product for _, product in bought)
+    baskets = {}
+    for name, product in bought:
+        baskets.setdefault(name, []).append(product)
+    both = Counter(pair for basket in baskets.values() for pair in combinations(sorted(basket), 2))
+    assert got == {(a, b): (n, round(n / (buyers[a] + buyers[b] - n), 9)) for (a, b), n in both.items()}
+    assert plan.count("BroadcastHashJoin") == 2
