op10_toxicity: hand on counted phrases in the order found

Symptom: after the last change to phrase counting the query shuffled 106 MB instead of 102 over 0.10 GB.
Evidence: the phrases were joined as a set, whose random order packs worse than the order in which they were found.
Fix: they keep the order found again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 435 -> 249 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 19 -> 6 s, peak JVM execution memory of a task 84 -> 51 MB; at 6 GB of input CPU 2467 -> 849 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 18.18 -> 18.18 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 257 -> 168 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -200,7 +200,7 @@ def _phrase_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
             counts[label].update(phrases(text or ""))
             counts[label][""] += 1
-        found = list(counts[0].keys() | counts[1].keys())
+        found = list({**counts[0], **counts[1]})  # in the order found: it packs better than that of a set
         toxic, clean = ([counts[label].get(p, 0) for p in found] for label in (1, 0))
         yield pa.RecordBatch.from_pydict({"phrase": found, "toxic": toxic, "clean": clean})
 
